@@ -1,5 +1,7 @@
 """Reporting months: reading them from period codes, labelling them and counting between them."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def month_index(day: str) -> Column:
     return F.expr(f"(year({day}) - 1970) * 12 + month({day}) - 1")
 
 
+def month_index_of(day: date) -> int:
+    """The `month_index` of a Python date."""
+    return (day.year - 1970) * 12 + day.month - 1
+
+
 def month_start(index: str) -> Column:
     """The first day of the month with this `month_index`."""
     return F.expr(f"add_months(DATE '1970-01-01', {index})")

@@ -4,7 +4,7 @@ An *entry* is one figure as a facility typed it. An *observation* is the thing t
 copies and corrections give it several entries. A *series* is one indicator at one unit over time.
 """
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,8 +21,7 @@ GRACE_DAYS = 60
 COMPLETENESS_TARGET = 80
 
 
-@dataclass(frozen=True)
-class Lookups:
+class Lookups(NamedTuple):
     """The metadata that gives the uids in an entry their meaning."""
 
     elements: DataFrame

@@ -7,7 +7,7 @@ from tallyward.functions import periods
 from tallyward.model import Lookups
 from tallyward.operators import hierarchy, quality, resolve
 from tallyward.operators.ingest import valid_entries
-from tallyward.operators.skew import broadcast_if_small, lookup
+from tallyward.operators.skew import broadcast_if_small, is_small, lookup
 
 
 def program_bridge(programs: DataFrame) -> DataFrame:
@@ -46,6 +46,17 @@ def build_fact(entries: DataFrame, lookups: Lookups) -> DataFrame:
     return resolve.with_combo(fact, lookups.combos)
 
 
+def build_fact_by_month(entries: DataFrame, lookups: Lookups) -> DataFrame:
+    """`build_fact` laid out for a partitioned write: a small month lies in one task, a large one in many.
+
+    If the joins need no shuffle, the entries are moved before the lookups triple their width.
+    """
+    if all(map(is_small, lookups)):
+        dated = entries.withColumn("period_start", periods.period_start("period_code"))
+        return build_fact(dated.hint("rebalance", "period_start"), lookups)
+    return build_fact(entries, lookups).hint("rebalance", "health_area", "year_month")
+
+
 def dim_data_element(elements: DataFrame) -> DataFrame:
     """Every element, whether or not anybody reports it."""
     return resolve.element_lookup(elements)

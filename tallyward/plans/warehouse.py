@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward.model import Lookups
-from tallyward.operators import anomalies, checks, completeness, series, snapshots, star, versions
+from tallyward.operators import anomalies, checks, completeness, series, snapshots, versions
 from tallyward.operators.checks import ExitCode
 from tallyward.operators.ingest import quarantined_entries
 from tallyward.operators.unions import union_all
@@ -85,47 +86,38 @@ class WarehouseLoad:
         }
         if verdict == ExitCode.OK:
             accepted = stage(versions.current_entries(entries)) if self.options.dedupe else entries
-            self.store({**self._model(accepted, lookups), **rejects})
+            load_fact = self.fact.sync if self.options.incremental else self.fact.write
+            others = self.output.writers({**self._model(accepted, lookups), **rejects})
+            self._store({"fact": partial(load_fact, accepted, lookups), **others})
             self._check_contract()
             self.publish_reports(self._reports(accepted, lookups))
         else:
-            self.store(rejects)
+            self._store(self.output.writers(rejects))
         self.progress.finish()
         return verdict
 
     def publish_reports(self, reports: Builders) -> None:
         """Store the reports. They are built from the stored fact, so this is the last step."""
-        self.store(reports)
+        self._store(self.output.writers(reports))
 
-    def store(self, datasets: Builders) -> None:
+    def _store(self, writers: dict[str, Callable[[], object]]) -> None:
         """Write the datasets that no earlier run of this load has finished, side by side."""
 
         def store_one(name: str) -> None:
-            rows = datasets[name]()
-            if name != "fact":
-                self.output.write(name, rows)
-            elif self.options.incremental:
-                self.fact.sync(rows)
-            else:
-                self.fact.write(rows)
+            writers[name]()
             self.progress.record(name)
             logger.info("Stored %s", name)
 
-        pending = [name for name in datasets if name not in self.progress.stored_earlier]
+        pending = [name for name in writers if name not in self.progress.stored_earlier]
         concurrently(self.output.spark, [partial(store_one, name) for name in pending])
 
     def _model(self, entries: DataFrame, lookups: Lookups) -> Builders:
-        return {
-            "fact": lambda: star.build_fact(entries, lookups),
-            "facility_completeness": lambda: completeness.facility_completeness(
-                entries, lookups.elements, lookups.units, lookups.programs
-            ),
-            **dimensions(entries, lookups),
-        }
+        by_facility = partial(completeness.facility_completeness, entries, lookups.elements, lookups.units)
+        return {"facility_completeness": lambda: by_facility(lookups.programs), **dimensions(entries, lookups)}
 
     def _check_contract(self) -> None:
         if self.options.validate_contract or self.options.strict_contract:
-            self.store({"contract_report": lambda: checks.validate_contract(self.fact.inspect())})
+            self._store(self.output.writers({"contract_report": lambda: checks.validate_contract(self.fact.inspect())}))
         if self.options.strict_contract:
             checks.require_passed(self.output.read("contract_report"))
 

@@ -140,5 +140,4 @@ def archived_lookups(metadata_files: DataFrame, org_unit_files: DataFrame) -> Lo
 
 def staged_lookups(lookups: Lookups) -> Lookups:
     """The same lookups as scratch tables, so that joins neither parse them again nor misjudge their size."""
-    tables = [lookups.elements, lookups.combos, lookups.units, lookups.programs]
-    return Lookups(*concurrently(lookups.units.sparkSession, [partial(stage, table) for table in tables]))
+    return Lookups(*concurrently(lookups.units.sparkSession, [partial(stage, table) for table in lookups]))

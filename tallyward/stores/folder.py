@@ -32,10 +32,14 @@ class OutputFolder:
         (rows.repartition(1) if single_file else rows).write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def write_all(self, builders: Builders) -> dict[str, DataFrame]:
-        """Build and write independent datasets side by side, and return them as stored."""
+    def writers(self, builders: Builders) -> Builders:
+        """Turn functions that build datasets into functions that also write them."""
 
         def build_and_write(name: str) -> DataFrame:
             return self.write(name, builders[name]())
 
-        return dict(zip(builders, concurrently(self.spark, [partial(build_and_write, name) for name in builders])))
+        return {name: partial(build_and_write, name) for name in builders}
+
+    def write_all(self, builders: Builders) -> dict[str, DataFrame]:
+        """Build and write independent datasets side by side, and return them as stored."""
+        return dict(zip(builders, concurrently(self.spark, self.writers(builders).values())))
