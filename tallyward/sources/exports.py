@@ -7,7 +7,7 @@ yield no records and never stop a job.
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.model import Lookups
@@ -87,17 +87,28 @@ PROGRAMS = RecordLayout(
 )
 
 
+def _parse_framed(*fields: str) -> Column:
+    """Parse `json_text` as the first of two list `items`; the second only holds the text's length as `_end`."""
+    framed = F.expr("""concat('{"items":[', json_text, ',{"_end":', string(octet_length(json_text)), '}]}')""")
+    schema = f"items ARRAY<STRUCT<{', '.join([*fields, '_end: INT'])}>>, _trouble STRING"
+    return F.from_json(framed, schema, _STRICT_JSON | {"columnNameOfCorruptRecord": "_trouble"})
+
+
 def parse_files(files: DataFrame, layout: RecordLayout) -> DataFrame:
     """Add `is_readable` and the array `records` to each file.
 
-    Spark's parser ignores whatever follows the first value and salvages parts of broken text. So the
-    text is parsed as the first item of a list, and only counts if the closing item arrives intact.
+    Spark's parser ignores whatever follows the first value, so the text is put in a frame whose end must
+    arrive intact. The parser also reads on past errors. Only a file that gave it trouble is therefore
+    scanned a second time, for syntax alone, to tell broken text from a field of the wrong type.
     """
-    framed = F.expr("""concat('[', json_text, ',{"_end":', CAST(octet_length(json_text) AS STRING), '}]')""")
-    items = F.from_json(framed, f"ARRAY<STRUCT<{layout.schema}, _end: INT>>", _STRICT_JSON)
-    intact = "size(_items) <=> 2 AND get(_items, 0) IS NOT NULL AND get(_items, 1)._end <=> _length"
-    return files.withColumns({"_items": items, "_length": F.octet_length("json_text")}).selectExpr(
-        *files.columns, f"{intact} AS is_readable", f"IF({intact}, get(_items, 0).{layout.array}, NULL) AS records"
+    ends = F.expr("array(NULL, octet_length(json_text))")
+    is_framed = F.expr("get(_parsed.items, 0) IS NOT NULL") & F.col("_parsed.items._end").eqNullSafe(ends)
+    is_sound = F.col("_parsed._trouble").isNull() | _parse_framed()["items"]["_end"].eqNullSafe(ends)
+    return (
+        files.withColumn("_parsed", _parse_framed(layout.schema))
+        .withColumn("is_readable", is_framed & is_sound)
+        .withColumn("records", F.expr(f"IF(is_readable, get(_parsed.items, 0).{layout.array}, NULL)"))
+        .drop("_parsed")
     )
 
 

@@ -117,3 +117,13 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert [(f.name, f.type.id) for f in actual.schema] == [(f.name, f.type.id) for f in expected.schema]
     assert_rows(rows_of(actual), rows_of(expected))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would start with, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(folder: str) -> dict[str, int]:
+    """The Parquet files under a folder with their modification times."""
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
