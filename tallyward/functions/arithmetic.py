@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Magnitudes below this limit are summed as decimals; the type leaves room for 1e11 of the largest.
-_EXACT_LIMIT = "1e12"
 EXACT_TYPE = "DECIMAL(38, 15)"
 
 
@@ -32,16 +30,17 @@ def rounded_mean(one_decimal: str) -> Column:
     return _tenths_half_up(f"sum(CAST(rint({one_decimal} * 10) AS BIGINT))", f"count({one_decimal})")
 
 
-def exact_part(value: str) -> Column:
-    """The value as a decimal, whose sums do not depend on row order; 0 if it is too large for that."""
-    return F.expr(f"try_cast(IF(abs({value}) >= {_EXACT_LIMIT}, 0, {value}) AS {EXACT_TYPE})")
+def if_fractional(value: str) -> Column:
+    """A value with a fraction as a decimal, in which sums are exact; null for a whole number."""
+    return F.expr(f"IF({value} = rint({value}), NULL, CAST({value} AS {EXACT_TYPE}))")
 
 
-def oversize_part(value: str) -> Column:
-    """What `exact_part` leaves out, as a double."""
-    return F.expr(f"IF(abs({value}) < {_EXACT_LIMIT}, 0, {value})")
+def if_whole(value: str) -> Column:
+    """A whole number as it is, because doubles add those exactly and much faster; 0 for a value with a fraction."""
+    return F.expr(f"IF({value} != rint({value}), 0, {value})")
 
 
 def rounded_total(value: str, decimals: int) -> Column:
     """Aggregate: the exact decimal sum, rounded with halves away from zero; null if all values are null."""
-    return F.round(F.sum(exact_part(value)), decimals).cast("double") + F.sum(oversize_part(value))
+    wholes, fractions = F.sum(if_whole(value)), F.sum(if_fractional(value))
+    return F.coalesce(F.round(wholes.try_cast("DECIMAL(21, 0)") + fractions, decimals).cast("double"), wholes)

@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A period code names a month if it starts with a valid yyyyMM in ASCII digits.
-MONTH_PATTERN = r"^(?!0000)\d{4}(0[1-9]|1[0-2])"
+_MONTHS = ", ".join(f"'{month:02d}'" for month in range(1, 13))
 
 
 def period_start(code: str) -> Column:
-    """The first day of the month in a period code; null for codes such as `202413` or `2024Q1`."""
-    month = f"concat(substring({code}, 1, 4), '-', substring({code}, 5, 2))"
-    return F.expr(f"IF({code} RLIKE r'{MONTH_PATTERN}', try_cast({month} AS DATE), NULL)")
+    """The first day of the month in a code that starts with a valid `yyyyMM`; null for `202413` or `2024Q1`."""
+    year, month = f"substring({code}, 1, 4)", f"substring({code}, 5, 2)"
+    # The cast insists on four ASCII digits for the year, but would accept the year 0 and a one-digit month.
+    is_plausible = f"{month} IN ({_MONTHS}) AND NOT startswith({code}, '0000')"
+    return F.expr(f"IF({is_plausible}, try_cast(concat({year}, '-', {month}) AS DATE), NULL)")
 
 
 def year_month(day: str) -> Column:

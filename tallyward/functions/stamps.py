@@ -13,17 +13,25 @@ def parse_stamp(text: str) -> Column:
 
     The patterns keep out what Spark's lenient cast would guess at, such as a bare year or time of day.
     """
-    since_epoch = f"try_cast({text} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    # Nearly all stamps look like 2024-01-31T09:30:00.000, which is recognised at a fraction of a pattern's cost.
+    is_usual = f"octet_length({text}) = 23 AND endswith({text}, '.000') AND instr({text}, '-') = 5 AND {text} > '1'"
     # Spark only reads an offset that follows the seconds.
     with_seconds = f"IF(substring({text}, 17, 1) = ':', {text}, overlay({text} PLACING ':00' FROM 17 FOR 0))"
     return F.expr(
         rf"""CASE
-            WHEN {text} RLIKE r'^{_DATE}({_TIME})?\z' THEN timestamp_seconds(CAST({since_epoch} AS DECIMAL(18, 6)))
+            WHEN {is_usual} OR {text} RLIKE r'^{_DATE}({_TIME})?\z' THEN {_read_as_utc(text)}
             WHEN {text} RLIKE r'^{_DATE}{_TIME}{_OFFSET}\z' THEN try_cast({with_seconds} AS TIMESTAMP)
         END"""
     )
 
 
+def _read_as_utc(text: str) -> str:
+    """A plain cast uses the session's time zone. The optimizer keeps only the branch that applies."""
+    since_epoch = f"CAST(try_cast({text} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(18, 6))"
+    in_utc = "current_timezone() IN ('UTC', 'Etc/UTC')"
+    return f"IF({in_utc}, try_cast({text} AS TIMESTAMP), timestamp_seconds({since_epoch}))"
+
+
 def utc_date(instant: str) -> Column:
     """The calendar day of an instant in UTC."""
     return F.expr(f"date_from_unix_date(CAST(floor(unix_seconds({instant}) / 86400) AS INT))")

@@ -42,7 +42,7 @@ def unusual_report_scores(series: DataFrame, min_months: int = 6, min_figures: i
     )
     # Stray zeros are common, so a zero is at most as surprising as it is rare.
     surprise = F.expr("least(pow(residual / scale, 2), IF(month_value = 0, -2 * ln(zero_share), NULL))")
-    reports = (
+    reports = stage(
         lookup(figures, stage(habits), ["element_uid"])
         .withColumn("surprise", surprise)
         .groupBy(*_REPORT, "figure_count")

@@ -64,14 +64,15 @@ def _predict(timelines: DataFrame, min_months: int, months: str, level_at: str)
     def season(month: str) -> str:
         return f"coalesce(try_element_at(seasons, pmod({month}, 12)), 0)"
 
-    weight = f"pow({_DECAY}, abs(point.month - ({level_at})))"
     deviation = _clipped(f"point.log_value - centre - {season('point.month')}")
-    level = f"""aggregate(points, 0D, (total, point) -> total + {weight} * {deviation})
-        / aggregate(points, {_LEVEL_PRIOR}D, (total, point) -> total + {weight})"""
+    weights = f"transform(points, point -> pow({_DECAY}, abs(point.month - {level_at})))"
+    level = f"""aggregate(zip_with(weights, deviations, (w, d) -> w * d), 0D, (total, term) -> total + term)
+        / aggregate(weights, {_LEVEL_PRIOR}D, (total, w) -> total + w)"""
     return (
         lookup(timelines.where(F.size("visible") >= min_months), stage(_seasons(timelines)), ["element_uid"])
+        .withColumn("deviations", F.expr(f"transform(points, point -> {deviation})"))
         .withColumn("month", F.explode(F.expr(months)))
-        .withColumn("period_start", periods.month_start("month"))
+        .withColumns({"period_start": periods.month_start("month"), "weights": F.expr(weights)})
         .selectExpr(
             "*",
             f"IF(2 * size(points) < size(visible), 0, exp(centre + {season('month')} + {level})) AS prediction",

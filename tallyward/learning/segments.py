@@ -44,6 +44,6 @@ def facility_segments(
     if not varying:
         return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("features", array_to_vector(F.array(*varying)))
-    starts = [KMeans(k=segments, seed=seed + n, maxIter=100, tol=0.01, predictionCol="segment") for n in range(attempts)]
-    models = concurrently(habits.sparkSession, [partial(start.fit, points) for start in starts])
+    k_means = partial(KMeans, k=segments, maxIter=100, tol=0.01, predictionCol="segment")
+    models = concurrently(habits.sparkSession, [partial(k_means(seed=seed + n).fit, points) for n in range(attempts)])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyward.model import SERIES_KEY
 from tallyward.operators import hierarchy, quality, star
 from tallyward.operators.ingest import valid_entries
+from tallyward.operators.reporting import unit_periods
 from tallyward.operators.skew import broadcast_if_small
 
 
@@ -17,13 +18,14 @@ def distinct_reporters(entries: DataFrame, units: DataFrame, programs: DataFrame
     """
     dimensions = ["country_name", "health_area", "quarter_label"]
     counted = {"approx_units": F.xxhash64("unit_uid"), "approx_series": F.xxhash64(*SERIES_KEY)}
+    sketches = [F.hll_sketch_agg(key, precision).alias(name) for name, key in counted.items()]
     finest = (
         hierarchy.with_country(valid_entries(entries), units)
         .transform(star.with_program, programs)
         .transform(quality.with_period)
         .transform(quality.with_quarter)
         .groupBy(*dimensions)
-        .agg(F.count("*").alias("rows"), *(F.hll_sketch_agg(key, precision).alias(name) for name, key in counted.items()))
+        .agg(F.count("*").alias("rows"), *sketches)
     )
     return (
         finest.cube(*dimensions)
@@ -52,7 +54,8 @@ def lag_percentiles(entries: DataFrame, units: DataFrame, percentiles: tuple[int
     )
     whole = Window.partitionBy(*group)
     return (
-        histogram.withColumns({"so_far": F.sum("rows").over(whole.orderBy("delay")), "total": F.sum("rows").over(whole)})
+        histogram.withColumn("so_far", F.sum("rows").over(whole.orderBy("delay")))
+        .withColumn("total", F.sum("rows").over(whole))
         .groupBy(*group)
         .agg(
             F.sum("rows").alias("row_count"),
@@ -90,7 +93,7 @@ def audit_sample(entries: DataFrame, units: DataFrame, size: int = 20, seed: int
     stratum = ["country_name", "quarter_label"]
     placed = hierarchy.facilities(hierarchy.unit_countries(units)).where("country_name IS NOT NULL")
     reports = (
-        quality.in_months(valid_entries(entries))
+        quality.in_months(unit_periods(entries))
         .select("unit_uid", "period_start")
         .distinct()
         .join(broadcast_if_small(placed), "unit_uid")

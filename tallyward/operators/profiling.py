@@ -34,7 +34,8 @@ def quality_scorecard(entries: DataFrame, elements: DataFrame, combos: DataFrame
     scopes = "stack(4, 'district', district_uid, 'region', region_uid, 'country', country_uid, 'all', NULL)"
     return (
         by_unit.join(broadcast_if_small(registry), "unit_uid", "left")
-        .selectExpr("*", "IF(is_registered, 0, row_count) AS unknown_unit_rows", f"{scopes} AS (scope_level, scope_uid)")
+        .selectExpr("*", "IF(is_registered, 0, row_count) AS unknown_unit_rows")
+        .selectExpr("*", f"{scopes} AS (scope_level, scope_uid)")
         .groupBy("scope_level", "scope_uid", "quarter_label")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in [*_DEFECTS, "unknown_unit_rows"]))
     )
@@ -74,16 +75,22 @@ def submitter_activity(entries: DataFrame) -> DataFrame:
 
     The exact median keeps one counter per distinct delay in days, so a bulk account costs no more than another.
     """
+    facets = ["stored_by", "unit_uid", "days_since_period_end"]
     tallies = (
         quality.with_flags(valid_entries(entries))
-        .groupBy("stored_by", "unit_uid", "days_since_period_end", "is_late_reported")
-        .agg(F.count("*").alias("rows"), F.max("updated_at").alias("last_edit"))
+        .groupBy(*facets)
+        .agg(
+            F.count("*").alias("rows"), F.count_if("is_late_reported").alias("late"), F.max("updated_at").alias("edit")
+        )
+        .withColumn("account", text.account_name("stored_by"))
+        .groupingSets([["account", facet] for facet in facets], "account", *facets)
+        .agg(F.sum("rows").alias("rows"), F.sum("late").alias("late"), F.max("edit").alias("edit"))
     )
-    return tallies.groupBy(text.account_name("stored_by").alias("account")).agg(
-        F.count_distinct("stored_by").alias("spelling_count"),
-        F.sum("rows").alias("row_count"),
-        F.count_distinct("unit_uid").alias("unit_count"),
-        F.expr("sum(IF(is_late_reported, rows, 0)) AS late_rows"),
+    return tallies.groupBy("account").agg(
+        F.count("stored_by").alias("spelling_count"),
+        F.expr("sum(rows) FILTER (WHERE unit_uid IS NOT NULL) AS row_count"),
+        F.count("unit_uid").alias("unit_count"),
+        F.expr("sum(late) FILTER (WHERE unit_uid IS NOT NULL) AS late_rows"),
         F.expr("percentile(days_since_period_end, 0.5, rows) AS median_lag_days"),
-        F.max("last_edit").alias("last_active"),
+        F.max("edit").alias("last_active"),
     )

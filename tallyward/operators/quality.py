@@ -20,7 +20,7 @@ def with_period(rows: DataFrame) -> DataFrame:
 
 def in_months(rows: DataFrame) -> DataFrame:
     """As `with_period`, keeping only the rows whose period code names a month."""
-    return with_period(rows.where(F.col("period_code").rlike(periods.MONTH_PATTERN)))
+    return with_period(rows).where("period_start IS NOT NULL")
 
 
 def with_quarter(rows: DataFrame) -> DataFrame:

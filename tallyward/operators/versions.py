@@ -13,7 +13,7 @@ from tallyward.model import OBSERVATION_KEY, SERIES_KEY
 from tallyward.operators import hierarchy, quality, resolve
 from tallyward.operators.ingest import valid_entries
 from tallyward.operators.sequences import with_predecessors
-from tallyward.operators.skew import broadcast_if_small, cluster_by
+from tallyward.operators.skew import broadcast_if_small, cluster_by, heavy_keys
 
 
 def version(*payload: str) -> Column:
@@ -82,13 +82,15 @@ def winning_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def correction_history(entries: DataFrame) -> DataFrame:
     """Every version of the observations that have more than one, oldest first. Copies make no version."""
+    valid = valid_entries(entries)
+    heavy = heavy_keys(valid, OBSERVATION_KEY)
     versions = (
-        quality.with_updated_at(valid_entries(entries))
+        quality.with_updated_at(valid if heavy else valid.repartition(*OBSERVATION_KEY))
         .groupBy(*OBSERVATION_KEY, "updated_at", "raw_value")
         .agg(F.min("received_on").alias("first_received"), F.count("*").alias("row_count"))
     )
     return (
-        with_predecessors(versions, OBSERVATION_KEY, ["updated_at"], "raw_value")
+        with_predecessors(versions, OBSERVATION_KEY, ["updated_at"], "raw_value", heavy=heavy)
         .where("sequence_length > 1")
         .selectExpr(
             *OBSERVATION_KEY,

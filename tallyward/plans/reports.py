@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.operators import completeness, coverage, reporting, row_trends, star, volumes
+from tallyward.operators import (
+    completeness,
+    coverage,
+    hierarchy,
+    reporting,
+    resolve,
+    row_trends,
+    star,
+    versions,
+    volumes,
+)
 from tallyward.operators.unions import union_all
 from tallyward.runtime.scratch import stage
 from tallyward.runtime.threads import once
@@ -24,6 +34,14 @@ def facility_completeness(spark: SparkSession, data_dir: str, output_dir: str |
     return OutputFolder(spark, output_dir).write("facility_completeness", _by_facility(Tables(spark, data_dir)))
 
 
+def expected_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure facility completeness counting each expected indicator once, so that copies cannot flatter it."""
+    tables = Tables(spark, data_dir)
+    return completeness.facility_completeness(
+        tables.entries, tables.elements, tables.units, tables.programs, count="distinct_expected"
+    )
+
+
 def mom_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each fact row its percent change from the previous row of the same element and district."""
     identity = ["element_uid", "district_name", "period_code", "unit_uid", *row_trends.TIE_BREAKERS]
@@ -42,6 +60,11 @@ def country_reporting_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.country_reporting_rate(tables.entries, tables.units)
 
 
+def zero_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the zero values of every facility per health area: the whole list behind `top_underreporting`."""
+    return reporting.zero_counts(_fact(Tables(spark, data_dir)))
+
+
 def top_underreporting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank, per health area, the five facilities with the most zero values."""
     return reporting.top_underreporting(_fact(Tables(spark, data_dir)))
@@ -57,6 +80,13 @@ def service_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return volumes.service_volumes(_fact(Tables(spark, data_dir)))
 
 
+def clean_service_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the services really delivered: `service_volumes` without copies, superseded entries and rates."""
+    tables = Tables(spark, data_dir)
+    values = versions.usable_values(tables.entries, resolve.additive_elements(tables.elements))
+    return volumes.service_volumes(star.with_program(hierarchy.with_country(values, tables.units), tables.programs))
+
+
 def country_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average facility completeness per country and period."""
     return completeness.country_completeness(_by_facility(Tables(spark, data_dir)))

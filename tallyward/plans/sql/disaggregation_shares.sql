@@ -1,4 +1,5 @@
-SELECT *, 100 * volume / nullif(sum(volume) OVER (PARTITION BY country_name, element_uid, quarter_label), 0) AS share_percent
+SELECT *,
+    100 * volume / nullif(sum(volume) OVER (PARTITION BY country_name, element_uid, quarter_label), 0) AS share_percent
 FROM (
     SELECT country_name, element_uid, quarter_label, combo_uid, combo_name, count(*) AS row_count,
         sum(typed_value) AS volume

@@ -1,5 +1,6 @@
 WITH credited AS (
-    SELECT string_split(h.unit_path, '/')[4] AS district_uid, c.district_uid AS district_today, quarter_label, typed_value
+    SELECT string_split(h.unit_path, '/')[4] AS district_uid, c.district_uid AS district_today,
+        quarter_label, typed_value
     FROM ${current_rows} c
     LEFT JOIN ${org_unit_history} h ON h.unit_uid = c.unit_uid AND h.valid_from <= c.period_start
         AND c.period_start < coalesce(h.valid_to, DATE 'infinity')

@@ -7,5 +7,6 @@ SELECT file_id,
     coalesce(entries, 0) AS entry_count,
     coalesce(quarantined, 0) AS quarantined_count,
     coalesce(entries - quarantined, 0) AS valid_count,
-    CASE WHEN json_text IS NOT NULL THEN nullif(min(file_id) OVER (PARTITION BY json_text), file_id) END AS first_copy_id
+    CASE WHEN json_text IS NOT NULL THEN nullif(min(file_id) OVER (PARTITION BY json_text), file_id) END
+        AS first_copy_id
 FROM ${value_documents} LEFT JOIN counts USING (file_id)

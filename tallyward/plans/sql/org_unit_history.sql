@@ -8,7 +8,8 @@ WITH records AS (
         [item_name, record ->> 'level', record ->> 'path', record ->> '$.parent.id'] AS state
     FROM records JOIN snapshots USING (snapshot_date) WHERE is_last_of_uid AND uid IS NOT NULL
 ), marked AS (
-    SELECT *, lag(next_date) OVER w IS DISTINCT FROM snapshot_date OR lag(state) OVER w IS DISTINCT FROM state AS is_start
+    SELECT *,
+        lag(next_date) OVER w IS DISTINCT FROM snapshot_date OR lag(state) OVER w IS DISTINCT FROM state AS is_start
     FROM states WINDOW w AS (PARTITION BY unit_uid ORDER BY snapshot_date)
 ), dated AS (
     SELECT *, max(snapshot_date) FILTER (is_start) OVER (PARTITION BY unit_uid ORDER BY snapshot_date) AS valid_from

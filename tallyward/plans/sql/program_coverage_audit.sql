@@ -7,5 +7,6 @@ WITH expected AS (
 )
 SELECT country_name, element_uid, coalesce(programs, 0) AS program_count, coalesce(entries, 0) AS row_count,
     coalesce(units, 0) AS unit_count,
-    CASE WHEN entries IS NULL THEN 'never_reported' WHEN programs IS NULL THEN 'off_program' ELSE 'ok' END AS coverage_status
+    CASE WHEN entries IS NULL THEN 'never_reported' WHEN programs IS NULL THEN 'off_program' ELSE 'ok' END
+        AS coverage_status
 FROM expected FULL JOIN reported USING (country_name, element_uid)

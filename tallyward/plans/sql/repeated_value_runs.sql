@@ -1,7 +1,8 @@
 WITH figures AS (
     SELECT unit_uid, element_uid, period_start, round(month_value, 6) AS repeated_value,
         period_start - to_months(
-            row_number() OVER (PARTITION BY unit_uid, element_uid, round(month_value, 6) ORDER BY period_start)::INT) AS run
+            row_number() OVER (PARTITION BY unit_uid, element_uid, round(month_value, 6)
+                ORDER BY period_start)::INT) AS run
     FROM ${monthly_series} JOIN ${dim_data_element} USING (element_uid) WHERE value_type <> 'BOOLEAN'
 )
 SELECT unit_uid, element_uid, min(period_start) AS run_start, max(period_start) AS run_end,

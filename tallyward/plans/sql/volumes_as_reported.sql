@@ -4,7 +4,8 @@ WITH views AS (
     WHERE is_additive AND period_start IS NOT NULL
 ), ranked AS (
     SELECT *,
-        row_number() OVER (observation ORDER BY updated_at DESC NULLS LAST, raw_value DESC NULLS LAST) = 1 AS wins_finally,
+        row_number() OVER (observation ORDER BY updated_at DESC NULLS LAST, raw_value DESC NULLS LAST) = 1
+            AS wins_finally,
         is_known AND row_number() OVER (
             observation ORDER BY is_known DESC, updated_at DESC NULLS LAST, raw_value DESC NULLS LAST) = 1 AS wins_then
     FROM views

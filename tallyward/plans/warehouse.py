@@ -152,7 +152,11 @@ def run_warehouse(
 ) -> ExitCode:
     """Run the job for a scheduler: 0 on success, 2 if a quality gate fails, and 1, logged, on any error."""
     try:
-        return WarehouseLoad(LoadInput(spark, input_dir, form), OutputFolder(spark, output_dir), options).run()
+        output = OutputFolder(spark, output_dir)
+        verdict = WarehouseLoad(LoadInput(spark, input_dir, form), output, options).run()
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("Stored rows: %s", {row.dataset: row.row_count for row in stored_row_counts(output).collect()})
+        return verdict
     except Exception:
         logger.exception("The warehouse load failed")
         return ExitCode.ERROR

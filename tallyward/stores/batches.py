@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward.runtime import files
+from tallyward.runtime.settings import batched_listing
 from tallyward.stores.folder import OutputFolder
 
 _MARKER = "_COMMITTED"
@@ -49,7 +50,8 @@ class AppendTable:
         reader = self.spark.read.schema(f"{self.schema}, batch BIGINT")
         if not batches:
             return reader.parquet().where("false")
-        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+        with batched_listing(self.spark):
+            rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/batch={batch}" for batch in batches))
         return rows.selectExpr(*self.columns, "batch")
 
     def read(self, before: int | None = None) -> DataFrame:

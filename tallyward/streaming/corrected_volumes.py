@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.arithmetic import EXACT_TYPE, exact_part, oversize_part
+from tallyward.functions.arithmetic import EXACT_TYPE, if_fractional, if_whole
 from tallyward.model import OBSERVATION_KEY
 from tallyward.operators import hierarchy, quality, resolve
 from tallyward.sources.tables import Tables
@@ -16,11 +16,11 @@ from tallyward.streaming.replay import replay_entries
 _KEY = ["country_name", "element_uid", "period_start"]
 _SCHEMA = f"""
     country_name STRING, element_uid STRING, period_start DATE,
-    observation_count BIGINT, usable_count BIGINT, exact_volume {EXACT_TYPE}, oversize_volume DOUBLE"""
+    observation_count BIGINT, usable_count BIGINT, fractional_volume {EXACT_TYPE}, whole_volume DOUBLE"""
 
 
 class CorrectedVolumes(StreamJob):
-    """Books each winning entry and takes back the one it beat, in decimals so that no error builds up."""
+    """Books each winning entry and takes back the one it beat, in exact arithmetic so that no error builds up."""
 
     columns = [*OBSERVATION_KEY, "raw_value", "last_updated"]
 
@@ -45,13 +45,13 @@ class CorrectedVolumes(StreamJob):
         increments = bookings.groupBy(*_KEY).agg(
             F.sum("sign").alias("observation_count"),
             F.expr("sum(IF(typed_value IS NULL, 0, sign)) AS usable_count"),
-            F.sum(exact_part("sign * typed_value")).alias("exact_volume"),
-            F.sum(oversize_part("sign * typed_value")).alias("oversize_volume"),
+            F.sum(if_fractional("sign * typed_value")).alias("fractional_volume"),
+            F.sum(if_whole("sign * typed_value")).alias("whole_volume"),
         )
         self.totals.commit(self.totals.plus(increments, before=batch), batch)
 
     def result(self) -> DataFrame:
-        volume = "coalesce(double(exact_volume) + oversize_volume, 0) AS volume"
+        volume = "coalesce(double(fractional_volume), 0) + coalesce(whole_volume, 0) AS volume"
         return self.totals.read().selectExpr(*_KEY, "observation_count", "usable_count", volume)
 
 

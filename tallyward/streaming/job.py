@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyward.runtime.scratch import cached
+from tallyward.runtime.settings import batched_listing, preferring
 from tallyward.sources.export_folder import describe_files
 from tallyward.sources.tables import ENTRY_SCHEMA
 from tallyward.stores.batches import UpsertTable
@@ -13,6 +14,14 @@ from tallyward.stores.folder import OutputFolder
 
 # By default a file source skips files whose modification time lags a week behind; no export is too old here.
 _SOURCE_OPTIONS = {"maxFileAge": "36500d"}
+# No entry is too late for these jobs, so their state only grows and has to live on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def watch_entries(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -64,7 +73,8 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last stop, then stop again."""
-        self.start(stream, availableNow=True).awaitTermination()
+        with batched_listing(stream.sparkSession):
+            self.start(stream, availableNow=True).awaitTermination()
 
 
 class AggregationJob(StreamJob):
@@ -77,6 +87,10 @@ class AggregationJob(StreamJob):
         """The rows to store for the groups that a batch changed."""
         return groups
 
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        with preferring(stream.sparkSession, _STATE_ON_DISK):
+            return super().start(stream, **trigger)
+
     def update(self, rows: DataFrame, batch: int) -> None:
         with cached(rows) as groups:
             # The state only advances when all of it is read, which a repeated batch or a join may not do.

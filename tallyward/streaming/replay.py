@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.runtime import files
+from tallyward.runtime.threads import concurrently
 from tallyward.runtime.workers import ship_with_tasks
 from tallyward.streaming.job import StreamJob, watch_entries, watch_exports
 
@@ -43,27 +44,32 @@ def replay_exports(job: StreamJob, value_files: DataFrame, deliveries: int = DEL
 
 
 def _replay(job: StreamJob, rows: DataFrame, deliveries: int, deliver: Callable, watch: Callable) -> DataFrame:
+    """Each delivery gets a folder named after its last day. The job reads the complete ones while the next arrives."""
     spark, inbox = job.output.spark, job.output.path("inbox")
-    # A delivery's folder is named after its last day, and the job only watches the complete ones.
-    delivered = sorted(map(date.fromisoformat, files.marked(spark, inbox, _MARKER)))
+    delivered = sorted(files.marked(spark, inbox, _MARKER))
 
     def catch_up() -> None:
-        job.catch_up(watch(spark, inbox + "/{" + ",".join(map(str, delivered)) + "}"))
+        if delivered:
+            job.catch_up(watch(spark, inbox + "/{" + ",".join(delivered) + "}"))
 
     def undelivered() -> DataFrame:
-        return rows.where(F.col("received_on") > delivered[-1]) if delivered else rows
+        return rows.where(f"received_on > DATE '{delivered[-1]}'") if delivered else rows
 
-    if delivered:
-        catch_up()
-    days = undelivered().agg(F.sort_array(F.collect_set("received_on"))).first()[0]
-    for last_day in sorted({days[(len(days) * part - 1) // deliveries] for part in range(1, deliveries + 1) if days}):
-        deliver(undelivered().where(F.col("received_on") <= last_day), f"{inbox}/{last_day}")
+    for last_day in _last_days(undelivered(), deliveries):
+        delivery = undelivered().where(F.col("received_on") <= last_day)
+        concurrently(spark, [catch_up, partial(deliver, delivery, f"{inbox}/{last_day}")])
         files.touch(spark, f"{inbox}/{last_day}/{_MARKER}")
-        delivered.append(last_day)
-        catch_up()
+        delivered.append(str(last_day))
+    catch_up()
     return job.result()
 
 
+def _last_days(rows: DataFrame, deliveries: int) -> list[date]:
+    """Split the days on which rows were received evenly, and return the last day of each part."""
+    days = rows.agg(F.sort_array(F.collect_set("received_on"))).first()[0]
+    return sorted({days[(len(days) * part - 1) // deliveries] for part in range(1, deliveries + 1)}) if days else []
+
+
 def _write_exports(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each export to a file named after its id, so that a repeated task writes the same files again."""
     file_system, folder = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))

@@ -2,8 +2,9 @@ WITH edits AS (
     SELECT nullif(lower(trim(stored_by, ' ')), '') AS account, updated_at, unit_uid
     FROM ${dated_rows} WHERE account IS NOT NULL AND updated_at IS NOT NULL
 ), marked AS (
-    SELECT *, coalesce(updated_at > lag(updated_at) OVER (PARTITION BY account ORDER BY updated_at) + INTERVAL 30 MINUTE,
-        true) AS is_start
+    SELECT *,
+        coalesce(updated_at > lag(updated_at) OVER (PARTITION BY account ORDER BY updated_at) + INTERVAL 30 MINUTE,
+            true) AS is_start
     FROM edits
 ), numbered AS (
     SELECT *, count(*) FILTER (is_start) OVER (PARTITION BY account ORDER BY updated_at) AS session_no FROM marked

@@ -19,7 +19,9 @@ ELEMENTS = [
     element("untyped", None) | {"element_name": None},
     element("unused"),
 ]
-COMBOS = [{"combo_uid": uid, "combo_name": name} for uid, name in [("all", "default"), ("all", "default")]] + [
+COMBOS = [
+    {"combo_uid": "all", "combo_name": "default"},
+    {"combo_uid": "all", "combo_name": "default"},
     {"combo_uid": "first", "combo_name": "default"},
     {"combo_uid": "return", "combo_name": None},
 ]
@@ -59,7 +61,8 @@ PROGRAMS = [
 ODD_VALUES = [None, "", " ", "\t", "n/a", "007", "1.0", ".5", "5.", "+5", "1e3", "TRUE", "True", "false", "-0", "0.0"]
 ODD_VALUES += ["-1.255", "0.285", "150", "2147483648", "0" * 15 + "7", "7\n", " 7", "４２", "١٢", "NaN", "0", "0", "0"]
 ODD_PERIODS = ["20230215", "202302 ", "202313", "2023Q1", "2023W6", "2023-03", "20231", "", "000001", "２０２３01", None]
-ODD_STAMPS = [None, "", "unknown", "31/12/2023 09:15", "0000-00-00T00:00:00.000", "2023-02-30T10:00:00", "2023", "10:30"]
+ODD_STAMPS = [None, "", "unknown", "31/12/2023 09:15", "0000-00-00T00:00:00.000", "2023-02-30T10:00:00"]
+ODD_STAMPS += ["2023", "10:30"]
 STAMP_FORMATS = ["%Y-%m-%dT%H:%M:%S.000"] * 6 + ["%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M", "%Y-%m-%dT%H:%MZ"]
 STAMP_FORMATS += ["%Y-%m-%dT%H:%M:%S.000001Z", "%Y-%m-%dT%H:%M:%S+13:00", "%Y-%m-%d %H:%M:%S.5-0930"]
 ACCOUNTS = ["import", "import", "IMPORT", " Import ", "émile", "ÉMILE", "emile", "\temile", "  ", None]
@@ -196,7 +199,8 @@ def _snapshot_files(texts: list[tuple[date, str | None]]) -> list[dict]:
 
 def _archives() -> dict[str, list[dict]]:
     first, second, third, last, broken = (date(2023, 3, 1), date(2023, 7, 15), *(date(2024, m, 1) for m in (1, 6, 9)))
-    old_elements = [*ELEMENTS[3:], element("visits", "NUMBER"), element("retired"), element("x") | {"element_uid": None}]
+    without_uid = element("x") | {"element_uid": None}
+    old_elements = [*ELEMENTS[3:], element("visits", "NUMBER"), element("retired"), without_uid]
     twice = [element("tests") | {"element_name": "Tests (draft)"}, element("retired") | {"element_name": None}]
     old_programs = [*PROGRAMS[1:], program("p1", "Vision", "St. Île `A`", ["visits"]), PROGRAMS[1]]
     without_f2 = [row for row in UNITS if row["unit_uid"] != "f2"]

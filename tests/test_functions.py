@@ -47,6 +47,7 @@ def test_zero_and_missing_flags_are_exact_and_never_null(spark):
 def test_a_period_is_the_month_in_its_first_six_characters(spark):
     cases = [("202402", date(2024, 2, 1)), ("20240215", date(2024, 2, 1)), ("000112", date(1, 12, 1))]
     cases += [(code, None) for code in ("202413", "202400", "2024Q1", "2024-3", "20241", " 202401", "000001", "", None)]
+    cases += [(f"{year}01", None) for year in (" 024", "+024", "-024", "24-1", "24 1", "202T", "２０２４")]
     check(spark, "code STRING", cases, periods.period_start("code"))
 
 
@@ -67,7 +68,8 @@ def test_stamps_are_utc_unless_they_say_otherwise(spark):
         ("2024-03-10T02:30:00+09:00", datetime(2024, 3, 9, 17, 30)),
         ("2024-03-10T22:30:00.000-0530", datetime(2024, 3, 11, 4, 0)),
     ]
-    unreadable = ["2024", "2024-03", "10:30", "2024-02-30", "31/12/2023 09:15", "0000-00-00T00:00:00.000", "now", ""]
+    unreadable = ["2024", "2024-03", "10:30", "2024-02-30", "31/12/2023 09:15", "0000-01-01T00:00:00.000", "now", ""]
+    unreadable += ["12024-3-10T02:30:00.000", " 2024-3-10T02:30:00.000", "2024-03-10X02:30:00.000"]
     check(spark, "stamp STRING", cases + [(stamp, None) for stamp in [*unreadable, None]], stamps.parse_stamp("stamp"))
 
 

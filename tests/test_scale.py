@@ -61,11 +61,9 @@ def test_a_table_is_broadcast_only_within_the_size_limit(spark, settings, messy_
 
 @pytest.mark.parametrize("size, depth", [(14, 4), (600, 2), (40, 0)])
 def test_sliced_sequences_equal_plain_windows(spark, nothing_is_small, size, depth):
-    chance = random.Random(size)
-    rows = [
-        (chance.choice([None, None, None, "hot", "hot", f"k{n}"]), chance.choice([None, 5, 5, n]), chance.choice([None, n % 3]))
-        for n in range(size)
-    ]
+    pick = random.Random(size).choice
+    keys = [None, None, None, "hot", "hot"]
+    rows = [(pick([*keys, f"k{n}"]), pick([None, 5, 5, n]), pick([None, n % 3])) for n in range(size)]
     table = frame(spark, "key STRING, step INT, value INT", rows)
     ordered = Window.partitionBy("key").orderBy("step", "value")
     expected = table.select(

@@ -56,7 +56,7 @@ def test_a_missing_export_is_an_error(spark, tmp_path, output):
 
 
 def test_the_switches_add_their_steps(spark, deliver, output):
-    switches = ["--output-dir", output.root, "--validate-contract", "--incremental", "--anomalies", "--drift", "--dedupe"]
+    switches = ["--output-dir", output.root, *"--validate-contract --incremental --anomalies --drift --dedupe".split()]
     assert main(["--input-dir", deliver(STEADY), *switches]) == 0
     assert output.read("metadata_drift").isEmpty()
     first_files = data_files(output.path("fact"))
