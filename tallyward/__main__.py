@@ -1,10 +1,12 @@
-"""Command line for the warehouse load: `python -m tallyward --input-dir IN --output-dir OUT`."""
+"""The command line: `python -m tallyward load|run|jobs`."""
 
 import argparse
 import logging
 import sys
 from typing import get_args
 
+from tallyward.catalog import all_jobs, run_job
+from tallyward.operators.checks import ExitCode
 from tallyward.plans.warehouse import LoadOptions, run_warehouse
 from tallyward.session import build_session
 from tallyward.sources.inputs import InputForm
@@ -19,24 +21,54 @@ _SWITCHES = {
 }
 
 
-def main(arguments: list[str] | None = None) -> int:
-    """Run one load and return its exit code."""
-    parser = argparse.ArgumentParser(
-        prog="tallyward",
-        description="Load facility report exports into a star schema with reports.",
+def _load(given: argparse.Namespace) -> ExitCode:
+    options = LoadOptions(**{name: getattr(given, name) for name in _SWITCHES})
+    return run_warehouse(build_session(), given.input_dir, given.output_dir, options, given.form)
+
+
+def _run(given: argparse.Namespace) -> ExitCode:
+    run_job(build_session(), given.job, given.input_dir, given.output_dir)
+    return ExitCode.OK
+
+
+def _list_jobs(_: argparse.Namespace) -> ExitCode:
+    for name, job in sorted(all_jobs().items()):
+        print(f"{name:32}{job.__doc__.splitlines()[0]}")
+    return ExitCode.OK
+
+
+def _parser() -> argparse.ArgumentParser:
+    folders = argparse.ArgumentParser(add_help=False)
+    folders.add_argument("--input-dir", required=True, help="folder that holds the input")
+    folders.add_argument("--output-dir", required=True, help="folder that receives the datasets")
+
+    parser = argparse.ArgumentParser(prog="tallyward", description="Warehouse and analytics for facility reports.")
+    commands = parser.add_subparsers(required=True)
+    load = commands.add_parser(
+        "load",
+        parents=[folders],
+        help="load JSON exports or input tables into a star schema with reports",
         epilog="Exits with 0 on success, 2 if a quality gate fails and 1 on an error.",
     )
-    parser.add_argument("--input-dir", required=True, help="folder of JSON exports or input tables")
-    parser.add_argument("--output-dir", required=True, help="folder that receives the datasets")
-    parser.add_argument("--form", choices=get_args(InputForm), help="what to read; by default the first found")
+    load.add_argument("--form", choices=get_args(InputForm), help="what to read; by default the first found")
     for name, meaning in _SWITCHES.items():
-        parser.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=meaning)
-    given = parser.parse_args(arguments)
+        load.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=meaning)
+    load.set_defaults(command=_load)
+
+    run = commands.add_parser("run", parents=[folders], help="run one job on the input tables")
+    run.add_argument("job", choices=all_jobs(), metavar="JOB")
+    run.set_defaults(command=_run)
+
+    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+    return parser
 
+
+def main(arguments: list[str] | None = None) -> int:
+    """Run one command and return its exit code."""
+    given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyward").setLevel(logging.INFO)
-    options = LoadOptions(**{name: getattr(given, name) for name in _SWITCHES})
-    return int(run_warehouse(build_session(), given.input_dir, given.output_dir, options, given.form))
+    return int(given.command(given))
 
 
 if __name__ == "__main__":

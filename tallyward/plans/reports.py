@@ -57,7 +57,7 @@ def rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_reporting_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of each country's facilities that reported in each period."""
     tables = Tables(spark, data_dir)
-    return reporting.country_reporting_rate(tables.entries, tables.units)
+    return reporting.country_reporting_rate(reporting.placed_unit_periods(tables.entries, tables.units))
 
 
 def zero_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,27 +105,27 @@ def low_completeness_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store which elements are reported in which countries as a wide 0/1 matrix, and return its cells."""
     tables = Tables(spark, data_dir)
-    matrix = coverage.coverage_matrix(tables.entries, tables.units)
+    matrix = coverage.coverage_matrix(coverage.reported_pairs(tables.entries, tables.units))
     return coverage.matrix_cells(OutputFolder(spark, output_dir).write("coverage_matrix", matrix))
 
 
-def program_reports(fact: DataFrame, units: DataFrame) -> Builders:
+def program_reports(fact: DataFrame) -> Builders:
     """The four program reports by dataset name."""
     return {
         "mom_change": lambda: row_trends.mom_change(fact),
         "rolling_average": lambda: row_trends.rolling_average(fact),
-        "country_reporting_rate": lambda: reporting.country_reporting_rate(fact, units),
+        "country_reporting_rate": lambda: reporting.country_reporting_rate(fact),
         "top_underreporting": lambda: reporting.top_underreporting(fact),
     }
 
 
-def cross_country_reports(fact: DataFrame, by_facility: DataFrame, units: DataFrame) -> Builders:
+def cross_country_reports(fact: DataFrame, by_facility: DataFrame) -> Builders:
     """The four cross-country reports by dataset name."""
     by_country = once(lambda: stage(completeness.country_completeness(by_facility)))
     return {
         "service_volumes": lambda: volumes.service_volumes(fact),
         "country_completeness": by_country,
-        "coverage_matrix": lambda: coverage.coverage_matrix(fact, units),
+        "coverage_matrix": lambda: coverage.coverage_matrix(fact),
         "low_completeness_countries": lambda: completeness.low_completeness_countries(by_country()),
     }
 
@@ -134,7 +134,7 @@ def publish_program_analytics(spark: SparkSession, data_dir: str, output_dir: st
     """Store the four program reports, and return control totals of what was stored."""
     tables = Tables(spark, data_dir)
     fact = star.build_fact(tables.entries, tables.lookups)
-    stored = OutputFolder(spark, output_dir).write_all(program_reports(fact, tables.units))
+    stored = OutputFolder(spark, output_dir).write_all(program_reports(fact))
     measures = {
         "mom_change": F.abs("mom_pct"),
         "rolling_average": F.abs("rolling_3m_avg"),
@@ -147,7 +147,7 @@ def publish_program_analytics(spark: SparkSession, data_dir: str, output_dir: st
 def publish_cross_country_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the four cross-country reports, and return control totals of what was stored."""
     tables = Tables(spark, data_dir)
-    reports = cross_country_reports(_fact(tables), _by_facility(tables), tables.units)
+    reports = cross_country_reports(_fact(tables), _by_facility(tables))
     stored = OutputFolder(spark, output_dir).write_all(reports)
     cells = coverage.matrix_cells(stored["coverage_matrix"])
     stored["coverage_matrix"] = cells.groupBy("element_uid").agg(F.sum("covered").alias("countries"))

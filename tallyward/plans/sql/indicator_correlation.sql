@@ -1,6 +1,4 @@
-WITH series AS (
-    SELECT * FROM ${monthly_series} JOIN ${unit_places} USING (unit_uid) WHERE is_additive AND country_name IS NOT NULL
-)
+WITH series AS ${national_series}
 SELECT a.country_name, a.element_uid AS element_a, b.element_uid AS element_b, count(*) AS point_count,
     CASE WHEN count(DISTINCT a.month_value) > 1 AND count(DISTINCT b.month_value) > 1
         THEN corr(a.month_value, b.month_value) END AS correlation

@@ -123,10 +123,7 @@ class WarehouseLoad:
 
     def _reports(self, entries: DataFrame, lookups: Lookups) -> Builders:
         fact = self.fact.read()
-        reports = {
-            **program_reports(fact, lookups.units),
-            **cross_country_reports(fact, self.output.read("facility_completeness"), lookups.units),
-        }
+        reports = {**program_reports(fact), **cross_country_reports(fact, self.output.read("facility_completeness"))}
         if self.options.anomalies:
             monthly = partial(series.monthly_series, entries, lookups.elements, lookups.units)
             reports["anomalies"] = lambda: anomalies.detect_anomalies(monthly()).where("is_anomaly")

@@ -88,9 +88,9 @@ PROGRAMS = RecordLayout(
 
 
 def _parse_framed(*fields: str) -> Column:
-    """Parse `json_text` as the first of two list `items`; the second only holds the text's length as `_end`."""
-    framed = F.expr("""concat('{"items":[', json_text, ',{"_end":', string(octet_length(json_text)), '}]}')""")
-    schema = f"items ARRAY<STRUCT<{', '.join([*fields, '_end: INT'])}>>, _trouble STRING"
+    """Parse `json_text` as the first of two list `items`; the second only holds the text's length as `_frame_end`."""
+    framed = F.expr("""concat('{"items":[', json_text, ',{"_frame_end":', string(octet_length(json_text)), '}]}')""")
+    schema = f"items ARRAY<STRUCT<{', '.join([*fields, '_frame_end: INT'])}>>, _trouble STRING"
     return F.from_json(framed, schema, _STRICT_JSON | {"columnNameOfCorruptRecord": "_trouble"})
 
 
@@ -102,8 +102,8 @@ def parse_files(files: DataFrame, layout: RecordLayout) -> DataFrame:
     scanned a second time, for syntax alone, to tell broken text from a field of the wrong type.
     """
     ends = F.expr("array(NULL, octet_length(json_text))")
-    is_framed = F.expr("get(_parsed.items, 0) IS NOT NULL") & F.col("_parsed.items._end").eqNullSafe(ends)
-    is_sound = F.col("_parsed._trouble").isNull() | _parse_framed()["items"]["_end"].eqNullSafe(ends)
+    is_framed = F.expr("get(_parsed.items, 0) IS NOT NULL") & F.col("_parsed.items._frame_end").eqNullSafe(ends)
+    is_sound = F.col("_parsed._trouble").isNull() | _parse_framed()["items"]["_frame_end"].eqNullSafe(ends)
     return (
         files.withColumn("_parsed", _parse_framed(layout.schema))
         .withColumn("is_readable", is_framed & is_sound)

@@ -41,5 +41,5 @@ class CurrentValues(UpsertTable):
         stored = stored.where(F.col("period_start").isin(months) | F.col("period_start").isNull())
         if not is_small(arrivals):
             return stored
-        arriving = arrivals.select(F.xxhash64(*OBSERVATION_KEY).alias("arriving"))
+        arriving = arrivals.select(F.xxhash64(*OBSERVATION_KEY).alias("arriving")).distinct()
         return stored.join(F.broadcast(arriving), F.xxhash64(*OBSERVATION_KEY) == F.col("arriving"), "left_semi")

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.runtime import files
 from tallyward.runtime.scratch import scratch_path
 from tallyward.runtime.threads import concurrently
 
@@ -32,6 +33,18 @@ class OutputFolder:
         (rows.repartition(1) if single_file else rows).write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def write_split(self, name: str, rows: DataFrame, column: str, values: list[str]) -> DataFrame:
+        """Write one dataset per value, `<name>/<column>=<value>`, in a single pass; also the empty ones.
+
+        Returns all of them as stored, with `column`.
+        """
+        writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self.path(name))
+        for part in (f"{name}/{column}={value}" for value in values):
+            if not files.exists(self.spark, self.path(part)):
+                self.write(part, rows.drop(column).limit(0))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
     def writers(self, builders: Builders) -> Builders:
         """Turn functions that build datasets into functions that also write them."""
 

@@ -9,6 +9,9 @@ from tallyward.stores.folder import OutputFolder
 from tests.messy_tables import messy_tables
 from tests.support import SMALL_METADATA, write_tables
 
+# Tests run many tiny queries, for which full optimisation never pays off.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +19,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }

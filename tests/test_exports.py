@@ -37,7 +37,7 @@ def test_a_damaged_file_is_readable_exactly_if_it_is_still_one_json_object(spark
     whole = value_export([entry(comment_text='a "b" é', followup=True), entry(None, followup="false")])
     chance = random.Random(3)
     texts = [whole[:cut] for cut in range(len(whole) + 1)]
-    texts += [f"{whole}]", f"{whole},{whole}", f'{whole},{{"_end":1}}]', f"[{whole}]", whole.replace('"', "'")]
+    texts += [f"{whole}]", f"{whole},{whole}", f'{whole},{{"_frame_end":1}}]', f"[{whole}]", whole.replace('"', "'")]
     splinters = ["", *'{}[],:"\\\'\n\t0x', "NaN", "null", "\\x", "\\u12", "/**/"]
     for _ in range(6000):
         at = chance.randrange(len(whole))
@@ -74,6 +74,6 @@ def test_ingest_stores_both_sides_the_counts_and_the_unreadable_files(spark, mak
     tables = make_tables(value_files=[{"file_id": n, "json_text": text} for n, text in enumerate(texts)])
     ingest.ingest_value_files(spark, tables.folder, output.root)
     ingest.ingest_file_stats(spark, tables.folder, output.root)
-    assert [output.read(name).count() for name in ("valid_entries", "quarantined_entries")] == [2, 0]
+    assert [output.read(f"entries/status={status}").count() for status in ("valid", "quarantined")] == [2, 0]
     assert_rows(output.read("entry_counts"), [(2, 0, 2)])
     assert_rows(output.read("unreadable_files").select("file_id", "json_text"), [(1, texts[1])])

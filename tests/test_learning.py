@@ -34,16 +34,9 @@ def test_forecast_beats_the_last_known_total(spark, sample_dir):
     assert relative_error(rows, "forecast") <= 0.8 * relative_error(rows, "baseline")
 
 
-def test_forecast_covers_six_months_of_every_long_history(spark, messy_dir):
-    result = predictions.forecast_district_volumes(spark, messy_dir, start=date(2024, 9, 1))
-    expected = f"""
-        WITH totals AS ({sql_definition("district_monthly_change")})
-        SELECT district_uid, element_uid, period_start, baseline, month_total AS actual FROM (
-            SELECT district_uid, element_uid, arg_max(month_total, period_start) AS baseline
-            FROM totals WHERE period_start < '2024-09-01' GROUP BY ALL HAVING count(*) >= 18)
-        CROSS JOIN (SELECT (DATE '2024-09-01' + to_months(n::INT))::DATE AS period_start FROM range(6) months(n))
-        LEFT JOIN totals USING (district_uid, element_uid, period_start)"""
-    assert_matches_sql(result.drop("forecast"), expected, messy_dir)
+def test_forecast_covers_six_months_of_every_long_history(spark, sample_dir):
+    result = predictions.forecast_district_volumes(spark, sample_dir)
+    assert_matches_sql(result.drop("forecast"), sql_definition("forecast_baselines"), sample_dir)
     forecasts = result.toPandas().forecast
     assert len(forecasts) and forecasts.between(0, 1e9).all()
 
@@ -66,17 +59,7 @@ def test_imputation_beats_the_mean_of_the_series(spark, sample_dir):
 
 def test_imputation_covers_hidden_and_absent_months(spark, messy_dir):
     result = predictions.impute_missing_values(spark, messy_dir)
-    expected = f"""
-        WITH series AS (
-            SELECT *, (12 * year(period_start) + month(period_start) + ascii(unit_uid[-1])) % 10 = 0 AS is_hidden
-            FROM ({sql_definition("monthly_series")}) WHERE is_additive)
-        SELECT unit_uid, element_uid, period_start, baseline, series.month_value AS actual FROM (
-            SELECT unit_uid, element_uid, avg(month_value) AS baseline FROM series WHERE NOT is_hidden
-            GROUP BY ALL HAVING count(*) >= 6)
-        JOIN ({sql_definition("fill_series_gaps")}) USING (unit_uid, element_uid)
-        LEFT JOIN series USING (unit_uid, element_uid, period_start)
-        WHERE is_filled OR is_hidden"""
-    assert_matches_sql(result.drop("estimate"), expected, messy_dir)
+    assert_matches_sql(result.drop("estimate"), sql_definition("imputation_baselines"), messy_dir)
     assert result.toPandas().estimate.between(0, 1e9).all()
 
 
@@ -101,11 +84,7 @@ def test_late_reports_are_told_from_punctual_ones(spark, sample_dir):
 
 def test_every_report_gets_a_late_probability(spark, messy_dir):
     result = predictions.predict_late_reports(spark, messy_dir)
-    expected = f"""
-        SELECT unit_uid, period_start, min(days_since_period_end) > 60 AS was_late
-        FROM ({sql_definition("dated_rows")}) SEMI JOIN org_units USING (unit_uid)
-        WHERE days_since_period_end IS NOT NULL AND period_start >= '2024-01-01' GROUP BY ALL"""
-    assert_matches_sql(result.drop("late_probability"), expected, messy_dir)
+    assert_matches_sql(result.drop("late_probability"), sql_definition("late_report_outcomes"), messy_dir)
     assert result.toPandas().late_probability.between(0, 1).all()
 
 
@@ -131,13 +110,15 @@ def test_doubtful_entries_are_told_from_sound_ones(spark, sample_dir):
     assert area_under_roc(rows.followup.astype(bool), rows.followup_score) >= 0.8
 
 
-def test_followup_scores_cover_all_new_entries_and_ignore_their_marks(spark, messy_dir):
+def test_every_new_entry_gets_a_followup_score(spark, messy_dir):
+    result = predictions.predict_followup(spark, messy_dir)
+    assert_matches_sql(result.drop("followup_score"), sql_definition("followup_candidates"), messy_dir)
+    assert result.toPandas().followup_score.between(0, 1).all()
+
+
+def test_followup_scores_ignore_the_marks_of_the_scored_entries(spark, messy_dir):
     tables, start = Tables(spark, messy_dir), date(2024, 7, 1)
     scored = followup.score_entries(tables.entries, tables.elements, start)
-    new_entries = f"SELECT * FROM ({sql_definition('valid_rows')}) WHERE received_on >= '{start}'"
-    assert_matches_sql(scored.drop("followup_score"), new_entries, messy_dir)
-    assert scored.toPandas().followup_score.between(0, 1).all()
-
     all_marked = tables.entries.withColumn("followup", F.col("followup") | (F.col("received_on") >= start))
     rescored = followup.score_entries(all_marked, tables.elements, start)
     assert_rows(rescored.drop("followup"), rows_of(scored.drop("followup")))
@@ -155,13 +136,8 @@ def test_segments_are_tight_and_every_facility_is_in_the_nearest(spark, sample_d
 
 
 def test_segments_come_with_the_shares_they_rest_on(spark, messy_dir):
-    expected = f"""
-        WITH placed AS ({sql_definition("placed_rows")})
-        SELECT unit_uid, avg(is_late_reported::INT) AS late_share, avg(is_explicit_zero::INT) AS zero_share,
-            avg(is_missing_value::INT) AS missing_share,
-            count(DISTINCT period_start) / (SELECT count(DISTINCT period_start) FROM placed) AS month_share
-        FROM placed WHERE unit_level = 4 GROUP BY unit_uid"""
-    assert_matches_sql(predictions.facility_segments(spark, messy_dir).drop("segment"), expected, messy_dir)
+    result = predictions.facility_segments(spark, messy_dir)
+    assert_matches_sql(result.drop("segment"), sql_definition("reporting_habits"), messy_dir)
 
 
 def test_facilities_that_report_alike_share_a_segment(spark, make_tables):

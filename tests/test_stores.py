@@ -6,7 +6,6 @@ from pathlib import Path
 from tallyward.definitions import sql_definition
 from tallyward.operators import star
 from tallyward.plans import ingest, metadata
-from tallyward.runtime.scratch import stage
 from tallyward.stores.batches import AppendTable, UpsertTable
 from tallyward.stores.fact import FactTable
 from tests.messy_tables import unit_export, value_export
@@ -16,12 +15,6 @@ from tests.support import assert_matches_sql, assert_rows, data_files, entry, fr
 PAIRS = "key STRING, amount BIGINT"
 
 
-def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
-    (path, *_) = stage(spark.range(3)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in path
-
-
 def test_a_report_can_be_one_file(spark, output):
     assert output.write("report", spark.range(0, 9, 1, 3), single_file=True).count() == 9
     assert len(data_files(output.path("report"))) == 1

@@ -57,12 +57,12 @@ def test_a_missing_export_is_an_error(spark, tmp_path, output):
 
 def test_the_switches_add_their_steps(spark, deliver, output):
     switches = ["--output-dir", output.root, *"--validate-contract --incremental --anomalies --drift --dedupe".split()]
-    assert main(["--input-dir", deliver(STEADY), *switches]) == 0
+    assert main(["load", "--input-dir", deliver(STEADY), *switches]) == 0
     assert output.read("metadata_drift").isEmpty()
     first_files = data_files(output.path("fact"))
 
     units = SMALL_METADATA["org_units"] + tree("/c/r/d/f3")
-    assert main(["--input-dir", deliver([*STEADY, *STEADY, entry("90", "202411")], units), *switches]) == 0
+    assert main(["load", "--input-dir", deliver([*STEADY, *STEADY, entry("90", "202411")], units), *switches]) == 0
     assert first_files.items() < data_files(output.path("fact")).items()
     assert output.read("fact").count() == 11
     assert_rows(output.read("anomalies").select("month_value"), [(90.0,)])
@@ -72,7 +72,7 @@ def test_the_switches_add_their_steps(spark, deliver, output):
 
 def test_a_strict_contract_stops_the_load_before_the_reports(spark, deliver, output):
     folders = ["--input-dir", deliver([entry(element="unknown")]), "--output-dir", output.root]
-    assert main([*folders, "--strict-contract"]) == 1
+    assert main(["load", *folders, "--strict-contract"]) == 1
     assert set(stored_datasets(output)) == {*REJECTS, *MODEL, "contract_report"}
 
 
@@ -94,3 +94,10 @@ def test_a_restart_on_changed_input_starts_over(spark, deliver, output):
         InterruptedLoad(LoadInput(spark, deliver([entry("1")])), output).run()
     assert run_warehouse(spark, deliver([entry("2")]), output.root) == 0
     assert_rows(output.read("fact").select("raw_value"), [("2",)])
+
+
+def test_any_listed_job_can_be_run_from_the_command_line(spark, make_tables, output, capsys):
+    assert main(["jobs"]) == 0
+    assert "dim_period" in capsys.readouterr().out
+    assert main(["run", "dim_period", "--input-dir", make_tables([entry()]).folder, "--output-dir", output.root]) == 0
+    assert rows_of(output.read("result")) == rows_of(output.read("dim_period")) != []
