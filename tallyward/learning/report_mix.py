@@ -1,8 +1,8 @@
 """Find monthly reports whose figures do not fit together.
 
-A facility's usual mix is the median of each of its series. A busy or quiet month moves all figures
-alike and is no surprise, so each report's common shift is taken out. What remains is measured against
-how much that element strays at all facilities.
+A facility's usual mix is the median of the positive values in each of its series. A busy or quiet month
+moves all figures alike and is no surprise, so each report's common shift is taken out. What remains is
+measured against how much that element strays at all facilities.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -27,13 +27,14 @@ def unusual_report_scores(series: DataFrame, min_months: int = 6, min_figures: i
     own_series, own_report = Window.partitionBy(*SERIES_KEY), Window.partitionBy(*_REPORT)
     figures = stage(
         series.where("is_additive AND value_type != 'BOOLEAN' AND month_value >= 0")
-        .withColumn("size", F.log1p("month_value"))
-        .withColumns({"usual": F.median("size").over(own_series), "months": F.count("*").over(own_series)})
+        .withColumn("size", F.expr("log1p(nullif(month_value, 0))"))
+        .withColumns({"usual": F.median("size").over(own_series), "months": F.count("size").over(own_series)})
         .where(F.col("months") >= min_months)
-        .withColumn("expected", F.col("usual") + F.median(F.expr("size - usual")).over(own_report))
+        .withColumn("shift", F.median(F.expr("size - usual")).over(own_report))
+        .withColumn("residual", F.expr("log1p(month_value) - usual - coalesce(shift, 0)"))
         .withColumn("figure_count", F.count("*").over(own_report))
         .where(F.col("figure_count") >= min_figures)
-        .selectExpr(*_REPORT, "figure_count", "element_uid", "month_value", "size - expected AS residual")
+        .select(*_REPORT, "figure_count", "element_uid", "month_value", "residual")
     )
     # The mean absolute deviation is 0.8 standard deviations, and is less inflated by slips.
     habits = figures.groupBy("element_uid").agg(

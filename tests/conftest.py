@@ -10,7 +10,7 @@ from tests.messy_tables import messy_tables
 from tests.support import SMALL_METADATA, write_tables
 
 # Tests run many tiny queries, for which full optimisation never pays off.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +19,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_START_JVM,
+            "spark.driver.extraJavaOptions": f"-XX:+IgnoreUnrecognizedVMOptions {QUICK_START_JVM}",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }

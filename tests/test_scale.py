@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
@@ -11,6 +12,7 @@ from tallyward.definitions import sql_definition
 from tallyward.operators import skew
 from tallyward.operators.sequences import with_predecessors
 from tallyward.plans import data_quality, ingest, metadata, reports, star_schema, trends
+from tallyward.runtime.threads import concurrently
 from tallyward.streaming import corrected_volumes
 from tests.messy_tables import messy_tables
 from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, rows_of, write_tables
@@ -77,9 +79,14 @@ def test_sliced_sequences_equal_plain_windows(spark, nothing_is_small, size, dep
     assert_rows(result, rows_of(expected))
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
+def test_results_are_the_same_without_broadcasts_and_with_a_flood_of_copies(spark, settings, flooded_dir):
+    def compare(job) -> None:
+        assert_matches_sql(job(spark, flooded_dir), sql_definition(job.__name__), flooded_dir)
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    jobs = [
+        star_schema.incremental_fact_load,
+        corrected_volumes.stream_corrected_volumes,
         reports.mom_change,
         reports.rolling_average,
         reports.top_underreporting,
@@ -87,13 +94,8 @@ def test_sliced_sequences_equal_plain_windows(spark, nothing_is_small, size, dep
         data_quality.correction_history,
         data_quality.duplicate_impact,
         metadata.org_ancestor_closure,
-        star_schema.incremental_fact_load,
-        corrected_volumes.stream_corrected_volumes,
-    ],
-    ids=lambda job: job.__name__,
-)
-def test_results_are_the_same_without_broadcasts_and_with_a_flood_of_copies(spark, nothing_is_small, flooded_dir, job):
-    assert_matches_sql(job(spark, flooded_dir), sql_definition(job.__name__), flooded_dir)
+    ]
+    concurrently(spark, [partial(compare, job) for job in jobs])
 
 
 @pytest.mark.parametrize(
