@@ -21,8 +21,8 @@ _CELL = ["value_kind", "distance"]
 _PRIOR_ENTRIES, _PRIOR_RATE = 20, 0.01
 
 
-def _with_cells(entries: DataFrame, elements: DataFrame) -> DataFrame:
-    """Add `value_kind` and `distance`, the log ratio to the usual level of the series in steps of a half."""
+def _describe(entries: DataFrame, elements: DataFrame) -> DataFrame:
+    """The valid entries with their `series`, `value_kind` and logarithmic `size`."""
     numeric_types = ", ".join(f"'{name}'" for name in VALUE_RULES)
     kind = f"""CASE
         WHEN is_missing_value THEN 'missing'
@@ -30,7 +30,7 @@ def _with_cells(entries: DataFrame, elements: DataFrame) -> DataFrame:
         WHEN figure IS NULL THEN 'text'
         WHEN figure = 0 THEN IF(value_type = 'PERCENTAGE', 'zero_rate', 'zero')
         ELSE 'number' END"""
-    rows = (
+    return (
         resolve.with_element(valid_entries(entries), elements)
         .transform(quality.with_typed_value)
         .transform(quality.with_flags)
@@ -38,7 +38,10 @@ def _with_cells(entries: DataFrame, elements: DataFrame) -> DataFrame:
         .withColumn("figure", read_decimal("raw_value"))
         .withColumns({"size": F.log1p(F.abs("figure")), "value_kind": F.expr(kind)})
     )
-    usual = stage(rows.groupBy("series").agg(F.expr("avg(IF(value_kind = 'number', size, NULL)) AS usual_size")))
+
+
+def _with_distance(rows: DataFrame, usual: DataFrame) -> DataFrame:
+    """Add `distance`, the log ratio to the usual size in the series, in steps of a half."""
     distance = F.expr("coalesce(try_cast(rint(2 * (size - usual_size)) AS INT), 0)")
     return lookup(rows, usual, ["series"]).withColumn("distance", distance)
 
@@ -58,7 +61,9 @@ def _cell_rates(labelled: DataFrame) -> DataFrame:
 
 def score_entries(entries: DataFrame, elements: DataFrame, start: date) -> DataFrame:
     """Train on the marks of entries received before `start`, and add `followup_score` to the later valid ones."""
-    rows = _with_cells(entries, elements)
-    rates = stage(_cell_rates(rows.where(F.col("received_on") < start)))
-    scored = lookup(rows.where(F.col("received_on") >= start), rates, _CELL)
+    rows = _describe(entries, elements)
+    usual = stage(rows.groupBy("series").agg(F.expr("avg(IF(value_kind = 'number', size, NULL)) AS usual_size")))
+    is_new = F.col("received_on") >= start
+    rates = stage(_cell_rates(_with_distance(rows.where(~is_new), usual)))
+    scored = lookup(_with_distance(rows.where(is_new), usual), rates, _CELL)
     return scored.select(*entries.columns, F.coalesce("rate", F.lit(_PRIOR_RATE)).alias("followup_score"))

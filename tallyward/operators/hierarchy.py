@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyward.model import FACILITY_LEVEL
 from tallyward.operators.resolve import unit_lookup
-from tallyward.operators.skew import lookup
+from tallyward.operators.skew import is_small, lookup
+from tallyward.runtime.scratch import stage
 
 LEVELS = ("country", "region", "district", "facility")
 
@@ -25,12 +26,17 @@ def unit_ancestors(units: DataFrame, levels: Sequence[str] = LEVELS) -> DataFram
     return unit_lookup(units).withColumns({f"{level}_uid": ancestor_uid(level, levels) for level in levels})
 
 
-def _name_ancestors(placed: DataFrame, units: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """Add a struct named after each level with the name and the registered level of that ancestor."""
-    records = units.selectExpr("unit_uid", "struct(unit_name, unit_level)").distinct()
-    for level in levels:
-        placed = lookup(placed, records.toDF(f"{level}_uid", level), [f"{level}_uid"])
-    return placed
+def _records(units: DataFrame, level: str) -> DataFrame:
+    """The units as ancestors: `<level>_uid`, and their name and registered level in a struct called `<level>`."""
+    return units.selectExpr("unit_uid", "struct(unit_name, unit_level)").distinct().toDF(f"{level}_uid", level)
+
+
+def _upper_records(units: DataFrame, level: str, levels: Sequence[str]) -> DataFrame:
+    """`_records` for an upper level. A large registry is cut down to the few units that occur there."""
+    if is_small(units):
+        return _records(units, level)
+    occurring = units.select(ancestor_uid(level, levels).alias(f"{level}_uid")).distinct()
+    return stage(_records(units, level).join(occurring, f"{level}_uid"))
 
 
 def unit_hierarchy(units: DataFrame, levels: Sequence[str] = LEVELS) -> DataFrame:
@@ -40,7 +46,10 @@ def unit_hierarchy(units: DataFrame, levels: Sequence[str] = LEVELS) -> DataFram
     reports is its own facility.
     """
     *upper, lowest = levels
-    return _name_ancestors(unit_ancestors(units, levels), units, levels).selectExpr(
+    placed = lookup(unit_ancestors(units, levels), _records(units, lowest), [f"{lowest}_uid"])
+    for level in reversed(upper):
+        placed = lookup(placed, _upper_records(units, level, levels), [f"{level}_uid"])
+    return placed.selectExpr(
         "unit_uid",
         "unit_name",
         "unit_level",
@@ -54,9 +63,8 @@ def unit_hierarchy(units: DataFrame, levels: Sequence[str] = LEVELS) -> DataFram
 
 def unit_countries(units: DataFrame) -> DataFrame:
     """Each unit with its level and `country_name`."""
-    return _name_ancestors(unit_ancestors(units, ["country"]), units, ["country"]).selectExpr(
-        "unit_uid", "unit_level", "country.unit_name AS country_name"
-    )
+    placed = lookup(unit_ancestors(units, ["country"]), _upper_records(units, "country", LEVELS), ["country_uid"])
+    return placed.selectExpr("unit_uid", "unit_level", "country.unit_name AS country_name")
 
 
 def facilities(units: DataFrame) -> DataFrame:

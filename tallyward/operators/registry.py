@@ -83,7 +83,6 @@ def _match_keys(facilities: DataFrame) -> DataFrame:
     """Keys that two facilities share exactly if they have one code, or one parent and names one edit apart.
 
     A name's keys are its pairs of a prefix and a suffix that leave out at most one character between them.
-    Keys are 128-bit hashes, so their size does not grow with the name.
     """
     coded = facilities.where("unit_code != ''").selectExpr("unit_uid", "unit_code AS scope", "-1 AS cut", "'' AS rest")
     named = (
@@ -92,9 +91,8 @@ def _match_keys(facilities: DataFrame) -> DataFrame:
         .selectExpr("*", "int(slot DIV 2) AS cut", "slot % 2 AS skipped")
         .selectExpr("unit_uid", "parent_uid", "cut", "overlay(name PLACING '' FROM cut + 1 FOR skipped)")
     )
-    return coded.union(named).selectExpr(
-        "unit_uid", "xxhash64(scope, cut, rest) AS key_high", "xxhash64(rest, cut, scope, 1) AS key_low"
-    )
+    keys = coded.union(named).selectExpr("unit_uid", "struct(scope, cut, rest) AS key")
+    return keys.withColumn("key_hash", F.xxhash64("key"))
 
 
 def duplicate_facility_groups(units: DataFrame) -> DataFrame:
@@ -103,17 +101,17 @@ def duplicate_facility_groups(units: DataFrame) -> DataFrame:
     Facilities that share a key all match each other, so linking each to the least of them is enough
     and no pairs are ever compared.
     """
-    key = ["key_high", "key_low"]
     keys = _match_keys(
         hierarchy.facilities(units)
         .select("unit_uid", "unit_code", "parent_unit.uid", text.clean_name("unit_name"))
         .toDF("unit_uid", "unit_code", "parent_uid", "name")
         .distinct()
     )
-    shared = stage(
-        keys.groupBy(*key).agg(F.min("unit_uid").alias("least_uid"), F.count("*").alias("units")).where("units > 1")
-    )
-    links = lookup(keys, shared, key, "inner").select("unit_uid", "least_uid")
+    # Few keys are shared. Counting hashes finds those without shuffling any text.
+    shared = stage(keys.groupBy("key_hash").count().where("count > 1").drop("count"))
+    matches = stage(lookup(keys, shared, ["key_hash"], "inner"))
+    leaders = matches.groupBy("key").agg(F.min("unit_uid").alias("least_uid"))
+    links = lookup(matches, leaders, ["key"], "inner").select("unit_uid", "least_uid")
     members = connected_components(links).toDF("unit_uid", "group_uid")
     sizes = members.groupBy("group_uid").agg(F.count("*").alias("group_size"))
     return lookup(members, sizes, ["group_uid"], "inner").select("unit_uid", "group_uid", "group_size")

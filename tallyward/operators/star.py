@@ -27,11 +27,13 @@ def with_program(rows: DataFrame, programs: DataFrame) -> DataFrame:
     return lookup(rows, listings, ["element_uid", "country_name"])
 
 
-def reporting_fact(entries: DataFrame, elements: DataFrame, units: DataFrame, programs: DataFrame) -> DataFrame:
-    """The fact without `combo_name`, which no report needs. Entries with unknown uids stay."""
+def reporting_fact(entries: DataFrame, elements: DataFrame, places: DataFrame, programs: DataFrame) -> DataFrame:
+    """The fact without `combo_name`, which no report needs. Entries with unknown uids stay.
+
+    `places` is `hierarchy.unit_hierarchy`, or `hierarchy.unit_countries` where the country is enough.
+    """
     return (
-        valid_entries(entries)
-        .transform(hierarchy.with_hierarchy, units)
+        lookup(valid_entries(entries), places, ["unit_uid"])
         .transform(resolve.with_element, elements)
         .transform(quality.with_typed_value)
         .transform(quality.with_flags)
@@ -42,7 +44,7 @@ def reporting_fact(entries: DataFrame, elements: DataFrame, units: DataFrame, pr
 
 def build_fact(entries: DataFrame, lookups: Lookups) -> DataFrame:
     """Every valid entry, resolved, placed, typed, flagged and paired with its programs."""
-    fact = reporting_fact(entries, lookups.elements, lookups.units, lookups.programs)
+    fact = reporting_fact(entries, lookups.elements, hierarchy.unit_hierarchy(lookups.units), lookups.programs)
     return resolve.with_combo(fact, lookups.combos)
 
 

@@ -14,6 +14,7 @@ from tallyward.operators import (
     versions,
     volumes,
 )
+from tallyward.operators.skew import is_small
 from tallyward.operators.unions import union_all
 from tallyward.runtime.scratch import stage
 from tallyward.runtime.threads import once
@@ -22,7 +23,16 @@ from tallyward.stores.folder import Builders, OutputFolder
 
 
 def _fact(tables: Tables) -> DataFrame:
-    return star.reporting_fact(tables.entries, tables.elements, tables.units, tables.programs)
+    return star.reporting_fact(tables.entries, tables.elements, hierarchy.unit_hierarchy(tables.units), tables.programs)
+
+
+def _national_fact(tables: Tables) -> DataFrame:
+    return star.reporting_fact(tables.entries, tables.elements, hierarchy.unit_countries(tables.units), tables.programs)
+
+
+def _reusable(fact: DataFrame, tables: Tables) -> DataFrame:
+    """A fact that is read several times. It is cheap to rebuild, unless joining the registry takes a shuffle."""
+    return fact if is_small(tables.units) else stage(fact)
 
 
 def _by_facility(tables: Tables) -> DataFrame:
@@ -45,13 +55,15 @@ def expected_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def mom_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each fact row its percent change from the previous row of the same element and district."""
     identity = ["element_uid", "district_name", "period_code", "unit_uid", *row_trends.TIE_BREAKERS]
-    return row_trends.mom_change(_fact(Tables(spark, data_dir)).select(*identity, "typed_value"))
+    tables = Tables(spark, data_dir)
+    return row_trends.mom_change(_reusable(_fact(tables).select(*identity, "typed_value"), tables))
 
 
 def rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each fact row the mean of its own and the two previous values of its unit and element."""
     identity = ["unit_uid", "element_uid", "period_code", *row_trends.TIE_BREAKERS]
-    return row_trends.rolling_average(_fact(Tables(spark, data_dir)).select(*identity, "typed_value"))
+    tables = Tables(spark, data_dir)
+    return row_trends.rolling_average(_reusable(_national_fact(tables).select(*identity, "typed_value"), tables))
 
 
 def country_reporting_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +89,7 @@ def underreporting_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the service volume per health area and quarter across all countries."""
-    return volumes.service_volumes(_fact(Tables(spark, data_dir)))
+    return volumes.service_volumes(_national_fact(Tables(spark, data_dir)))
 
 
 def clean_service_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +145,7 @@ def cross_country_reports(fact: DataFrame, by_facility: DataFrame) -> Builders:
 def publish_program_analytics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the four program reports, and return control totals of what was stored."""
     tables = Tables(spark, data_dir)
-    fact = star.build_fact(tables.entries, tables.lookups)
+    fact = _reusable(star.build_fact(tables.entries, tables.lookups), tables)
     stored = OutputFolder(spark, output_dir).write_all(program_reports(fact))
     measures = {
         "mom_change": F.abs("mom_pct"),
@@ -147,7 +159,7 @@ def publish_program_analytics(spark: SparkSession, data_dir: str, output_dir: st
 def publish_cross_country_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the four cross-country reports, and return control totals of what was stored."""
     tables = Tables(spark, data_dir)
-    reports = cross_country_reports(_fact(tables), _by_facility(tables))
+    reports = cross_country_reports(_national_fact(tables), _by_facility(tables))
     stored = OutputFolder(spark, output_dir).write_all(reports)
     cells = coverage.matrix_cells(stored["coverage_matrix"])
     stored["coverage_matrix"] = cells.groupBy("element_uid").agg(F.sum("covered").alias("countries"))

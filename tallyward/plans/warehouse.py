@@ -2,7 +2,7 @@
 
 import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tallyward.model import Lookups
 from tallyward.operators import anomalies, checks, completeness, series, snapshots, versions
 from tallyward.operators.checks import ExitCode
-from tallyward.operators.ingest import quarantined_entries
+from tallyward.operators.ingest import entry_counts, quarantined_entries
 from tallyward.operators.unions import union_all
 from tallyward.plans.ingest import unresolved_datasets
 from tallyward.plans.reports import cross_country_reports, program_reports
@@ -28,6 +28,8 @@ from tallyward.stores.progress import Progress, stored_datasets
 
 logger = logging.getLogger(__name__)
 
+Writers = Mapping[str, Callable[[], object]]
+
 REJECTS = ["quarantine_values", "unresolved_elements", "unresolved_combos", "unresolved_units"]
 MODEL = ["facility_completeness", "dim_data_element", "dim_org_unit", "dim_period", "dim_program", "fact"]
 PROGRAM_REPORTS = ["mom_change", "rolling_average", "country_reporting_rate", "top_underreporting"]
@@ -75,20 +77,14 @@ class WarehouseLoad:
     def run(self) -> ExitCode:
         """Do the load and return the verdict of the gates. Errors are raised."""
         entries, lookups = self.source.read()
-        gates = checks.quality_gates(entries, lookups.units, lookups.programs).collect()
-        for gate in gates:
-            logger.log(logging.INFO if gate.passed else logging.ERROR, "Gate %s: %s", gate.gate, gate.observed)
-        verdict = ExitCode(gates[0].exit_code)
-
+        verdict = _check_gates(entries)
         rejects = {
             "quarantine_values": lambda: quarantined_entries(entries),
             **unresolved_datasets(entries, lookups.elements, lookups.combos, lookups.units),
         }
         if verdict == ExitCode.OK:
             accepted = stage(versions.current_entries(entries)) if self.options.dedupe else entries
-            load_fact = self.fact.sync if self.options.incremental else self.fact.write
-            others = self.output.writers({**self._model(accepted, lookups), **rejects})
-            self._store({"fact": partial(load_fact, accepted, lookups), **others})
+            self._store({**self._model_writers(accepted, lookups), **self.output.writers(rejects)})
             self._check_contract()
             self.publish_reports(self._reports(accepted, lookups))
         else:
@@ -100,7 +96,7 @@ class WarehouseLoad:
         """Store the reports. They are built from the stored fact, so this is the last step."""
         self._store(self.output.writers(reports))
 
-    def _store(self, writers: dict[str, Callable[[], object]]) -> None:
+    def _store(self, writers: Writers) -> None:
         """Write the datasets that no earlier run of this load has finished, side by side."""
 
         def store_one(name: str) -> None:
@@ -111,9 +107,12 @@ class WarehouseLoad:
         pending = [name for name in writers if name not in self.progress.stored_earlier]
         concurrently(self.output.spark, [partial(store_one, name) for name in pending])
 
-    def _model(self, entries: DataFrame, lookups: Lookups) -> Builders:
-        by_facility = partial(completeness.facility_completeness, entries, lookups.elements, lookups.units)
-        return {"facility_completeness": lambda: by_facility(lookups.programs), **dimensions(entries, lookups)}
+    def _model_writers(self, entries: DataFrame, lookups: Lookups) -> Writers:
+        load_fact = self.fact.sync if self.options.incremental else self.fact.write
+        inputs = entries, lookups.elements, lookups.units, lookups.programs
+        by_facility = {"facility_completeness": lambda: completeness.facility_completeness(*inputs)}
+        others = self.output.writers({**by_facility, **dimensions(entries, lookups)})
+        return {"fact": lambda: load_fact(entries, lookups), **others}
 
     def _check_contract(self) -> None:
         if self.options.validate_contract or self.options.strict_contract:
@@ -140,6 +139,15 @@ class WarehouseLoad:
         return snapshots.metadata_drift(states.read_batches([previous]).drop("batch"), state)
 
 
+def _check_gates(entries: DataFrame) -> ExitCode:
+    # Every valid entry gives at least one fact row, so their number tells whether the fact will be empty.
+    gates = checks.quality_gates(entry_counts(entries).withColumnRenamed("valid_count", "fact_rows")).collect()
+    for gate in gates:
+        if not gate.passed:
+            logger.error("Gate %s failed with %s", gate.gate, gate.observed)
+    return ExitCode(gates[0].exit_code)
+
+
 def run_warehouse(
     spark: SparkSession,
     input_dir: str,

@@ -46,12 +46,6 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
-def marked(spark: SparkSession, folder: str, marker: str) -> list[str]:
-    """The names of the subfolders of `folder` that hold the given marker file."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{marker}")
-    return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or []]
-
-
 def fingerprint(spark: SparkSession, paths: list[str], pattern: str = "*") -> str:
     """A text that changes when a file under `paths` is added, removed or modified. Reads no file content."""
     listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)

@@ -1,13 +1,13 @@
 """Parquet datasets that grow by numbered batches, each of which takes effect exactly once.
 
-A batch is written to its own folder, `batch=<number>`, and counts once a marker lies beside its files.
-So a stop never damages stored rows, a repeated batch does nothing, and a batch that is run again sees
-the same earlier state as the first time.
+A batch is written to its own folder, `batch=<number>`, and counts once the marker `_committed/<number>`
+exists. So a stop never damages stored rows, a repeated batch does nothing, and a batch that is run again
+sees the same earlier state as the first time.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,8 +15,6 @@ from tallyward.runtime import files
 from tallyward.runtime.settings import batched_listing
 from tallyward.stores.folder import OutputFolder
 
-_MARKER = "_COMMITTED"
-
 
 class AppendTable:
     """The rows of all committed batches. Reads add the column `batch`."""
@@ -30,20 +28,20 @@ class AppendTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the committed batches in ascending order, optionally only those below `before`."""
-        numbers = sorted(int(name.removeprefix("batch=")) for name in files.marked(self.spark, self.path, _MARKER))
+        numbers = sorted(map(int, files.list_names(self.spark, f"{self.path}/_committed")))
         return [number for number in numbers if before is None or number < before]
 
     def commit(self, rows: DataFrame, batch: int) -> None:
         """Store `rows` as the given batch, unless that is committed already."""
-        folder = f"{self.path}/batch={batch}"
-        if files.exists(self.spark, f"{folder}/{_MARKER}"):
+        marker = f"{self.path}/_committed/{batch}"
+        if files.exists(self.spark, marker):
             return
         rows = rows.selectExpr(*self.columns)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(folder)
-        files.touch(self.spark, f"{folder}/{_MARKER}")
+        writer.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        files.touch(self.spark, marker)
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows that the given batches stored."""
@@ -82,22 +80,29 @@ class UpsertTable(AppendTable):
 
     def commit(self, rows: DataFrame, batch: int) -> None:
         super().commit(rows, batch)
-        if len(self.batches(before=batch + 1)) % self.snapshot_every == 0:
+        _, recent = self._parts(before=batch + 1)
+        if len(recent) >= self.snapshot_every:
             self._snapshots.commit(self.read(before=batch + 1).withColumnRenamed("batch", "changed_in"), batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        rows = self.candidates(before)
-        if len(self.batches(before)) <= 1:
+    def read(self, before: int | None = None, where: Column | str = "true") -> DataFrame:
+        """The latest row of each key. `where` is applied in the scan, so once true for a key it must stay true."""
+        rows = self.candidates(before).where(where)
+        if sum(map(len, self._parts(before))) <= 1:
             return rows
         latest_first = Window.partitionBy(F.xxhash64(*self.keys), *self.keys).orderBy(F.desc("batch"))
         return rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1").drop("_age")
 
     def candidates(self, before: int | None = None) -> DataFrame:
         """The rows that `read` chooses from, replaced ones among them. Needs no shuffle."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        changes = self.read_batches([batch for batch in self.batches(before) if batch > max(snapshot, default=-1)])
+        snapshot, recent = self._parts(before)
+        changes = self.read_batches(recent)
         return changes.union(self._snapshots.read_batches(snapshot).drop("batch")) if snapshot else changes
 
+    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The latest snapshot, if there is one, and the batches after it."""
+        snapshot = self._snapshots.batches(before)[-1:]
+        return snapshot, [batch for batch in self.batches(before) if batch > max(snapshot, default=-1)]
+
     def plus(self, increments: DataFrame, before: int) -> DataFrame:
         """For the keys in `increments`, the sums of their other columns and the stored ones."""
         amounts = [name for name in increments.columns if name not in self.keys]
@@ -112,9 +117,6 @@ class UpsertTable(AppendTable):
 
     def superseding(self, old: DataFrame, new: DataFrame, flag: str) -> DataFrame:
         """The changes that replace `old` rows by `new` ones; keys that are only in `old` get `flag` set to false."""
-        withdrawn = old.selectExpr(*self.keys, f"false AS {flag}")
-        return (
-            new.unionByName(withdrawn, allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(*(F.expr(f"max({name}) AS {name}") for name in self.columns if name not in self.keys))
-        )
+        others = [name for name in self.columns if name not in (*self.keys, flag)]
+        both = new.selectExpr(*self.columns).union(old.withColumn(flag, F.lit(False)).selectExpr(*self.columns))
+        return both.groupBy(*self.keys).agg(F.max(F.struct(flag, *others)).alias("row")).select(*self.keys, "row.*")

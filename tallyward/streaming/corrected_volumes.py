@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.arithmetic import EXACT_TYPE, if_fractional, if_whole
 from tallyward.model import OBSERVATION_KEY
 from tallyward.operators import hierarchy, quality, resolve
+from tallyward.operators.skew import lookup
 from tallyward.sources.tables import Tables
 from tallyward.stores.batches import UpsertTable
 from tallyward.stores.current_values import CurrentValues
@@ -27,7 +28,7 @@ class CorrectedVolumes(StreamJob):
     def __init__(self, output: OutputFolder, elements: DataFrame, units: DataFrame):
         super().__init__(output)
         self.elements = resolve.additive_elements(elements)
-        self.units = units
+        self.countries = hierarchy.unit_countries(units)
         self.values = CurrentValues(output)
         self.totals = UpsertTable(output, "corrected_volumes", _SCHEMA, _KEY)
 
@@ -36,7 +37,7 @@ class CorrectedVolumes(StreamJob):
         changes = self.values.read_batches([batch]).where("period_start IS NOT NULL")
         credit_and_debit = "stack(2, 1, raw_value, -1, replaced_value) AS (sign, raw_value)"
         bookings = (
-            hierarchy.with_country(changes, self.units)
+            lookup(changes, self.countries, ["unit_uid"])
             .transform(resolve.of_elements, self.elements)
             .selectExpr(*_KEY, "value_type", "is_new", credit_and_debit)
             .where("sign = 1 OR NOT is_new")

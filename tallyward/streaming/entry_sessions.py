@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyward.model import REQUIRED_FIELDS
 from tallyward.operators import sessions
 from tallyward.operators.skew import broadcast_if_small, lookup
+from tallyward.runtime.scratch import cached
 from tallyward.sources.tables import Tables
 from tallyward.stores.batches import AppendTable, UpsertTable
 from tallyward.stores.folder import OutputFolder
@@ -32,23 +33,33 @@ class EntrySessions(StreamJob):
 
     def update(self, rows: DataFrame, batch: int) -> None:
         self.activity.commit(sessions.edit_activity(rows, self.pause_minutes), batch)
-        reach = F.expr(f"min(first_edit) - INTERVAL {self.pause_minutes} MINUTES AS reach")
+        reach = F.expr(f"min(first_edit) - INTERVAL {self.pause_minutes} MINUTES AS since")
         touched = self.activity.read_batches([batch]).groupBy("account").agg(reach)
-        outdated = (
-            self.sessions.read(before=batch)
+        reachable = (
+            self.sessions.read(before=batch, where=f"unix_seconds(session_end) >= {_earliest_second(touched)}")
             .join(broadcast_if_small(touched), "account")
-            .where("is_current AND session_end >= reach")
+            .where("is_current AND session_end >= since")
         )
-        starts = touched.union(outdated.select("account", "session_start"))
-        horizons = starts.groupBy("account").agg(F.min("reach").alias("since"))
-        recent = lookup(self.activity.read(), horizons, ["account"], "inner").where("first_edit >= since")
-        rebuilt = sessions.entry_sessions(recent, self.pause_minutes).withColumn("is_current", F.lit(True))
-        self.sessions.commit(self.sessions.superseding(outdated, rebuilt, "is_current"), batch)
+        with cached(reachable) as outdated:
+            starts = touched.union(outdated.select("account", "session_start"))
+            horizons = starts.groupBy("account").agg(F.min("since").alias("since"))
+            recent = (
+                self.activity.read()
+                .where(F.col("slot") >= _earliest_second(starts) // (60 * self.pause_minutes))
+                .transform(lookup, horizons, ["account"], "inner")
+                .where("first_edit >= since")
+            )
+            rebuilt = sessions.entry_sessions(recent, self.pause_minutes).withColumn("is_current", F.lit(True))
+            self.sessions.commit(self.sessions.superseding(outdated, rebuilt, "is_current"), batch)
 
     def result(self) -> DataFrame:
         return self.sessions.read().where("is_current").drop("is_current", "batch")
 
 
+def _earliest_second(rows: DataFrame) -> int:
+    return rows.selectExpr("coalesce(unix_seconds(min(since)), 0)").first()[0]
+
+
 def stream_entry_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the entries as a stream, grouping each account's edits into sessions."""
     return replay_entries(EntrySessions(OutputFolder(spark, output_dir)), Tables(spark, data_dir).entries)

@@ -30,9 +30,8 @@ def watch_entries(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 
 def watch_exports(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """A stream of the JSON exports that appear in a folder, one row per file."""
-    reader = spark.readStream.options(**_SOURCE_OPTIONS | options)
-    return describe_files(reader.text(folder, wholetext=True, pathGlobFilter="*.json"))
+    """A stream of the JSON exports that appear in a folder, one row per file. Files must appear whole."""
+    return describe_files(spark.readStream.options(**_SOURCE_OPTIONS | options).text(folder, wholetext=True))
 
 
 class StreamJob(ABC):

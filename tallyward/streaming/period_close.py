@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyward.model import ENTRY_COLUMNS, GRACE_DAYS
 from tallyward.operators import hierarchy, quality, resolve
 from tallyward.operators.ingest import valid_entries
+from tallyward.operators.skew import lookup
 from tallyward.runtime.threads import concurrently
 from tallyward.sources.tables import ENTRY_SCHEMA, Tables
 from tallyward.stores.batches import AppendTable, UpsertTable
@@ -28,7 +29,7 @@ class PeriodClose(StreamJob):
 
     def __init__(self, output: OutputFolder, elements: DataFrame, units: DataFrame, grace_days: int = GRACE_DAYS):
         super().__init__(output)
-        self.elements, self.units, self.grace_days = elements, units, grace_days
+        self.elements, self.countries, self.grace_days = elements, hierarchy.unit_countries(units), grace_days
         self.clock = ClosingClock(output, grace_days)
         self.totals = UpsertTable(output, "running_totals", _TOTALS_SCHEMA, _KEY)
         self.published = AppendTable(output, "published_totals", _PUBLISHED_SCHEMA)
@@ -41,7 +42,7 @@ class PeriodClose(StreamJob):
             "*", f"{was_open} AND date_diff(received_on, period_end) <= {self.grace_days} AS is_accepted"
         )
         increments = (
-            hierarchy.with_country(sorted_out, self.units)
+            lookup(sorted_out, self.countries, ["unit_uid"])
             .transform(resolve.with_element, self.elements)
             .transform(quality.with_typed_value)
             .groupBy(*_KEY)

@@ -4,24 +4,19 @@ The job is stopped after each delivery and resumed for the next, as under a sche
 into the same output folder delivers only the days that are new.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.runtime import files
 from tallyward.runtime.threads import concurrently
-from tallyward.runtime.workers import ship_with_tasks
+from tallyward.stores.export_files import write_export_files
 from tallyward.streaming.job import StreamJob, watch_entries, watch_exports
 
-ship_with_tasks(__name__)
-
 DELIVERIES = 3
-_MARKER = "_DELIVERED"
 
 
 def replay_entries(job: StreamJob, entries: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
@@ -35,18 +30,13 @@ def replay_entries(job: StreamJob, entries: DataFrame, deliveries: int = DELIVER
 
 def replay_exports(job: StreamJob, value_files: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Feed a job with archived exports as JSON files, and return its result."""
-
-    def deliver(rows: DataFrame, folder: str) -> None:
-        write = partial(_write_exports, files.make_folder(rows.sparkSession, folder))
-        rows.select("file_id", "json_text").mapInArrow(write, "file_id BIGINT").write.mode("append").save(format="noop")
-
-    return _replay(job, value_files, deliveries, deliver, watch_exports)
+    return _replay(job, value_files, deliveries, write_export_files, watch_exports)
 
 
 def _replay(job: StreamJob, rows: DataFrame, deliveries: int, deliver: Callable, watch: Callable) -> DataFrame:
     """Each delivery gets a folder named after its last day. The job reads the complete ones while the next arrives."""
     spark, inbox = job.output.spark, job.output.path("inbox")
-    delivered = sorted(files.marked(spark, inbox, _MARKER))
+    delivered = files.list_names(spark, f"{inbox}/_delivered")
 
     def catch_up() -> None:
         if delivered:
@@ -58,7 +48,7 @@ def _replay(job: StreamJob, rows: DataFrame, deliveries: int, deliver: Callable,
     for last_day in _last_days(undelivered(), deliveries):
         delivery = undelivered().where(F.col("received_on") <= last_day)
         concurrently(spark, [catch_up, partial(deliver, delivery, f"{inbox}/{last_day}")])
-        files.touch(spark, f"{inbox}/{last_day}/{_MARKER}")
+        files.touch(spark, f"{inbox}/_delivered/{last_day}")
         delivered.append(str(last_day))
     catch_up()
     return job.result()
@@ -68,13 +58,3 @@ def _last_days(rows: DataFrame, deliveries: int) -> list[date]:
     """Split the days on which rows were received evenly, and return the last day of each part."""
     days = rows.agg(F.sort_array(F.collect_set("received_on"))).first()[0]
     return sorted({days[(len(days) * part - 1) // deliveries] for part in range(1, deliveries + 1)}) if days else []
-
-
-def _write_exports(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each export to a file named after its id, so that a repeated task writes the same files again."""
-    file_system, folder = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
-    for batch in batches:
-        for file_id, text in zip(batch["file_id"], batch["json_text"]):
-            with file_system.open_output_stream(f"{folder}/data_values_{file_id}.json") as export:
-                export.write(text.as_buffer() or b"")
-        yield batch.select(["file_id"])

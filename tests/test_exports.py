@@ -10,6 +10,7 @@ from tallyward.plans import ingest
 from tallyward.sources import exports
 from tallyward.sources.export_folder import ExportFolder
 from tallyward.sources.tables import Tables
+from tallyward.stores.export_files import write_export_files
 from tests.messy_tables import messy_tables, value_export
 from tests.support import assert_rows, entry, frame, physical_plan, rows_of
 
@@ -77,3 +78,9 @@ def test_ingest_stores_both_sides_the_counts_and_the_unreadable_files(spark, mak
     assert [output.read(f"entries/status={status}").count() for status in ("valid", "quarantined")] == [2, 0]
     assert_rows(output.read("entry_counts"), [(2, 0, 2)])
     assert_rows(output.read("unreadable_files").select("file_id", "json_text"), [(1, texts[1])])
+
+
+def test_archived_exports_can_be_written_back_as_files(spark, tmp_path):
+    texts = [value_export([entry("é")], indent=2, ensure_ascii=False), value_export([entry("2")]), None]
+    write_export_files(frame(spark, FILES, enumerate(texts)), str(tmp_path / "week 1"))
+    assert [path.read_text("utf-8") for path in sorted((tmp_path / "week 1").iterdir())] == [*texts[:2], ""]

@@ -91,7 +91,7 @@ def test_a_stopped_merge_loses_nothing_and_a_repeated_one_changes_nothing(spark,
     def merge() -> list[tuple]:
         return rows_of(ingest.merge_value_files(spark, tables.folder, output.root), "raw_value", "outcome")
 
-    with stopping_before("current_values/batch=1"):
+    with stopping_before("current_values/_committed/1"):
         merge()
     first_files = data_files(output.path("current_values/batch=0"))
     assert merge() == [("2", "kept"), ("3", "kept"), ("7", "updated"), ("9", "inserted")]

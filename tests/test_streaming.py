@@ -12,7 +12,7 @@ from tallyward.streaming.completeness import LiveCompleteness
 from tallyward.streaming.corrected_volumes import CorrectedVolumes
 from tallyward.streaming.delivery_gate import DeliveryGate, stream_delivery_gate
 from tallyward.streaming.entry_sessions import EntrySessions
-from tallyward.streaming.fact_feed import FactFeed
+from tallyward.streaming.fact_feed import FactFeed, stream_files_to_fact
 from tallyward.streaming.job import watch_entries, watch_exports
 from tallyward.streaming.latest_values import LatestValues
 from tallyward.streaming.overdue_reports import OverdueReports
@@ -61,6 +61,14 @@ def test_exports_reach_the_fact_exactly_once(spark, tables, output, tmp_path):
     assert_rows(job.quarantine.read().select("file_name"), [("first.json",), ("resent.json",)])
 
 
+def test_exports_can_be_replayed_on_a_file_system_that_only_hadoop_knows(spark, make_tables, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shared.link./root", tmp_path.as_uri())
+    export = {"received_on": MARCH, "json_text": value_export([entry("4")], indent=1)}
+    tables = make_tables(value_files=[export | {"file_id": n} for n in (1, 2)])
+    result = stream_files_to_fact(spark, tables.folder, "viewfs://shared/root/output")
+    assert_rows(result, [("Eye Care", "2024-01", 2, 1, 0, 8.0)])
+
+
 def test_an_older_entry_that_arrives_later_does_not_win(feed, output):
     job = LatestValues(output)
     feed(job, entry("5", last_updated="2024-02-10", received_on=FEBRUARY), stop_in="latest_values")
