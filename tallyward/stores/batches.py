@@ -89,8 +89,8 @@ class UpsertTable(AppendTable):
         rows = self.candidates(before).where(where)
         if sum(map(len, self._parts(before))) <= 1:
             return rows
-        latest_first = Window.partitionBy(F.xxhash64(*self.keys), *self.keys).orderBy(F.desc("batch"))
-        return rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1").drop("_age")
+        in_order = Window.partitionBy(F.xxhash64(*self.keys), *self.keys).orderBy("batch")
+        return rows.withColumn("_next", F.lead("batch").over(in_order)).where("_next IS NULL").drop("_next")
 
     def candidates(self, before: int | None = None) -> DataFrame:
         """The rows that `read` chooses from, replaced ones among them. Needs no shuffle."""

@@ -17,13 +17,17 @@ from tallyward.stores.export_files import write_export_files
 from tallyward.streaming.job import StreamJob, watch_entries, watch_exports
 
 DELIVERIES = 3
+_MIN_FILE_ROWS = 40_000
 
 
 def replay_entries(job: StreamJob, entries: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Feed a job with entries as Parquet files, and return its result."""
+    # Entries tend to be stored in order of arrival, so a delivery could be too few files to occupy all cores.
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    file_rows = max(_MIN_FILE_ROWS, entries.count() // (deliveries * cores))
 
     def deliver(rows: DataFrame, folder: str) -> None:
-        rows.selectExpr(*job.columns).write.mode("overwrite").parquet(folder)
+        rows.selectExpr(*job.columns).write.option("maxRecordsPerFile", file_rows).mode("overwrite").parquet(folder)
 
     return _replay(job, entries, deliveries, deliver, watch_entries)
 
