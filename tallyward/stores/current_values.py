@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions import periods
 from tallyward.model import OBSERVATION_KEY
 from tallyward.operators import quality, versions
 from tallyward.operators.ingest import valid_entries
@@ -37,8 +38,9 @@ class CurrentValues(UpsertTable):
         stored = self.candidates(before=batch)
         if not self.batches(before=batch):
             return stored
-        months = quality.with_period(arrivals).agg(F.collect_set("period_start")).first()[0]
-        stored = stored.where(F.col("period_start").isin(months) | F.col("period_start").isNull())
+        month = periods.year_month("period_start")
+        months = quality.with_period(arrivals).agg(F.collect_set(month)).first()[0]
+        stored = stored.where(month.isin(months) | month.isNull())
         if not is_small(arrivals):
             return stored
         arriving = arrivals.select(F.xxhash64(*OBSERVATION_KEY).alias("arriving")).distinct()

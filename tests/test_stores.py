@@ -7,6 +7,7 @@ from tallyward.definitions import sql_definition
 from tallyward.operators import star
 from tallyward.plans import ingest, metadata
 from tallyward.stores.batches import AppendTable, UpsertTable
+from tallyward.stores.current_values import CurrentValues
 from tallyward.stores.fact import FactTable
 from tests.messy_tables import unit_export, value_export
 from tests.stops import stopping_before
@@ -100,6 +101,13 @@ def test_a_stopped_merge_loses_nothing_and_a_repeated_one_changes_nothing(spark,
     assert output.read("quarantine_values").count() == 1
 
 
+def test_a_merge_finds_the_stored_rows_of_mistyped_years(make_tables, output):
+    current, codes = CurrentValues(output), ["000101", "158210", "999912"]
+    for value in ("2", "1"):
+        current.merge(make_tables([entry(value, code) for code in codes]).entries)
+    assert_rows(current.read().select("period_code", "raw_value"), [(code, "2") for code in codes])
+
+
 def test_the_unit_history_takes_in_each_new_snapshot_once(spark, make_tables, output):
     registries = [tree("/c", "/c/a", "/c/b"), tree("/c", "/c/b/a"), tree("/c", "/c/b/a", "/c/b")]
     files = [
