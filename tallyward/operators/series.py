@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 from tallyward.functions import periods
 from tallyward.functions.arithmetic import percent_change
 from tallyward.model import SERIES_KEY
-from tallyward.operators import hierarchy
+from tallyward.operators import hierarchy, versions
 from tallyward.operators.skew import broadcast_if_small
-from tallyward.operators.versions import usable_values
 
 
-def combine_months(values: DataFrame, units: DataFrame) -> DataFrame:
-    """Combine usable current values into one row per known unit, element and month.
+def combine_months(rows: DataFrame, elements: DataFrame) -> DataFrame:
+    """Combine the current, usable values among `rows` into one per unit, element and month.
 
     Rates are averaged and everything else is summed. `month` is the month index of `period_start`.
     """
     return (
-        values.groupBy(*SERIES_KEY, "period_start", "value_type", "aggregation_type")
+        versions.keep_usable(versions.keep_latest(rows), elements)
+        .groupBy(*SERIES_KEY, "period_start", "value_type", "aggregation_type")
         .agg(F.count("*").alias("value_count"), F.sum("typed_value").alias("total"))
-        .join(broadcast_if_small(units.select("unit_uid").distinct()), "unit_uid")
         .selectExpr(
             "* EXCEPT (total)",
             "IF(aggregation_type = 'AVERAGE', total / value_count, total) AS month_value",
@@ -32,9 +31,14 @@ def combine_months(values: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
+def of_known_units(series: DataFrame, units: DataFrame) -> DataFrame:
+    """Keep the series of registered units."""
+    return series.join(broadcast_if_small(units.select("unit_uid").distinct()), "unit_uid")
+
+
 def monthly_series(entries: DataFrame, elements: DataFrame, units: DataFrame) -> DataFrame:
-    """The monthly value per unit and element, free of copies and superseded entries."""
-    return combine_months(usable_values(entries, elements), units)
+    """The monthly value per known unit and element, free of copies and superseded entries."""
+    return of_known_units(versions.per_series(entries, lambda rows: combine_months(rows, elements)), units)
 
 
 def by_month(*keys: str) -> WindowSpec:

@@ -1,6 +1,7 @@
 """Joins and partitioning that stay balanced when one key holds a large share of the rows."""
 
 import math
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -59,12 +60,17 @@ def heavy_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     return {key: math.ceil(2 * count / average) for key, count in largest.items() if count > average}
 
 
-def cluster_by(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Shuffle once by `keys`, so that later groupings and windows that include them need no shuffle.
+def per_key(rows: DataFrame, keys: list[str], condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply `condense`, a chain of aggregations that each group by `keys` and more.
 
-    If a key is heavy the rows stay where they are, and each grouping combines them before it shuffles.
+    Ordinary keys are shuffled once, after which no step needs a shuffle of its own. Heavy keys go through
+    the same steps apart: each step combines their rows first and spreads them by its finer grouping.
     """
-    return rows if heavy_keys(rows, keys) else rows.repartition(*keys)
+    heavy = heavy_keys(rows, keys)
+    if not heavy:
+        return condense(rows.repartition(*keys))
+    is_heavy = F.xxhash64(*keys).isin(list(heavy))
+    return condense(rows.where(~is_heavy).repartition(*keys)).union(condense(rows.where(is_heavy)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:

@@ -4,7 +4,7 @@ The entry edited last is current. Ties go to the greatest raw value, and nulls l
 does not depend on the order in which entries arrive.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tallyward.model import OBSERVATION_KEY, SERIES_KEY
 from tallyward.operators import hierarchy, quality, resolve
 from tallyward.operators.ingest import valid_entries
 from tallyward.operators.sequences import with_predecessors
-from tallyward.operators.skew import broadcast_if_small, cluster_by, heavy_keys
+from tallyward.operators.skew import broadcast_if_small, heavy_keys, per_key
 
 
 def version(*payload: str) -> Column:
@@ -21,13 +21,14 @@ def version(*payload: str) -> Column:
     return F.struct("updated_at", "raw_value", *payload)
 
 
-def by_observation(rows: DataFrame, *also: str) -> GroupedData:
+def by_observation(rows: DataFrame) -> GroupedData:
     """Group by observation. The leading hash spares the aggregation's sort most text comparisons."""
-    return rows.groupBy(F.xxhash64(*OBSERVATION_KEY).alias("observation_hash"), *OBSERVATION_KEY, *also)
+    return rows.groupBy(F.xxhash64(*OBSERVATION_KEY).alias("observation_hash"), *OBSERVATION_KEY)
 
 
-def _clustered(entries: DataFrame) -> DataFrame:
-    return quality.with_updated_at(cluster_by(valid_entries(entries), SERIES_KEY))
+def per_series(entries: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply aggregations that stay within a series to the valid entries, which get `updated_at` for them."""
+    return per_key(valid_entries(entries), SERIES_KEY, lambda rows: condense(quality.with_updated_at(rows)))
 
 
 def keep_latest(rows: DataFrame) -> DataFrame:
@@ -41,13 +42,13 @@ def keep_latest(rows: DataFrame) -> DataFrame:
 
 def dedupe_latest(entries: DataFrame) -> DataFrame:
     """One row per observation among the valid entries, as `keep_latest` gives it."""
-    return keep_latest(_clustered(entries))
+    return per_series(entries, keep_latest)
 
 
 def current_entries(entries: DataFrame) -> DataFrame:
     """The current entry of each observation with all its columns, to stand in for `entries`."""
     others = [name for name in entries.columns if name not in (*OBSERVATION_KEY, "raw_value")]
-    winners = by_observation(_clustered(entries)).agg(F.max(version(*others)).alias("current"))
+    winners = per_series(entries, lambda rows: by_observation(rows).agg(F.max(version(*others)).alias("current")))
     return winners.select(*OBSERVATION_KEY, "current.*").select(*entries.columns)
 
 
@@ -116,13 +117,16 @@ def _national_months(observations: DataFrame, units: DataFrame, sums: dict[str,
 
 def duplicate_impact(entries: DataFrame, elements: DataFrame, units: DataFrame) -> DataFrame:
     """Per country and month, how many rows are copies or superseded and how much they inflate the volume."""
-    versions = by_observation(_clustered(entries), "updated_at", "raw_value").agg(F.count("*").alias("copies"))
-    observations = by_observation(quality.with_typed_value(resolve.with_element(versions, elements))).agg(
-        F.sum("copies").alias("rows"),
-        F.count("*").alias("versions"),
-        F.expr("sum(copies * typed_value) AS volume"),
-        F.max(version("typed_value")).alias("current"),
-    )
+
+    def observations(rows: DataFrame) -> DataFrame:
+        versions = rows.groupBy(*OBSERVATION_KEY, "updated_at", "raw_value").agg(F.count("*").alias("copies"))
+        return by_observation(quality.with_typed_value(resolve.with_element(versions, elements))).agg(
+            F.sum("copies").alias("rows"),
+            F.count("*").alias("versions"),
+            F.expr("sum(copies * typed_value) AS volume"),
+            F.max(version("typed_value")).alias("current"),
+        )
+
     sums = {
         "row_count": "rows",
         "current_count": "1",
@@ -131,7 +135,7 @@ def duplicate_impact(entries: DataFrame, elements: DataFrame, units: DataFrame)
         "raw_volume": "volume",
         "clean_volume": "current.typed_value",
     }
-    totals = _national_months(observations, units, sums)
+    totals = _national_months(per_series(entries, observations), units, sums)
     return totals.withColumn("inflation_ratio", F.try_divide("raw_volume", "clean_volume"))
 
 
@@ -139,20 +143,22 @@ def volumes_as_reported(
     entries: DataFrame, elements: DataFrame, units: DataFrame, horizons: Sequence[int] = (30, 60, 90, 180)
 ) -> DataFrame:
     """Each country's monthly total as it stood `horizons` days after the month's end, beside the final one."""
-    rows = (
-        quality.in_months(_clustered(entries))
-        .transform(resolve.of_elements, resolve.additive_elements(elements))
-        .transform(quality.with_typed_value)
-        .withColumns({"entry": version("typed_value"), "waited": F.date_diff("received_on", "period_end")})
-    )
     views = {"final": "true", **{f"day_{days}": f"waited <= {days}" for days in horizons}}
-    observations = by_observation(rows).agg(
-        *(F.expr(f"max(entry) FILTER (WHERE {visible}) AS {view}") for view, visible in views.items())
-    )
+
+    def observations(rows: DataFrame) -> DataFrame:
+        typed = (
+            resolve.of_elements(quality.in_months(rows), resolve.additive_elements(elements))
+            .transform(quality.with_typed_value)
+            .withColumns({"entry": version("typed_value"), "waited": F.date_diff("received_on", "period_end")})
+        )
+        return by_observation(typed).agg(
+            *(F.expr(f"max(entry) FILTER (WHERE {visible}) AS {view}") for view, visible in views.items())
+        )
+
     sums = {f"{view}_count": f"int({view} IS NOT NULL)" for view in views}
     sums |= {f"{view}_volume": f"{view}.typed_value" for view in views}
     cells = ", ".join(f"{days}, day_{days}_count, day_{days}_volume" for days in horizons)
-    return _national_months(observations, units, sums).selectExpr(
+    return _national_months(per_series(entries, observations), units, sums).selectExpr(
         "country_name",
         "period_start",
         f"stack({len(horizons)}, {cells}) AS (days_after, known_count, known_volume)",

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.model import OBSERVATION_KEY, SERIES_KEY
-from tallyward.operators import anomalies, series, versions
+from tallyward.operators import anomalies, series
 from tallyward.operators.anomalies import BASELINE_MONTHS
-from tallyward.operators.skew import broadcast_if_small, cluster_by, lookup
+from tallyward.operators.skew import broadcast_if_small, is_small, per_key
 from tallyward.sources.tables import Tables
 from tallyward.stores.batches import UpsertTable
 from tallyward.stores.current_values import CurrentValues
@@ -22,7 +22,7 @@ _SCHEMA = """
 
 
 class AnomalyAlerts(StreamJob):
-    """Scores again only the series that a batch changed, from the changed months to a year after them."""
+    """Revises the alerts of the series that a batch changed, from the changed months to a year after them."""
 
     columns = [*OBSERVATION_KEY, "raw_value", "last_updated"]
 
@@ -41,14 +41,13 @@ class AnomalyAlerts(StreamJob):
         spans = changes.groupBy(*SERIES_KEY).agg(
             F.min("period_start").alias("since"), F.add_months(F.max("period_start"), BASELINE_MONTHS).alias("until")
         )
-        evidence = (
-            self.values.candidates()
-            .where(f"period_start >= add_months(DATE '{earliest}', -{BASELINE_MONTHS})")
-            .transform(lookup, spans, SERIES_KEY, "inner")
-            .where(f"period_start BETWEEN add_months(since, -{BASELINE_MONTHS}) AND until")
-        )
-        current = versions.keep_usable(versions.keep_latest(cluster_by(evidence, SERIES_KEY)), self.elements)
-        flagged = anomalies.detect_anomalies(series.combine_months(current, self.units)).where("is_anomaly")
+        evidence = self.values.candidates().where(f"period_start >= add_months(DATE '{earliest}', -{BASELINE_MONTHS})")
+        if is_small(spans):
+            # A large batch touches most series anyway, so narrowing the evidence would not repay a shuffle.
+            in_reach = f"period_start BETWEEN add_months(since, -{BASELINE_MONTHS}) AND until"
+            evidence = evidence.join(F.broadcast(spans), SERIES_KEY).where(in_reach)
+        monthly = per_key(evidence, SERIES_KEY, lambda values: series.combine_months(values, self.elements))
+        flagged = series.of_known_units(anomalies.detect_anomalies(monthly).where("is_anomaly"), self.units)
 
         def affected(alerts: DataFrame) -> DataFrame:
             in_spans = alerts.join(broadcast_if_small(spans), SERIES_KEY).where("period_start BETWEEN since AND until")

@@ -13,7 +13,7 @@ from tallyward.operators import skew
 from tallyward.operators.sequences import with_predecessors
 from tallyward.plans import data_quality, ingest, metadata, reports, star_schema, trends
 from tallyward.runtime.threads import concurrently
-from tallyward.streaming import corrected_volumes
+from tallyward.streaming import anomaly_alerts, corrected_volumes
 from tests.messy_tables import messy_tables
 from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, rows_of, write_tables
 
@@ -48,6 +48,13 @@ def test_a_heavy_key_is_spread_over_tasks_when_the_table_cannot_be_broadcast(spa
     assert largest_task_share(joined) < 0.3
 
 
+def test_the_groups_of_a_heavy_key_are_spread_over_tasks(spark, nothing_is_small):
+    rows = spark.range(0, 4000, 1, 16).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
+    condensed = skew.per_key(rows, ["key"], lambda part: part.groupBy("key", "id").agg(F.count("*").alias("rows")))
+    assert condensed.count() == 4000
+    assert largest_task_share(condensed) < 0.2
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_split_lookup_equals_a_plain_join(spark, nothing_is_small, how):
     rows = half_one_key(spark).selectExpr("IF(key LIKE '1%', NULL, key) AS key")
@@ -87,12 +94,14 @@ def test_results_are_the_same_without_broadcasts_and_with_a_flood_of_copies(spar
     jobs = [
         star_schema.incremental_fact_load,
         corrected_volumes.stream_corrected_volumes,
+        anomaly_alerts.stream_anomaly_alerts,
         reports.mom_change,
         reports.rolling_average,
         reports.top_underreporting,
         trends.detect_anomalies,
         data_quality.correction_history,
         data_quality.duplicate_impact,
+        data_quality.volumes_as_reported,
         metadata.org_ancestor_closure,
     ]
     concurrently(spark, [partial(compare, job) for job in jobs])
