@@ -11,20 +11,19 @@ from tests.support import SMALL_METADATA, write_tables
 
 # Tests run many tiny queries, for which full optimisation never pays off.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+TEST_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": f"-XX:+IgnoreUnrecognizedVMOptions {QUICK_START_JVM}",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-XX:+IgnoreUnrecognizedVMOptions {QUICK_START_JVM}",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-        }
-    )
+    session = build_session(TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
