@@ -1,10 +1,25 @@
-"""Support for the few NumPy and Arrow routines that run inside tasks."""
+"""Support for the NumPy and Arrow routines that run inside tasks."""
 
+import pickle
 import sys
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so that executors need not have this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+class _WithCode:
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object whose class is shipped with tasks. Spark by itself would send only the class's name."""
+    return spark.sparkContext.broadcast(_WithCode(value))
