@@ -113,7 +113,8 @@ class LogFrequencyFilter:
         layout, groups = self.layout, expected_keys // (self.layout.shards * _KEYS_PER_TASK) + 1
 
         def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            words = from_binary(shard["words"], np.uint64) if len(shard) else np.zeros(layout.words_per_shard, np.uint64)
+            # A shard that got no entries has no row, and is all zeros.
+            words = np.resize(from_binary(shard["words"], np.uint64), layout.words_per_shard)
             content, offsets = byte_view(asked["keys"].combine_chunks())
             levels = to_binary(layout.levels(words, content.view(np.uint64)), offsets // 8)
             return pa.table({"block": asked["block"], "shard": asked["shard"], "levels": levels})

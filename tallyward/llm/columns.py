@@ -1,11 +1,12 @@
-"""Column expressions on texts and arrays whose cost stays near-linear however long a row is."""
+"""Column expressions on texts whose cost stays near-linear however long a text is."""
 
 import operator
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.arrays import let, running
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 _CHUNK_CHARS = 256
@@ -31,26 +32,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once for `body`. Used directly in a lambda, it would be evaluated for every array item."""
-    return F.transform(F.array(value), body)[0]
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sums, maxima and the like of an array, in passes that each double the reach."""
-
-    def widen(partial: Column, reach: Column) -> Column:
-        return F.transform(
-            partial, lambda item, at: F.when(at >= reach, combine(F.get(partial, at - reach), item)).otherwise(item)
-        )
-
-    def scan(items: Column) -> Column:
-        passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(items), F.lit(1))).cast("int"))
-        return F.aggregate(F.transform(passes, lambda power: F.pow(2, power).cast("int")), items, widen)
-
-    return let(values, scan)
-
-
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches as `(start, end, value)`, in code points from 0, end exclusive."""
 

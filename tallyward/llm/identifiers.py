@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyward.llm.columns import let, matches, running
+from tallyward.functions.arrays import let, running
+from tallyward.llm.columns import matches
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,11 @@ IP_ADDRESS = Identifier("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"\.[0-9]",
 CARD = Identifier("card", r"[0-9](?:[ -]?[0-9])++", r"[0-9][0-9 -]{12}", _is_card_number)
 PHONE = Identifier("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", _is_phone_number)
 DIRECT_IDENTIFIERS = (EMAIL, IP_ADDRESS, CARD, PHONE)
+# A number that stands next to another runs into it, and the two fail the checks above as one. These find it anyway.
+NUMBERS_IN_A_ROW = (
+    Identifier("card", r"(?<![0-9])[0-9]{13,19}(?![0-9])", CARD.clue, _is_card_number),
+    Identifier("phone", r"\+[0-9](?:[ ().-]{0,2}[0-9]){8,14}(?![0-9])", PHONE.clue),
+)
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 

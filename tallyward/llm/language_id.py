@@ -65,12 +65,14 @@ class LanguageClassifier:
     seen: np.ndarray
     temperature: float = 1.0
     short_text: float = 0.0
+    label_noise: float = 0.0
     min_score: float = 0.0
     min_familiarity: float = 0.0
 
     def probabilities(self, logits: np.ndarray, subwords: np.ndarray) -> np.ndarray:
-        """The softmax at a temperature that rises as texts get shorter and their averages noisier."""
-        return _softmax(logits / (self.temperature * np.sqrt(1 + self.short_text / subwords))[:, None])
+        """The softmax at a temperature that rises as texts get shorter, with `label_noise` shared out evenly."""
+        tempered = _softmax(logits / (self.temperature * np.sqrt(1 + self.short_text / subwords))[:, None])
+        return tempered * (1 - self.label_noise) + self.label_noise / logits.shape[1]
 
 
 def train_language_classifier(
@@ -166,7 +168,9 @@ def _subword_sums(texts: list[str], alphabet: np.ndarray, columns: np.ndarray) -
     starts = offsets_of([len(text) + 1 for text in texts])[:-1]
     sums, counts = np.zeros((len(columns), len(texts))), np.zeros(len(texts))
     for start, window in _windows(texts):
-        owners = slice(np.searchsorted(starts, start, "right") - 1, np.searchsorted(starts, start + _POSITIONS_PER_STEP))
+        owners = slice(
+            np.searchsorted(starts, start, "right") - 1, np.searchsorted(starts, start + _POSITIONS_PER_STEP)
+        )
         cuts = np.maximum(starts[owners] - start, 0)
         for buckets in _subword_buckets(window, alphabet):
             counts[owners] += np.add.reduceat(buckets != _NO_SUBWORD, cuts, dtype=np.int32)
@@ -205,7 +209,9 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _fit(examples: list[np.ndarray], classes: np.ndarray, languages: list[str], training: Training) -> LanguageClassifier:
+def _fit(
+    examples: list[np.ndarray], classes: np.ndarray, languages: list[str], training: Training
+) -> LanguageClassifier:
     """Stochastic gradient descent on the cross-entropy, at a rate that falls linearly to zero."""
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros(((1 << _BUCKET_BITS) + 1, training.dimensions), np.float32)
@@ -241,9 +247,9 @@ def _calibrate(
     # As in Platt scaling, softened targets keep a sample without errors from claiming certainty.
     doubt = 1 / (len(variants) + 2)
     targets = np.eye(logits.shape[1])[np.tile(classes, 3)] * (1 - doubt) + doubt / logits.shape[1]
-    grid = product(np.geomspace(0.02, 5, 40), (0, 8, 32, 128, 512))
+    grid = product(np.geomspace(0.02, 5, 24), (0, 16, 64, 256), (0, 0.01, 0.03, 0.1, 0.2, 0.3, 0.4))
     model = min(
-        (replace(model, temperature=temperature, short_text=short_text) for temperature, short_text in grid),
+        (replace(model, temperature=heat, short_text=short, label_noise=noise) for heat, short, noise in grid),
         key=lambda trial: -(targets * np.log(trial.probabilities(logits, sizes) + 1e-300)).sum(),
     )
 

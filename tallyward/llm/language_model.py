@@ -175,7 +175,9 @@ def _with_sharded_filter(rows: DataFrame, counts: LogFrequencyFilter, scorer: _S
         shards = scorer.layout.shard_of(keys)
         firsts = run_starts(shards)
         blocks = pa.repeat(texts["block"][0], len(firsts))
-        return pa.table({"block": blocks, "shard": shards[firsts], "keys": to_binary(keys, np.append(firsts, len(keys)))})
+        return pa.table(
+            {"block": blocks, "shard": shards[firsts], "keys": to_binary(keys, np.append(firsts, len(keys)))}
+        )
 
     def scores(texts: pa.Table, answers: pa.Table) -> pa.Table:
         def levels_of(keys: np.ndarray) -> np.ndarray:

@@ -37,7 +37,9 @@ class TemplateIndex:
         self.licenses = [name for name, _ in templates]
         texts = [_words(text) for _, text in templates]
         self.longest = max(map(len, texts), default=0)
-        users = Counter(term for term, _ in {(t, name) for name, words in zip(self.licenses, texts) for t in _terms(words)})
+        users = Counter(
+            term for term, _ in {(t, name) for name, words in zip(self.licenses, texts) for t in _terms(words)}
+        )
         self.unseen_idf = math.log(len(set(self.licenses)) + 2)
         self.idf = {term: self.unseen_idf - math.log(count) for term, count in users.items()}
 
@@ -75,6 +77,11 @@ class TemplateIndex:
         norm = math.hypot(*weights.values())
         return {term: weight / norm for term, weight in weights.items()}
 
+    def _trimmed(self, words: list[str]) -> list[str]:
+        """Drop what leads up to a notice or follows it, such as the name of the work. A version number stays."""
+        known = [at for at, pair in enumerate(pairwise(words)) if pair in self.idf or pair[1][0].isdigit()]
+        return words[known[0] : known[-1] + 2] if known else []
+
     def _passages(self, text: str) -> Iterator[tuple[str, ...]]:
         """The unbroken runs of sentences and lines that each hold a cue or consist mostly of template words."""
         run = []
@@ -98,7 +105,7 @@ class TemplateIndex:
             for last in range(first, len(sentences)):
                 words += sentences[last]
                 if any(has_cue[first : last + 1]):
-                    similarity, name = self.best_match(words)
+                    similarity, name = self.best_match(self._trimmed(words))
                     if similarity >= min_similarity:
                         options.append((-(similarity**4) * len(words), first, last, similarity, name))
                 if len(words) > self.longest:

@@ -47,7 +47,9 @@ def scan_licenses(
         found = [index.value.notices(text, min_similarity, known_passages) if text else [] for text in with_cues]
         return pa.array(found, pa.list_(pa.struct({"license": pa.string(), "similarity": pa.float64()})))
 
-    scanned = files.select(F.col(id_column).alias("id"), "repo", "path", text_function(notices, _NOTICES)("text").alias("found"))
+    scanned = files.select(
+        F.col(id_column).alias("id"), "repo", "path", text_function(notices, _NOTICES)("text").alias("found")
+    )
     best, is_license_file = F.get("found", 0), F.col("path").rlike(_LICENSE_FILE)
     own = F.struct(
         F.coalesce(best["license"], F.lit(UNRECOGNISED)).alias("license"),

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm.columns import unused_name
+from tallyward.operators.bitmap import KeyBitmap
 from tallyward.operators.skew import is_small, lookup
 from tallyward.runtime.scratch import stage
 
-MAX_BITMAP_WORDS = 1 << 20
-_KEYS_PER_WORD = 4
-
 
 class KeySet:
     """The values of a one-column table, to be looked for in the column of the same name of other tables."""
@@ -21,18 +19,11 @@ class KeySet:
     def __init__(self, keys: DataFrame):
         (self.name,) = keys.columns
         self.keys = stage(keys)
-        words = min(MAX_BITMAP_WORDS, self.keys.count() // _KEYS_PER_WORD + 1)
-        hashed = F.xxhash64(self.name)
-        self._word = F.pmod(F.shiftright(hashed, 6), F.lit(words))
-        self._bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-
-    def likely(self, rows: DataFrame) -> DataFrame:
-        """All rows with a key of the set and a few others, without a shuffle."""
-        return self._by_bit(rows, is_set=True)
+        self.bitmap = KeyBitmap(self.keys, self.keys.count())
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows with a key of the set."""
-        return lookup(rows if is_small(self.keys) else self.likely(rows), self.keys, [self.name], "semi")
+        return lookup(rows if is_small(self.keys) else self.bitmap.likely(rows), self.keys, [self.name], "semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is null or not in the set."""
@@ -40,10 +31,4 @@ class KeySet:
         same_key = F.col(self.name) == F.col(keys.columns[0])
         if is_small(keys):
             return rows.join(F.broadcast(keys), same_key, "anti")
-        return self._by_bit(rows, is_set=False).union(self.likely(rows).join(keys, same_key, "anti"))
-
-    def _by_bit(self, rows: DataFrame, is_set: bool) -> DataFrame:
-        word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
-        bitmap = self.keys.groupBy(self._word.alias(word)).agg(F.bit_or(self._bit).alias(bits))
-        has_bit = (self._word == F.col(word)) & (F.col(bits).bitwiseAND(self._bit) != 0)
-        return rows.join(F.broadcast(bitmap), has_bit, "semi" if is_set else "anti")
+        return self.bitmap.ruled_out(rows).union(self.bitmap.likely(rows).join(keys, same_key, "anti"))

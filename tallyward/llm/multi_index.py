@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm.batches import mix, offsets_of, run_starts, to_binary
-from tallyward.llm.vectors import as_matrix, best_rows, every_block, one_per_id, sample_of, search_blocks, usable_vectors
+from tallyward.llm.vectors import (
+    as_matrix,
+    best_rows,
+    every_block,
+    one_per_id,
+    sample_of,
+    search_blocks,
+    usable_vectors,
+)
 from tallyward.runtime.scratch import stage
 
 MAX_CENTROIDS = 1024
@@ -100,7 +108,7 @@ def build_multi_index(
         return pa.array((start + mix(ids.to_numpy().view(np.uint64)).view(np.int64) % (end - start)) // block_rows)
 
     entries = placed.withColumn("block", F.arrow_udf(blocks, "long")("cell", "id"))
-    return MultiIndex(entries, codebooks, offsets, block_rows)
+    return MultiIndex(stage(entries), codebooks, offsets, block_rows)
 
 
 def calibrate_candidates(
@@ -149,10 +157,12 @@ def nearest_neighbours(
         sizes = np.diff(offsets.value).tolist()
         for batch in batches:
             for row, distances in enumerate(zip(*codebooks.distances(batch["vector"]))):
-                blocks, cells = _by_block(_visited(cells_by_distance(*distances), sizes, enough), offsets.value, block_rows)
+                blocks, cells = _by_block(
+                    _visited(cells_by_distance(*distances), sizes, enough), offsets.value, block_rows
+                )
                 yield batch.take(np.full(len(blocks), row)).append_column("block", blocks).append_column("cells", cells)
 
-    probes = queries.mapInArrow(visits, "id long, vector array<double>, block long, cells binary")
+    probes = queries.mapInArrow(visits, f"id long, vector {queries.dtypes[1][1]}, block long, cells binary")
     return _rerank(probes, index, k, queries.count()).withColumnRenamed("id", id_column)
 
 
@@ -210,13 +220,13 @@ def _rerank(probes: DataFrame, index: MultiIndex, k: int, queries: int) -> DataF
 
 
 def _directions(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    vectors = usable_vectors(rows, id_column, vector_column).withColumn("vector", F.col("vector").cast("array<double>"))
+    vectors = usable_vectors(rows, id_column, vector_column)
     return stage(one_per_id(vectors.where(F.exists("vector", lambda component: component != 0))))
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The first `width` components of each vector scaled to length 1."""
-    matrix = as_matrix(vectors, max(width, pc.max(pc.list_value_length(vectors)).as_py() or 0))
+    matrix = as_matrix(vectors, max(width, pc.max(pc.list_value_length(vectors)).as_py() or 0)).astype(np.float64)
     # Scaling by a power of two is exact, and keeps the squares of huge or tiny components in range.
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True, initial=0))[1])
     return (matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True)))[:, :width]

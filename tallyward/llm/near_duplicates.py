@@ -182,7 +182,9 @@ def _prefixes(members: DataFrame, similarity: Similarity) -> DataFrame:
     rarest shared shingle this is (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
     """
     held = members.select("id", "component", "size", F.explode("shingles").alias("shingle"))
-    spread = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.expr("min(component) < max(component) AS far"))
+    spread = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.expr("min(component) < max(component) AS far")
+    )
     shared = lookup(held, stage(spread.where("far").drop("far")), ["shingle"], "inner")
     commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "shingle")
     ranked = shared.withColumn("remaining", F.row_number().over(commonest_first)).drop("holders")

@@ -14,7 +14,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.batches import GOLDEN, MEGABYTE, chunks, from_binary, mix, offsets_of, run_starts, to_binary, word_hashes
+from tallyward.llm.batches import (
+    GOLDEN,
+    MEGABYTE,
+    chunks,
+    from_binary,
+    mix,
+    offsets_of,
+    run_starts,
+    to_binary,
+    word_hashes,
+)
 from tallyward.runtime.scratch import stage
 from tallyward.runtime.workers import broadcast_object
 
@@ -120,7 +130,9 @@ def count_ngrams(texts: DataFrame, vocabulary: Vocabulary, order: int, min_count
 
     packed = texts.mapInArrow(partial_counts, "bucket long, contexts binary, words binary, counts binary")
     counted = stage(packed.groupBy("bucket").applyInArrow(totals, "key long, count long, escape long"))
-    contexts = counted.where("escape > 0").groupBy("key").agg(F.sum("count").alias("mass"), F.sum("escape").alias("escape"))
+    contexts = counted.where("escape > 0").groupBy("key").agg(
+        F.sum("count").alias("mass"), F.sum("escape").alias("escape")
+    )
     return counted.where("escape = 0").drop("escape"), stage(contexts.where("mass > 0"))
 
 

@@ -66,7 +66,9 @@ def decompose(
     return rows.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
 
 
-def bucket_pieces(pieces: DataFrame, batch_tokens: int = 1 << 16, seed: int = 0, id_column: str = "doc_id") -> DataFrame:
+def bucket_pieces(
+    pieces: DataFrame, batch_tokens: int = 1 << 16, seed: int = 0, id_column: str = "doc_id"
+) -> DataFrame:
     """Make each piece a sequence of its own, and add its `bucket`, `sequence_id` and `batch`.
 
     The bucket is the binary logarithm of the length. Sequences are numbered from 0 without gaps, bucket by

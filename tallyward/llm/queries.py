@@ -79,7 +79,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
     scores = score_texts(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

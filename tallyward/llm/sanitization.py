@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.columns import gaps, let, matches, substrings, unused_name
+from tallyward.functions.arrays import let
+from tallyward.llm.columns import gaps, matches, substrings, unused_name
 from tallyward.llm.identifiers import DIRECT_IDENTIFIERS, SPANS_TYPE, Identifier, identifier_spans, merged, span
 from tallyward.llm.membership import KeySet
 from tallyward.operators.skew import broadcast_if_small, lookup
@@ -92,14 +93,16 @@ def disclosures(contexts: DataFrame, texts: DataFrame, generalise: Callable[[Col
         F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0)),
         lambda terms: F.array_union(terms, F.transform(terms, lambda term: generalise(term))),
     )
-    wanted = KeySet(pairs.select("term").distinct()).likely(texts.select(F.explode(vocabulary).alias("term")))
+    wanted = KeySet(pairs.select("term").distinct()).bitmap.likely(texts.select(F.explode(vocabulary).alias("term")))
     terms = stage(wanted.groupBy("term").agg(F.count("*").alias("with_term")))
 
     # A term that is glued to an identifier is part of a longer word in the corpus count.
     certainty = F.col("together") / F.greatest("with_term", "together")
     information = F.log(F.lit(texts.count()) / F.col("with_entity"))
     counted = lookup(lookup(pairs, terms, ["term"]), entities, ["entity"])
-    return counted.select("entity", "term", "together", (1 + F.try_divide(F.log(certainty), information)).alias("disclosure"))
+    return counted.select(
+        "entity", "term", "together", (1 + F.try_divide(F.log(certainty), information)).alias("disclosure")
+    )
 
 
 def _contexts(exposed: DataFrame, window: int) -> DataFrame:
@@ -117,7 +120,9 @@ def _contexts(exposed: DataFrame, window: int) -> DataFrame:
             lambda entity, at: F.struct(F.xxhash64(F.lower(entity)).alias("entity"), near(terms, at).alias("terms")),
         ),
     )
-    terms = exposed.select("key", F.inline(surroundings)).select("key", "entity", F.explode_outer("terms").alias("term"))
+    terms = exposed.select("key", F.inline(surroundings)).select(
+        "key", "entity", F.explode_outer("terms").alias("term")
+    )
     return terms.withColumn("term", F.lower("term"))
 
 
@@ -148,7 +153,9 @@ def _term_edits(exposed: DataFrame, replacements: DataFrame) -> DataFrame:
         .where(F.col("sieve").bitwiseAND(bit) != 0)
     )
     edits = occurrences.join(broadcast_if_small(replacements), ["key", "term"])
-    return edits.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "replacement"))).alias("edits"))
+    return edits.groupBy("key").agg(
+        F.sort_array(F.collect_list(F.struct("start", "end", "replacement"))).alias("edits")
+    )
 
 
 def _rewritten() -> Column:

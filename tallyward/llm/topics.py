@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyward.llm.columns import let
+from tallyward.functions.arrays import let
 
 GENERAL = "general"
 # Lower-case word stems that point to a topic.

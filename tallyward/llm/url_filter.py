@@ -83,7 +83,11 @@ def train_url_classifier(
 
 
 def judge_urls(
-    pages: DataFrame, classifier: UrlClassifier, rules: Sequence[Rule] = (), threshold: float = 0.5, url_column: str = "url"
+    pages: DataFrame,
+    classifier: UrlClassifier,
+    rules: Sequence[Rule] = (),
+    threshold: float = 0.5,
+    url_column: str = "url",
 ) -> DataFrame:
     """Add `host`, `path`, the classifier's `block_probability`, the name of the `rule` that fits, and the `verdict`.
 

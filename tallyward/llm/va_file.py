@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm.batches import from_binary, to_binary
-from tallyward.llm.vectors import as_matrix, best_rows, every_block, one_per_id, sample_of, search_blocks, usable_vectors
+from tallyward.llm.vectors import (
+    as_matrix,
+    best_rows,
+    every_block,
+    one_per_id,
+    sample_of,
+    search_blocks,
+    usable_vectors,
+)
 from tallyward.runtime.scratch import stage
 
 _QUERIES_PER_SCAN = 256
@@ -64,12 +72,18 @@ def build_approximation_file(
 
     blocks = count // block_rows + 1
     block = F.pmod(F.xxhash64("id"), F.lit(blocks))
-    entries = vectors.select(block.alias("block"), "id", F.arrow_udf(cells, "binary")("vector").alias("cells"), "vector")
-    return ApproximationFile(entries, marks, blocks)
+    entries = vectors.select(
+        block.alias("block"), "id", F.arrow_udf(cells, "binary")("vector").alias("cells"), "vector"
+    )
+    return ApproximationFile(stage(entries), marks, blocks)
 
 
 def exact_top_k(
-    index: ApproximationFile, queries: DataFrame, k: int = 10, id_column: str = "vec_id", vector_column: str = "embedding"
+    index: ApproximationFile,
+    queries: DataFrame,
+    k: int = 10,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
 ) -> DataFrame:
     """Each query's `k` highest inner products (all, if fewer): `query_id`, `rank` from 1, the id and `score`.
 
@@ -89,7 +103,8 @@ def exact_top_k(
             yield read_until_certain(point, candidates(floors, ceilings, ids != own_id, k), ceilings, vectors, ids, k)
 
     probes, score_type = every_block(queries, index.blocks), "long" if is_whole else "double"
-    return search_blocks(probes, index.entries, search, k, queries.count(), score_type).withColumnRenamed("id", id_column)
+    found = search_blocks(probes, index.entries, search, k, queries.count(), score_type)
+    return found.withColumnRenamed("id", id_column)
 
 
 def score_bounds(points: np.ndarray, cells: np.ndarray, marks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -123,7 +138,9 @@ def read_until_certain(
     step = _ROWS_PER_READ
     while waiting.size and (len(rows) < k or ceilings[waiting[0]] >= scores[-1]):
         read, waiting, step = waiting[:step], waiting[step:], 2 * step
-        rows, scores = best_rows(np.append(rows, read), np.append(scores, _inner_products(vectors[read], point)), ids, k)
+        rows, scores = best_rows(
+            np.append(rows, read), np.append(scores, _inner_products(vectors[read], point)), ids, k
+        )
     return rows, scores
 
 

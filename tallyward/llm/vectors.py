@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType, IntegralType
 
 QUERIES_PER_TASK = 8192
 
@@ -20,11 +21,12 @@ def is_finite(vector: Column) -> Column:
 
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """The `id` and `vector` of the rows that have an id and a finite vector, as longs or doubles."""
+    """The `id` and `vector` of the rows that have an id and a finite vector. Floats are stored as floats."""
     rows = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    kind = "array<long>" if "int" in rows.dtypes[1][1] else "array<double>"
+    component = rows.schema["vector"].dataType.elementType
+    kind = "long" if isinstance(component, IntegralType) else "float" if component == FloatType() else "double"
     usable = rows.where(F.col("id").isNotNull() & is_finite(F.col("vector")))
-    return usable.select("id", F.col("vector").cast(kind).alias("vector"))
+    return usable.withColumn("vector", F.col("vector").cast(f"array<{kind}>"))
 
 
 def one_per_id(vectors: DataFrame) -> DataFrame:
@@ -39,9 +41,10 @@ def sample_of(vectors: DataFrame, count: int, rows: int, seed: int) -> DataFrame
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The vectors as rows of `width` components; missing ones are zeros."""
+    """The vectors as rows of `width` longs or doubles; missing ones are zeros."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     values, lengths = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
+    values = values.astype(np.int64 if values.dtype.kind == "i" else np.float64, copy=False)
     if (lengths == width).all():
         return values.reshape(len(vectors), width)
     matrix = np.zeros((len(vectors), max(width, lengths.max())), values.dtype)
