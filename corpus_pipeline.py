@@ -8,11 +8,12 @@ texts and repeated rows is said below; an empty table passes through all of them
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.llm.identifiers import DIRECT_IDENTIFIERS, NUMBERS_IN_A_ROW
 from tallyward.llm.language_id import UNDETERMINED, identify_languages, train_language_classifier
 from tallyward.llm.near_duplicates import drop_near_duplicates
 from tallyward.llm.packing import bucket_pieces, decompose
 from tallyward.llm.queries import draw_balanced, read_table
-from tallyward.llm.sanitization import sanitize
+from tallyward.llm.sanitization import DisclosurePolicy, sanitize
 from tallyward.runtime.scratch import stage
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -36,7 +37,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers and the terms that give them away, and recount the changed texts. No row is dropped."""
     n_chars = F.when(F.size("spans") > 0, F.length("sanitized_text")).otherwise(F.col("n_chars"))
-    sanitized = sanitize(docs.select(DOCUMENT_COLUMNS))
+    sanitized = sanitize(docs.select(DOCUMENT_COLUMNS), DisclosurePolicy(DIRECT_IDENTIFIERS + NUMBERS_IN_A_ROW))
     return sanitized.withColumns({"text": F.col("sanitized_text"), "n_chars": n_chars}).select(DOCUMENT_COLUMNS)
 
 
