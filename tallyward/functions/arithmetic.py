@@ -4,6 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EXACT_TYPE = "DECIMAL(38, 15)"
+WHOLE_TYPE = "DECIMAL(38, 0)"
+
+# Below these sizes, the sum of ten trillion values fits a long and WHOLE_TYPE respectively.
+_SMALL, _OUTSIZED = 100_000, "1e24"
 
 
 def percent(part: str, whole: str) -> Column:
@@ -35,12 +39,24 @@ def if_fractional(value: str) -> Column:
     return F.expr(f"IF({value} = rint({value}), NULL, CAST({value} AS {EXACT_TYPE}))")
 
 
-def if_whole(value: str) -> Column:
-    """A whole number as it is, because doubles add those exactly and much faster; 0 for a value with a fraction."""
-    return F.expr(f"IF({value} != rint({value}), 0, {value})")
+def if_whole(value: str, above: int = -1) -> Column:
+    """A whole number that is not outsized as a decimal; null for any other value and for sizes up to `above`."""
+    is_wanted = f"abs({value}) > {above} AND abs({value}) < {_OUTSIZED} AND {value} = rint({value})"
+    return F.expr(f"IF({is_wanted}, CAST({value} AS {WHOLE_TYPE}), NULL)")
+
+
+def if_outsized(value: str) -> Column:
+    """A value so large that decimal sums of such values could overflow; null for any other."""
+    return F.expr(f"IF(abs({value}) >= {_OUTSIZED}, {value}, NULL)")
 
 
 def rounded_total(value: str, decimals: int) -> Column:
-    """Aggregate: the exact decimal sum, rounded with halves away from zero; null if all values are null."""
-    wholes, fractions = F.sum(if_whole(value)), F.sum(if_fractional(value))
-    return F.coalesce(F.round(wholes.try_cast("DECIMAL(21, 0)") + fractions, decimals).cast("double"), wholes)
+    """Aggregate: the exact decimal sum, rounded with halves away from zero; null if all values are null.
+
+    Small counts, which nearly all values are, are added as longs for speed. Only values of 25 digits or
+    more are added as doubles, among themselves.
+    """
+    counts = F.expr(f"sum(IF(abs({value}) > {_SMALL} OR {value} != rint({value}), 0, bigint({value})))")
+    wholes = counts + F.zeroifnull(F.sum(if_whole(value, above=_SMALL)))
+    exact = F.round(wholes.try_cast("DECIMAL(21, 0)") + F.sum(if_fractional(value)), decimals)
+    return F.coalesce(exact.cast("double"), wholes.cast("double")) + F.zeroifnull(F.sum(if_outsized(value)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.arithmetic import EXACT_TYPE, if_fractional, if_whole
+from tallyward.functions.arithmetic import EXACT_TYPE, WHOLE_TYPE, if_fractional, if_outsized, if_whole
 from tallyward.model import OBSERVATION_KEY
 from tallyward.operators import hierarchy, quality, resolve
 from tallyward.operators.skew import lookup
@@ -16,12 +16,15 @@ from tallyward.streaming.replay import replay_entries
 
 _KEY = ["country_name", "element_uid", "period_start"]
 _SCHEMA = f"""
-    country_name STRING, element_uid STRING, period_start DATE,
-    observation_count BIGINT, usable_count BIGINT, fractional_volume {EXACT_TYPE}, whole_volume DOUBLE"""
+    country_name STRING, element_uid STRING, period_start DATE, outsized_value DOUBLE,
+    observation_count BIGINT, usable_count BIGINT, fractional_volume {EXACT_TYPE}, whole_volume {WHOLE_TYPE}"""
 
 
 class CorrectedVolumes(StreamJob):
-    """Books each winning entry and takes back the one it beat, in exact arithmetic so that no error builds up."""
+    """Books each winning entry and takes back the one it beat, in exact arithmetic so that no error builds up.
+
+    A value too large for decimal sums is only counted, in a row of its own, so it too leaves no trace when corrected.
+    """
 
     columns = [*OBSERVATION_KEY, "raw_value", "last_updated"]
 
@@ -30,7 +33,7 @@ class CorrectedVolumes(StreamJob):
         self.elements = resolve.additive_elements(elements)
         self.countries = hierarchy.unit_countries(units)
         self.values = CurrentValues(output)
-        self.totals = UpsertTable(output, "corrected_volumes", _SCHEMA, _KEY)
+        self.totals = UpsertTable(output, "corrected_volumes", _SCHEMA, [*_KEY, "outsized_value"])
 
     def update(self, rows: DataFrame, batch: int) -> None:
         self.values.merge(rows, batch)
@@ -43,7 +46,7 @@ class CorrectedVolumes(StreamJob):
             .where("sign = 1 OR NOT is_new")
             .transform(quality.with_typed_value)
         )
-        increments = bookings.groupBy(*_KEY).agg(
+        increments = bookings.groupBy(*_KEY, if_outsized("typed_value").alias("outsized_value")).agg(
             F.sum("sign").alias("observation_count"),
             F.expr("sum(IF(typed_value IS NULL, 0, sign)) AS usable_count"),
             F.sum(if_fractional("sign * typed_value")).alias("fractional_volume"),
@@ -52,8 +55,10 @@ class CorrectedVolumes(StreamJob):
         self.totals.commit(self.totals.plus(increments, before=batch), batch)
 
     def result(self) -> DataFrame:
-        volume = "coalesce(double(fractional_volume), 0) + coalesce(whole_volume, 0) AS volume"
-        return self.totals.read().selectExpr(*_KEY, "observation_count", "usable_count", volume)
+        parts = ["fractional_volume", "whole_volume", "nullif(usable_count, 0) * outsized_value"]
+        volume = " + ".join(f"coalesce(double(sum({part})), 0)" for part in parts)
+        counts = [F.sum(name).alias(name) for name in ("observation_count", "usable_count")]
+        return self.totals.read().groupBy(*_KEY).agg(*counts, F.expr(volume).alias("volume"))
 
 
 def stream_corrected_volumes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Hand-worked cases for the column functions, with ANSI mode on and off and far from UTC."""
 
 from datetime import date, datetime
+from itertools import permutations
 
 import pytest
 
@@ -99,6 +100,12 @@ def test_totals_are_exact_and_survive_huge_values(spark):
     assert totals == {"half": 0.29, "negative": -1.01, "tenths": 0.3, "huge": 1e40, "none": None}
 
 
+def test_large_values_that_cancel_leave_the_small_ones_in_any_order(spark):
+    orders = [order for large in (1e17, 1e45) for order in permutations([large, 7.0, 0.125, -large])]
+    rows = frame(spark, "trial INT, value DOUBLE", [(trial, v) for trial, order in enumerate(orders) for v in order])
+    assert {total for _, total in rows.groupBy("trial").agg(arithmetic.rounded_total("value", 2)).collect()} == {7.13}
+
+
 def test_names_are_normalised_by_case_and_spaces_only(spark):
     cases = [(" ÉMILE  B ", "émile  b", "émile b"), ("\tA", "\ta", "\ta"), ("  ", None, None), (None, None, None)]
     check(spark, "name STRING", cases, text.account_name("name"), text.clean_name("name"))
