@@ -1,22 +1,37 @@
 """Session settings that suit one step of a job and should not outlast it."""
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+_lock = Lock()
+_open_blocks: Counter[tuple[str, str]] = Counter()
+
 
 @contextmanager
 def preferring(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those settings for which the user has made no choice."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in open_keys:
+    """Apply, for the length of a block, those settings for which the user has made no choice.
+
+    Blocks in several threads may overlap; a setting lasts until the last of them ends.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _lock:
+        held = [key for key in settings if _open_blocks[session, key] or spark.conf.get(key, None) is None]
+        for key in held:
             spark.conf.set(key, settings[key])
+            _open_blocks[session, key] += 1
+    try:
         yield
     finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+        with _lock:
+            for key in held:
+                _open_blocks[session, key] -= 1
+                if not _open_blocks[session, key]:
+                    del _open_blocks[session, key]
+                    spark.conf.unset(key)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:

@@ -1,5 +1,6 @@
 """Scratch space, concurrent actions and temporary settings."""
 
+from contextlib import ExitStack
 from itertools import count
 from types import SimpleNamespace
 
@@ -41,3 +42,13 @@ def test_preferred_settings_yield_to_the_user_and_do_not_last(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
         assert spark.conf.get("spark.sql.pivotMaxValues") == "99"
     assert spark.conf.get("spark.sql.pivotMaxValues") == "10000"
+
+
+def test_a_preferred_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(preferring(spark, {"spark.sql.pivotMaxValues": "99"}))
+    first.close()
+    assert spark.conf.get("spark.sql.pivotMaxValues") == "99"
+    second.close()
+    assert spark.conf.get("spark.sql.pivotMaxValues") == "10000"
