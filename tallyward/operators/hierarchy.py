@@ -43,12 +43,16 @@ def unit_hierarchy(units: DataFrame, levels: Sequence[str] = LEVELS) -> DataFram
     """Each unit with the uid and name of its ancestors, and the level of the lowest one.
 
     Where the lowest ancestor has no name or level, the unit stands in for it: a district that
-    reports is its own facility.
+    reports is its own facility. A registry that is flattened already is returned as it is, so jobs with
+    several uses for the hierarchy can store it once and pass that in place of the registry.
     """
+    if all(f"{level}_name" in units.columns for level in levels):
+        return units
     *upper, lowest = levels
-    placed = lookup(unit_ancestors(units, levels), _records(units, lowest), [f"{lowest}_uid"])
+    ancestors = unit_ancestors(units, levels)
+    placed = lookup(ancestors, _records(units, lowest), [f"{lowest}_uid"])
     for level in reversed(upper):
-        placed = lookup(placed, _upper_records(units, level, levels), [f"{level}_uid"])
+        placed = lookup(placed, _upper_records(units, level, levels), [f"{level}_uid"], keys_like=ancestors)
     return placed.selectExpr(
         "unit_uid",
         "unit_name",
@@ -77,6 +81,6 @@ def with_hierarchy(rows: DataFrame, units: DataFrame, levels: Sequence[str] = LE
     return lookup(rows, unit_hierarchy(units, levels), ["unit_uid"])
 
 
-def with_country(rows: DataFrame, units: DataFrame) -> DataFrame:
-    """Add `country_name`, null for an unknown unit or country."""
-    return lookup(rows, unit_countries(units).drop("unit_level"), ["unit_uid"])
+def with_country(rows: DataFrame, units: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+    """Add `country_name`, null for an unknown unit or country. `keys_like` is as in `lookup`."""
+    return lookup(rows, unit_countries(units).drop("unit_level"), ["unit_uid"], keys_like=keys_like)

@@ -63,25 +63,25 @@ def heavy_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
 def per_key(rows: DataFrame, keys: list[str], condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply `condense`, a chain of aggregations that each group by `keys` and more.
 
-    Ordinary keys are shuffled once, after which no step needs a shuffle of its own. Heavy keys go through
-    the same steps apart: each step combines their rows first and spreads them by its finer grouping.
+    Usually the rows are shuffled once, after which no step needs a shuffle of its own. If a key is heavy,
+    each step instead combines its rows first and spreads them by its finer grouping. Either way `rows` is
+    read once, besides the sample of its keys.
     """
-    heavy = heavy_keys(rows, keys)
-    if not heavy:
-        return condense(rows.repartition(*keys))
-    is_heavy = F.xxhash64(*keys).isin(list(heavy))
-    return condense(rows.where(~is_heavy).repartition(*keys)).union(condense(rows.where(is_heavy)))
+    return condense(rows if heavy_keys(rows, keys) else rows.repartition(*keys))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left", keys_like: DataFrame | None = None
+) -> DataFrame:
     """Join rows whose keys may be skewed to a table with few rows per key (inner, left, semi or anti).
 
     A small table is broadcast. Otherwise the rows of each heavy key are split over several tasks, and
-    only that key's part of the table is copied to them.
+    only that key's part of the table is copied to them. If `rows` is costly to compute, pass a cheaper
+    table with much the same keys as `keys_like` to be sampled in its place.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    heavy = heavy_keys(rows, keys)
+    heavy = heavy_keys(rows if keys_like is None else keys_like, keys)
     if not heavy:
         return rows.join(table, keys, how)
 

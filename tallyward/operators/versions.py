@@ -26,6 +26,10 @@ def by_observation(rows: DataFrame) -> GroupedData:
     return rows.groupBy(F.xxhash64(*OBSERVATION_KEY).alias("observation_hash"), *OBSERVATION_KEY)
 
 
+def _dated(entries: DataFrame) -> DataFrame:
+    return quality.with_updated_at(valid_entries(entries))
+
+
 def per_series(entries: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply aggregations that stay within a series to the valid entries, which get `updated_at` for them."""
     return per_key(valid_entries(entries), SERIES_KEY, lambda rows: condense(quality.with_updated_at(rows)))
@@ -42,13 +46,13 @@ def keep_latest(rows: DataFrame) -> DataFrame:
 
 def dedupe_latest(entries: DataFrame) -> DataFrame:
     """One row per observation among the valid entries, as `keep_latest` gives it."""
-    return per_series(entries, keep_latest)
+    return keep_latest(_dated(entries))
 
 
 def current_entries(entries: DataFrame) -> DataFrame:
     """The current entry of each observation with all its columns, to stand in for `entries`."""
     others = [name for name in entries.columns if name not in (*OBSERVATION_KEY, "raw_value")]
-    winners = per_series(entries, lambda rows: by_observation(rows).agg(F.max(version(*others)).alias("current")))
+    winners = by_observation(_dated(entries)).agg(F.max(version(*others)).alias("current"))
     return winners.select(*OBSERVATION_KEY, "current.*").select(*entries.columns)
 
 

@@ -96,7 +96,8 @@ def clean_service_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the services really delivered: `service_volumes` without copies, superseded entries and rates."""
     tables = Tables(spark, data_dir)
     values = versions.usable_values(tables.entries, resolve.additive_elements(tables.elements))
-    return volumes.service_volumes(star.with_program(hierarchy.with_country(values, tables.units), tables.programs))
+    placed = hierarchy.with_country(values, tables.units, keys_like=tables.entries)
+    return volumes.service_volumes(star.with_program(placed, tables.programs))
 
 
 def country_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

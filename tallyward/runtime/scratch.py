@@ -31,14 +31,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folders[shared]}/{label}-{uuid4().hex[:12]}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     This cuts the lineage in a way that survives lost executors. Later steps also get column pruning
     and a measured size to base broadcast decisions on.
     """
     path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
