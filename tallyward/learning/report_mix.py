@@ -19,14 +19,19 @@ _MIN_SCALE = 0.05
 
 
 def unusual_report_scores(series: DataFrame, min_months: int = 6, min_figures: int = 3) -> DataFrame:
-    """Score and rank, within its month, each report with enough additive figures that have a history.
+    """Score every report, and rank it within its month.
 
     `unusual_score` is the root mean square of the figures' misfits in standard deviations, about 1 for an
     ordinary report. The worst figure is named, with the value that the rest of the report suggests for it.
+
+    A score needs `min_figures` additive figures whose series have `min_months` positive values. Other reports
+    get nulls and an `unscored_reason`: `few_figures`, or `short_history` if they only lack those months.
     """
+    is_count = F.expr("is_additive AND value_type != 'BOOLEAN' AND month_value >= 0")
+    series = stage(series.select(*_REPORT, "element_uid", "month_value", is_count.alias("is_count")))
     own_series, own_report = Window.partitionBy(*SERIES_KEY), Window.partitionBy(*_REPORT)
     figures = stage(
-        series.where("is_additive AND value_type != 'BOOLEAN' AND month_value >= 0")
+        series.where("is_count")
         .withColumn("size", F.expr("log1p(nullif(month_value, 0))"))
         .withColumns({"usual": F.median("size").over(own_series), "months": F.count("size").over(own_series)})
         .where(F.col("months") >= min_months)
@@ -58,4 +63,7 @@ def unusual_report_scores(series: DataFrame, min_months: int = 6, min_figures: i
             "greatest(expm1(log1p(worst.month_value) - worst.residual), 0) AS expected_value",
         )
     )
-    return with_rank(reports, "period_start", F.col("unusual_score"), "unusual_rank")
+    ranked = with_rank(reports, "period_start", F.col("unusual_score"), "unusual_rank")
+    lacking = F.when(F.col("counts") < min_figures, "few_figures").otherwise("short_history")
+    everything = series.groupBy(*_REPORT).agg(F.count_if("is_count").alias("counts")).join(ranked, _REPORT, "left")
+    return everything.withColumn("unscored_reason", F.when(F.col("unusual_score").isNull(), lacking)).drop("counts")

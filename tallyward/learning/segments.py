@@ -16,6 +16,8 @@ from tallyward.runtime.threads import concurrently
 
 _FLAGS = {"late_share": "is_late_reported", "zero_share": "is_explicit_zero", "missing_share": "is_missing_value"}
 SHARES = [*_FLAGS, "month_share"]
+# Spark wants a limit on the iterations of k-means, although they always come to an end.
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def reporting_habits(entries: DataFrame, units: DataFrame) -> DataFrame:
@@ -44,6 +46,6 @@ def facility_segments(
     if not varying:
         return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("features", array_to_vector(F.array(*varying)))
-    k_means = partial(KMeans, k=segments, maxIter=100, tol=0.01, predictionCol="segment")
+    k_means = partial(KMeans, k=segments, maxIter=_UNTIL_CONVERGED, tol=0.01, predictionCol="segment")
     models = concurrently(habits.sparkSession, [partial(k_means(seed=seed + n).fit, points) for n in range(attempts)])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

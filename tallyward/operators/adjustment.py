@@ -27,14 +27,34 @@ ship_with_tasks(__name__)
 _FIT = ["country_name", "element_uid"]
 _BLOCK = ["pattern_months", "pattern_sizes", "pattern_totals"]
 _TOLERANCE = 1e-10
-# Fits take about five steps. The limit only ends one that rounding noise keeps above the tolerance.
-_MAX_STEPS = 100
+_ROUNDING_NOISE = 1e-13
+# Most fits take about five steps in all. One has stalled if so many in a row bring it no closer.
+_PATIENCE = 50
+
+
+class StalledFit(ArithmeticError):
+    """The fitted sums cannot be brought to agree with the reported ones."""
+
+
+class _Convergence:
+    """Follows the misfit of an iteration, which goes on for as long as that improves."""
+
+    def __init__(self):
+        self.least, self.idle_steps = np.inf, 0
+
+    def is_reached(self, misfit: float) -> bool:
+        self.idle_steps = 0 if misfit < self.least else self.idle_steps + 1
+        self.least = min(self.least, misfit)
+        if not np.isfinite(misfit) or self.idle_steps > _PATIENCE:
+            raise StalledFit(f"The fit stalled with a monthly total off by a share of {self.least:.3g}.")
+        return misfit <= _TOLERANCE
 
 
 def nonreporting_adjusted_volumes(series: DataFrame, units: DataFrame, block_size: int = 50_000) -> DataFrame:
     """Per country, additive element and month: the reported total, and that total with the gaps' fitted values.
 
     Only positive values are used. A gap is a month without any value between a unit's first and last used month.
+    A fit that cannot meet its sums, as with an infinite value, fails the job with `StalledFit`.
     """
     timelines = stage(_timelines(series, units))
     fits = _fit_month_factors(timelines, block_size)
@@ -117,8 +137,8 @@ def _fit_month_factors(timelines: DataFrame, block_size: int) -> DataFrame:
 
 
 def _solve_across_blocks(fits: DataFrame, blocks: DataFrame) -> DataFrame:
-    columns = fits.columns
-    for _ in range(_MAX_STEPS):
+    columns, convergence = fits.columns, _Convergence()
+    while True:
         overlap = (
             lookup(blocks, fits, _FIT, "inner")
             .select(*_FIT, F.posexplode(_per_row(_overlap, "factors", "calendar", *_BLOCK)))
@@ -133,9 +153,8 @@ def _solve_across_blocks(fits: DataFrame, blocks: DataFrame) -> DataFrame:
             .withColumn("factors", _per_row(_newton_step, "targets", "factors", "overlap"))
             .select(*columns, "misfit")
         )
-        if fits.where(F.col("misfit") > _TOLERANCE).isEmpty():
-            break
-    return fits.select(*columns)
+        if convergence.is_reached(fits.agg(F.max("misfit")).first()[0]):
+            return fits.select(*columns)
 
 
 def _per_row(function: Callable[..., np.ndarray], *columns: str) -> Column:
@@ -161,8 +180,9 @@ def _overlap(factors, calendar, months, sizes, totals) -> np.ndarray:
 
 
 def _misfit(targets, overlap) -> np.ndarray:
-    """The relative distance of each fitted monthly total from the reported one; 0 where that is undefined."""
-    return np.nan_to_num(np.abs(overlap.reshape(len(targets), -1).sum(axis=1) / targets - 1), posinf=0)
+    """The relative distance of each fitted monthly total from the reported one; infinite where that is undefined."""
+    distance = np.abs(overlap.reshape(len(targets), -1).sum(axis=1) / targets - 1)
+    return np.where(np.isnan(distance), np.inf, distance)
 
 
 def _newton_step(targets, factors, overlap) -> np.ndarray:
@@ -172,17 +192,19 @@ def _newton_step(targets, factors, overlap) -> np.ndarray:
     matrix = overlap.reshape(len(targets), -1)
     fitted = matrix.sum(axis=1)
     scale = np.sqrt(fitted)
-    # The small ridge pins the common scale of the factors, which the sums leave free.
+    # The small ridge pins the common scale of the factors, which the sums leave free. It would also blow up
+    # the rounding noise of large months, so that is left out.
     hessian = (1 + 1e-12) * np.eye(len(scale)) - matrix / np.outer(scale, scale)
-    step = np.linalg.solve(hessian, (targets - fitted) / scale) / scale
+    shortfall = np.where(np.abs(targets - fitted) > _ROUNDING_NOISE * targets, targets - fitted, 0)
+    step = np.linalg.solve(hessian, shortfall / scale) / scale
     width = np.ptp(step)
     return factors * np.exp((step - step.mean()) * np.log1p(width) / width) if width else factors
 
 
 def _solve(targets, factors, calendar, *block) -> np.ndarray:
-    for _ in range(_MAX_STEPS):
+    convergence = _Convergence()
+    while True:
         overlap = _overlap(factors, calendar, *block)
         factors = _newton_step(targets, factors, overlap)
-        if _misfit(targets, overlap).max() <= _TOLERANCE:
-            break
-    return factors
+        if convergence.is_reached(_misfit(targets, overlap).max()):
+            return factors

@@ -161,3 +161,19 @@ def test_swapped_figures_are_unusual_but_a_busy_month_is_not(spark, make_tables)
     assert swapped.unusual_score > 2 * max(row.unusual_score for row in scores.values())
     assert swapped.expected_value == pytest.approx(usual[swapped.worst_element_uid], rel=0.2)
     assert swapped.worst_element_uid in ("visits", "tests")
+
+
+def test_every_report_has_a_row_and_ranks_follow_the_scores_of_its_month(spark, make_tables):
+    uids, slips = ["visits", "tests", "packs"], {"f1": "900", "f2": "30", "d": "30", "r": "10"}
+    entries = [
+        entry(slip if (month, uid) == (6, "tests") else "10", f"2024{month:02d}", reporter, uid)
+        for reporter, slip in slips.items()
+        for month in range(1, 7)
+        for uid in uids
+    ]
+    entries += [*(entry("10", "202406", "c", uid) for uid in uids), entry("10", "202407")]
+    result = predictions.unusual_report_scores(spark, make_tables(entries, data_elements=map(element, uids)).folder)
+    assert result.count() == 26
+    ranked = [("f1", 1, None), ("f2", 2, None), ("d", 2, None), ("r", 4, None)]
+    recent = result.where("period_start >= '2024-06-01'").select("unit_uid", "unusual_rank", "unscored_reason")
+    assert_rows(recent, [*ranked, ("c", None, "short_history"), ("f1", None, "few_figures")])
