@@ -67,15 +67,18 @@ def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _pair_moments(country: str, figures: pa.ListArray) -> Iterator[pa.RecordBatch]:
     """Sweep the elements in order; each is set against all later ones in the reports that hold it."""
     report = figures.value_parent_indices().to_numpy()
-    value = figures.flatten().field("month_value").to_numpy()
     element, uids = pd.factorize(figures.flatten().field("element_uid").to_pandas(), sort=True)
-    for anchor, anchor_uid in enumerate(uids):
-        anchor_value = np.full(len(figures), np.nan)
-        anchor_value[report[element == anchor]] = value[element == anchor]
-        paired = (element > anchor) & ~np.isnan(anchor_value[report])
+    in_order = np.lexsort([element, report])
+    element, value = element[in_order], figures.flatten().field("month_value").to_numpy()[in_order]
+    later_figures = np.searchsorted(report, report, side="right") - np.arange(len(report)) - 1
+    places_by_element = np.split(np.argsort(element, kind="stable"), np.cumsum(np.bincount(element))[:-1])
+    for anchor_uid, places in zip(uids, places_by_element):
+        counts = later_figures[places]
+        anchors = np.repeat(places, counts)
+        paired = anchors + 1 + np.arange(len(anchors)) - np.repeat(np.cumsum(counts) - counts, counts)
         partner, partners = pd.factorize(element[paired])
         if len(partners):
-            deviation_a, moments_a = _centre(anchor_value[report[paired]], partner, "a")
+            deviation_a, moments_a = _centre(value[anchors], partner, "a")
             deviation_b, moments_b = _centre(value[paired], partner, "b")
             yield pa.record_batch(
                 {

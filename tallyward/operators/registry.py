@@ -3,10 +3,11 @@
 The tree walks double their reach at each step, so a chain of n links takes about log2(n) joins.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions import text
+from tallyward.functions.arrays import let, running
 from tallyward.operators import hierarchy
 from tallyward.operators.graph import connected_components
 from tallyward.operators.skew import lookup
@@ -79,39 +80,55 @@ def path_audit(units: DataFrame) -> DataFrame:
     )
 
 
-def _match_keys(facilities: DataFrame) -> DataFrame:
-    """Keys that two facilities share exactly if they have one code, or one parent and names one edit apart.
+def _prefix_hashes(characters: Column) -> Column:
+    """A hash of the first 0, 1, 2, ... characters, each built on the one before."""
+    placed = F.transform(characters, lambda character, at: F.xxhash64(character, at))
+    return running(F.array_prepend(placed, F.lit(0).cast("long")), lambda one, other: one.bitwiseXOR(other))
 
-    A name's keys are its pairs of a prefix and a suffix that leave out at most one character between them.
+
+def _name_keys(name: Column, scope: Column) -> Column:
+    """Hashes of a name's pairs of a prefix and a suffix that leave out at most one character between them.
+
+    Two names share such a pair exactly if they are at most one edit apart.
     """
-    coded = facilities.where("unit_code != ''").selectExpr("unit_uid", "unit_code AS scope", "-1 AS cut", "'' AS rest")
-    named = (
-        facilities.where("parent_uid IS NOT NULL AND name IS NOT NULL")
-        .selectExpr("*", "explode(sequence(0, 2 * length(name))) AS slot")
-        .selectExpr("*", "int(slot DIV 2) AS cut", "slot % 2 AS skipped")
-        .selectExpr("unit_uid", "parent_uid", "cut", "overlay(name PLACING '' FROM cut + 1 FOR skipped)")
-    )
-    keys = coded.union(named).selectExpr("unit_uid", "struct(scope, cut, rest) AS key")
-    return keys.withColumn("key_hash", F.xxhash64("key"))
+
+    def pairs(prefixes: Column, suffixes: Column) -> Column:
+        whole = F.transform(prefixes, lambda prefix, cut: F.xxhash64(scope, prefix, F.get(suffixes, cut)))
+        gapped = F.transform(prefixes, lambda prefix, cut: F.xxhash64(scope, prefix, F.get(suffixes, cut + 1)))
+        return F.concat(whole, F.slice(gapped, 1, F.size(prefixes) - 1))
+
+    characters = F.split(name, "")
+    from_each_place = F.reverse(_prefix_hashes(F.reverse(characters)))
+    return let(_prefix_hashes(characters), lambda prefixes: let(from_each_place, lambda rest: pairs(prefixes, rest)))
+
+
+def _links_to_least(keys: DataFrame) -> DataFrame:
+    """Each unit with the least other unit of each `key` that it has."""
+    holders = keys.groupBy("key").agg(F.min("unit_uid").alias("least_uid"), F.count("*").alias("holders"))
+    links = lookup(keys, stage(holders.where("holders > 1")), ["key"], "inner")
+    return links.where("unit_uid != least_uid").select("unit_uid", "least_uid").distinct()
 
 
 def duplicate_facility_groups(units: DataFrame) -> DataFrame:
     """Groups of facilities joined by a chain of equal codes or of near-equal names under one parent.
 
-    Facilities that share a key all match each other, so linking each to the least of them is enough
-    and no pairs are ever compared.
+    Facilities that share a key all match each other, so linking each to the least of them is enough.
+    Only those links are confirmed on the names themselves.
     """
-    keys = _match_keys(
+    facilities = stage(
         hierarchy.facilities(units)
         .select("unit_uid", "unit_code", "parent_unit.uid", text.clean_name("unit_name"))
         .toDF("unit_uid", "unit_code", "parent_uid", "name")
         .distinct()
     )
-    # Few keys are shared. Counting hashes finds those without shuffling any text.
-    shared = stage(keys.groupBy("key_hash").count().where("count > 1").drop("count"))
-    matches = stage(lookup(keys, shared, ["key_hash"], "inner"))
-    leaders = matches.groupBy("key").agg(F.min("unit_uid").alias("least_uid"))
-    links = lookup(matches, leaders, ["key"], "inner").select("unit_uid", "least_uid")
+    by_code = _links_to_least(facilities.where("unit_code != ''").selectExpr("unit_uid", "unit_code AS key"))
+    named = facilities.drop("unit_code").dropna()
+    keys = named.select("unit_uid", F.explode(_name_keys(F.col("name"), F.col("parent_uid"))).alias("key"))
+    candidates = stage(_links_to_least(stage(keys)))
+    leaders = named.toDF("least_uid", "least_parent_uid", "least_name")
+    compared = lookup(lookup(candidates, named, ["unit_uid"]), leaders, ["least_uid"], keys_like=candidates)
+    by_name = compared.where("parent_uid = least_parent_uid AND levenshtein(name, least_name, 1) >= 0")
+    links = by_code.union(by_name.select(by_code.columns))
     members = connected_components(links).toDF("unit_uid", "group_uid")
     sizes = members.groupBy("group_uid").agg(F.count("*").alias("group_size"))
     return lookup(members, sizes, ["group_uid"], "inner").select("unit_uid", "group_uid", "group_size")
