@@ -14,7 +14,8 @@ from tallyward.sources.inputs import InputForm
 _SWITCHES = {
     "validate_contract": "check the stored fact against its data contract and write a report",
     "strict_contract": "as --validate-contract, but fail on any violation",
-    "incremental": "rewrite only the fact partitions whose rows changed",
+    "incremental": "rewrite only the fact partitions whose rows changed; months without entries are cleared",
+    "delivered_months": "the input holds only some months, each complete: replace those and keep all others",
     "anomalies": "also report three-sigma anomalies",
     "drift": "also report metadata changes since the last load with this switch",
     "dedupe": "keep only the current entry of each observation",

@@ -35,3 +35,9 @@ def _read_as_utc(text: str) -> str:
 def utc_date(instant: str) -> Column:
     """The calendar day of an instant in UTC."""
     return F.expr(f"date_from_unix_date(CAST(floor(unix_seconds({instant}) / 86400) AS INT))")
+
+
+def utc_stamp(instant: str) -> Column:
+    """An instant as an ISO date-time in UTC, whatever the session's time zone."""
+    clock = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros({instant}) * INTERVAL '0.000001' SECOND"
+    return F.expr(f"concat(replace(string({clock}), ' ', 'T'), 'Z')")

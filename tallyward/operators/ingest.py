@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions import periods
 from tallyward.model import ENTRY_COLUMNS, REQUIRED_FIELDS
 
 
@@ -29,3 +30,9 @@ def entry_counts(entries: DataFrame) -> DataFrame:
         F.count_if(is_quarantined()).alias("quarantined_count"),
         F.count_if(~is_quarantined()).alias("valid_count"),
     )
+
+
+def in_months_of(entries: DataFrame) -> Column:
+    """Whether `period_code` names a month that has valid `entries`. Codes that name no month count as one more."""
+    month = F.coalesce(periods.period_start("period_code").cast("string"), F.lit(""))
+    return month.isin(valid_entries(entries).agg(F.collect_set(month)).first()[0])

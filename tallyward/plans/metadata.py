@@ -1,19 +1,13 @@
 """Jobs for metadata stewards: archived snapshots, drift, unit history and audits of the registry."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyward.operators import registry, resolve, snapshots, star
 from tallyward.operators.ingest import valid_entries
-from tallyward.runtime.scratch import stage
-from tallyward.sources.exports import COMBOS, ELEMENTS, PROGRAMS, UNITS, archived_lookups, unpack
+from tallyward.sources.exports import COMBOS, ELEMENTS, PROGRAMS, UNITS, archived_records, unpack
 from tallyward.sources.tables import Tables
-from tallyward.stores.batches import UpsertTable
 from tallyward.stores.folder import OutputFolder
-
-_HISTORY_SCHEMA = """
-    unit_uid STRING, valid_from DATE, valid_to DATE, is_current BOOLEAN,
-    unit_name STRING, unit_level INT, unit_path STRING, parent_uid STRING"""
+from tallyward.stores.unit_history import UnitHistory
 
 
 def load_metadata_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,8 +38,8 @@ def load_program_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 def metadata_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store what was added, removed or changed since the last archived snapshot."""
     tables = Tables(spark, data_dir)
-    archived = archived_lookups(tables.metadata_files, tables.org_unit_files)
-    old = snapshots.metadata_state(element=archived.elements, combo=archived.combos, unit=archived.units)
+    elements, combos, units = archived_records(tables.metadata_files, tables.org_unit_files, ELEMENTS, COMBOS, UNITS)
+    old = snapshots.metadata_state(element=elements, combo=combos, unit=units)
     new = snapshots.metadata_state(element=tables.elements, combo=tables.combos, unit=tables.units)
     return OutputFolder(spark, output_dir).write("metadata_drift", snapshots.metadata_drift(old, new))
 
@@ -66,19 +60,11 @@ def org_unit_history(spark: SparkSession, data_dir: str, output_dir: str | None
     """Keep the unit dimension with validity dates up to date with the registry snapshots.
 
     The first run backfills all snapshots but the latest in one pass. From then on each new snapshot
-    is merged as a batch of closed and opened versions, numbered by its date.
+    is merged as a batch of closed and opened versions, and one whose files changed is merged anew.
     """
-    records = stage(unpack(Tables(spark, data_dir).org_unit_files, UNITS))
-    days = records.agg(F.sort_array(F.collect_set("snapshot_date"))).first()[0]
-    output = OutputFolder(spark, output_dir)
-    history = UpsertTable(output, "org_unit_history", _HISTORY_SCHEMA, ["unit_uid", "valid_from"])
-    if len(days) > 1 and not history.batches():
-        history.commit(snapshots.unit_history(records.where(F.col("snapshot_date") <= days[-2])), days[-2].toordinal())
-    merged_up_to = max(history.batches(), default=0)
-    for day in days:
-        if day.toordinal() > merged_up_to:
-            history.commit(snapshots.history_changes(history.read(), records, day), day.toordinal())
-    return history.read().drop("batch")
+    history = UnitHistory(OutputFolder(spark, output_dir))
+    history.merge(Tables(spark, data_dir).org_unit_files)
+    return history.read()
 
 
 def org_ancestor_closure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.model import SERIES_KEY
-from tallyward.operators import adjustment, anomalies, correlation, series, snapshots, volumes
+from tallyward.operators import adjustment, anomalies, correlation, peers, rules, series, snapshots, volumes
 from tallyward.runtime.scratch import stage
 from tallyward.sources.exports import UNITS, unpack
 from tallyward.sources.tables import Tables
@@ -59,6 +59,20 @@ def repeated_value_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.repeated_value_runs(series_of(Tables(spark, data_dir)))
 
 
+def validation_rule_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the reports that break a stated rule between indicators, and store the rules that cannot be used."""
+    tables = Tables(spark, data_dir)
+    reviewed = rules.review_rules(tables.rules, tables.elements)
+    OutputFolder(spark, output_dir).write("unusable_rules", reviewed.where("size(problems) > 0"))
+    return rules.rule_violations(series_of(tables), reviewed.where("size(problems) = 0"))
+
+
+def facility_peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each facility's yearly workload with that of the facilities of its kind in its country."""
+    tables = Tables(spark, data_dir)
+    return peers.peer_benchmark(series_of(tables), tables.units)
+
+
 def indicator_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per country, how closely each pair of indicators moves together."""
     tables = Tables(spark, data_dir)
@@ -80,7 +94,7 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def historic_district_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit service volumes to the district a facility belonged to at the time."""
     tables = Tables(spark, data_dir)
-    history = snapshots.unit_history(unpack(tables.org_unit_files, UNITS))
+    history = stage(snapshots.unit_history(unpack(tables.org_unit_files, UNITS)))
     return volumes.historic_district_volumes(tables.entries, tables.elements, tables.units, history)
 
 

@@ -4,37 +4,40 @@ import hashlib
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyward.model import Lookups
-from tallyward.operators import anomalies, checks, completeness, series, snapshots, versions
+from tallyward.model import ENTRY_COLUMNS, Lookups
+from tallyward.operators import anomalies, checks, completeness, hierarchy, series, snapshots, star, versions
 from tallyward.operators.checks import ExitCode
-from tallyward.operators.ingest import entry_counts, quarantined_entries
-from tallyward.operators.unions import union_all
+from tallyward.operators.ingest import entry_counts, in_months_of, quarantined_entries
 from tallyward.plans.ingest import unresolved_datasets
 from tallyward.plans.reports import cross_country_reports, program_reports
 from tallyward.plans.star_schema import dimensions
+from tallyward.runtime import files
 from tallyward.runtime.scratch import stage
 from tallyward.runtime.threads import concurrently
 from tallyward.sources.inputs import InputForm, LoadInput
 from tallyward.stores.batches import AppendTable
 from tallyward.stores.fact import FactTable
-from tallyward.stores.folder import Builders, OutputFolder
-from tallyward.stores.progress import Progress, stored_datasets
+from tallyward.stores.folder import Builders, OutputFolder, count_while
+from tallyward.stores.progress import Progress, stored_datasets, stored_rows
+from tallyward.stores.run_log import RunLog
 
 logger = logging.getLogger(__name__)
 
-Writers = Mapping[str, Callable[[], object]]
+# Functions that each store a dataset and return its number of rows.
+Writers = Mapping[str, Callable[[], int]]
 
 REJECTS = ["quarantine_values", "unresolved_elements", "unresolved_combos", "unresolved_units"]
 MODEL = ["facility_completeness", "dim_data_element", "dim_org_unit", "dim_period", "dim_program", "fact"]
 PROGRAM_REPORTS = ["mom_change", "rolling_average", "country_reporting_rate", "top_underreporting"]
 CROSS_COUNTRY_REPORTS = ["service_volumes", "country_completeness", "coverage_matrix", "low_completeness_countries"]
 DATASETS = [*REJECTS, *MODEL, *PROGRAM_REPORTS, *CROSS_COUNTRY_REPORTS]
+OPTIONAL_REPORTS = ["contract_report", "anomalies", "metadata_drift"]
 
 _STATE_SCHEMA = "kind STRING, uid STRING, attributes ARRAY<STRUCT<name: STRING, value: STRING>>"
 
@@ -46,7 +49,8 @@ class LoadOptions:
     Attributes:
         validate_contract: check the stored fact and write `contract_report`.
         strict_contract: the same, but a violation fails the load before any report is written.
-        incremental: rewrite only the fact partitions whose rows changed.
+        incremental: rewrite only the fact partitions whose rows changed. Months without entries are cleared.
+        delivered_months: the input holds only some months, each complete. Replace those and keep all others.
         anomalies: write `anomalies`, the monthly values over three standard deviations from their past year.
         drift: write `metadata_drift`, the metadata changes since the last load that had this option.
         dedupe: build everything from the current entry of each observation, not from all entries.
@@ -55,6 +59,7 @@ class LoadOptions:
     validate_contract: bool = False
     strict_contract: bool = False
     incremental: bool = False
+    delivered_months: bool = False
     anomalies: bool = False
     drift: bool = False
     dedupe: bool = False
@@ -66,6 +71,7 @@ class WarehouseLoad:
     The gates are checked first. If one fails, only the rejects are written, and the star schema and
     reports of the last good load stay as they are. If the previous run on this output folder was
     stopped and neither input nor options have changed since, its finished datasets are kept.
+    However the run ends, it adds its counts and its verdict to the `RunLog`.
     """
 
     def __init__(self, source: LoadInput, output: OutputFolder, options: LoadOptions = LoadOptions()):
@@ -73,50 +79,120 @@ class WarehouseLoad:
         self.fact = FactTable(output)
         fingerprint = hashlib.sha256(f"{source.fingerprint()} {options}".encode()).hexdigest()[:16]
         self.progress = Progress(output, fingerprint)
+        self.log = RunLog(output)
+        self._run_no, self._counts = self.log.next_run(), {}
 
     def run(self) -> ExitCode:
         """Do the load and return the verdict of the gates. Errors are raised."""
-        entries, lookups = self.source.read()
-        verdict = _check_gates(entries)
+        verdict = ExitCode.ERROR
+        try:
+            verdict = self._load()
+        finally:
+            self.log.record(self._run_no, stored_rows(self.output) | self._counts, verdict)
+            logger.info("Run %d took in %s and stored %s", self._run_no, self._counts, stored_rows(self.output))
+        self.progress.finish()
+        return verdict
+
+    def publish_reports(self, reports: Builders) -> None:
+        """Store the reports. They are built from the stored fact, so this is the last step."""
+        self._store(self._writers(reports))
+
+    def _load(self) -> ExitCode:
+        entries, lookups, value_files = self.source.read()
+        verdict, placed, _ = concurrently(
+            self.output.spark,
+            [
+                partial(self._check_gates, entries),
+                lambda: lookups._replace(units=stage(hierarchy.unit_hierarchy(lookups.units))),
+                partial(self._account_for, value_files),
+            ],
+        )
         rejects = {
             "quarantine_values": lambda: quarantined_entries(entries),
             **unresolved_datasets(entries, lookups.elements, lookups.combos, lookups.units),
         }
-        if verdict == ExitCode.OK:
-            accepted = stage(versions.current_entries(entries)) if self.options.dedupe else entries
-            self._store({**self._model_writers(accepted, lookups), **self.output.writers(rejects)})
-            self._check_contract()
-            self.publish_reports(self._reports(accepted, lookups))
-        else:
-            self._store(self.output.writers(rejects))
-        self.progress.finish()
+        accepted = stage(versions.current_entries(entries)) if self.options.dedupe else entries
+        if verdict != ExitCode.OK or self.options.delivered_months:
+            self._counts["fact_rows"] = star.build_fact(accepted, placed).count()
+        if verdict != ExitCode.OK:
+            self._store(self._writers(rejects))
+            return verdict
+
+        store_model = self._merge_months if self.options.delivered_months else self._replace_model
+        all_entries = store_model(accepted, placed, rejects)
+        self._check_contract()
+        self.publish_reports(self._reports(all_entries, lookups))
+        for name in set(OPTIONAL_REPORTS).difference(stored_datasets(self.output)):
+            self.output.empty(name)
         return verdict
 
-    def publish_reports(self, reports: Builders) -> None:
-        """Store the reports. They are built from the stored fact, so this is the last step."""
-        self._store(self.output.writers(reports))
+    def _check_gates(self, entries: DataFrame) -> ExitCode:
+        self._counts.update(entry_counts(entries).first().asDict())
+        # Every valid entry gives at least one fact row, so their number tells whether the fact will be empty.
+        sizes = "SELECT :entry_count AS entry_count, :quarantined_count AS quarantined_count, :valid_count AS fact_rows"
+        gates = checks.quality_gates(self.output.spark.sql(sizes, args=dict(self._counts))).collect()
+        for gate in gates:
+            if not gate.passed:
+                logger.error("Gate %s failed with %s", gate.gate, gate.observed)
+        return ExitCode(gates[0].exit_code)
+
+    def _account_for(self, value_files: DataFrame | None) -> None:
+        if value_files is None:
+            return
+        count, unreadable = value_files.selectExpr("count(*)", "count_if(NOT is_readable)").first()
+        self._counts.update(file_count=count, unreadable_files=unreadable)
+        self.log.record_unreadable(self._run_no, value_files.where("NOT is_readable"))
+        if unreadable:
+            logger.warning("%d of %d value exports are unreadable", unreadable, count)
+
+    def _writers(self, builders: Builders) -> Writers:
+        def write(name: str) -> int:
+            return count_while(builders[name](), partial(self.output.write, name))
+
+        return {name: partial(write, name) for name in builders}
 
     def _store(self, writers: Writers) -> None:
         """Write the datasets that no earlier run of this load has finished, side by side."""
 
         def store_one(name: str) -> None:
-            writers[name]()
-            self.progress.record(name)
+            self.progress.record(name, writers[name]())
             logger.info("Stored %s", name)
 
         pending = [name for name in writers if name not in self.progress.stored_earlier]
         concurrently(self.output.spark, [partial(store_one, name) for name in pending])
 
-    def _model_writers(self, entries: DataFrame, lookups: Lookups) -> Writers:
-        load_fact = self.fact.sync if self.options.incremental else self.fact.write
-        inputs = entries, lookups.elements, lookups.units, lookups.programs
-        by_facility = {"facility_completeness": lambda: completeness.facility_completeness(*inputs)}
-        others = self.output.writers({**by_facility, **dimensions(entries, lookups)})
-        return {"fact": lambda: load_fact(entries, lookups), **others}
+    def _sync_fact(self, entries: DataFrame, lookups: Lookups) -> int:
+        partitions = self.fact.sync(entries, lookups, keep_other_months=self.options.delivered_months)
+        return partitions.agg(F.sum("rows_after")).first()[0]
+
+    def _replace_model(self, entries: DataFrame, lookups: Lookups, rejects: Builders) -> DataFrame:
+        """Store the rejects and the model of a full export, and return the entries that the model rests on."""
+        load_fact = partial(self._sync_fact if self.options.incremental else self.fact.write, entries, lookups)
+        others = {"facility_completeness": partial(_by_facility, entries, lookups), **dimensions(entries, lookups)}
+        self._store({"fact": load_fact, **self._writers({**others, **rejects})})
+        self._counts["fact_rows"] = stored_rows(self.output)["fact"]
+        return entries
+
+    def _merge_months(self, entries: DataFrame, lookups: Lookups, rejects: Builders) -> DataFrame:
+        """As `_replace_model`, for a delivery of some months. The rejects are those of the delivery alone."""
+        by_facility = {"facility_completeness": partial(self._merged_completeness, entries, lookups)}
+        self._store({"fact": partial(self._sync_fact, entries, lookups), **self._writers({**by_facility, **rejects})})
+        all_entries = self.fact.read().select(ENTRY_COLUMNS)
+        self._store(self._writers(dimensions(all_entries, lookups)))
+        return all_entries
+
+    def _merged_completeness(self, entries: DataFrame, lookups: Lookups) -> DataFrame:
+        """The other months' rows are set aside first, so that a restart still finds them."""
+        delivered = _by_facility(entries, lookups)
+        kept = AppendTable(self.output, "kept_completeness", ", ".join(map(" ".join, delivered.dtypes)))
+        path = self.output.path("facility_completeness")
+        stored = self.output.spark.read.schema(kept.schema).parquet(*[path] * files.exists(self.output.spark, path))
+        kept.commit(stored.where(~in_months_of(entries)), self.progress.load)
+        return kept.read_batches([self.progress.load]).drop("batch").union(delivered)
 
     def _check_contract(self) -> None:
         if self.options.validate_contract or self.options.strict_contract:
-            self._store(self.output.writers({"contract_report": lambda: checks.validate_contract(self.fact.inspect())}))
+            self._store(self._writers({"contract_report": lambda: checks.validate_contract(self.fact.inspect())}))
         if self.options.strict_contract:
             checks.require_passed(self.output.read("contract_report"))
 
@@ -139,13 +215,8 @@ class WarehouseLoad:
         return snapshots.metadata_drift(states.read_batches([previous]).drop("batch"), state)
 
 
-def _check_gates(entries: DataFrame) -> ExitCode:
-    # Every valid entry gives at least one fact row, so their number tells whether the fact will be empty.
-    gates = checks.quality_gates(entry_counts(entries).withColumnRenamed("valid_count", "fact_rows")).collect()
-    for gate in gates:
-        if not gate.passed:
-            logger.error("Gate %s failed with %s", gate.gate, gate.observed)
-    return ExitCode(gates[0].exit_code)
+def _by_facility(entries: DataFrame, lookups: Lookups) -> DataFrame:
+    return completeness.facility_completeness(entries, lookups.elements, lookups.units, lookups.programs)
 
 
 def run_warehouse(
@@ -157,11 +228,7 @@ def run_warehouse(
 ) -> ExitCode:
     """Run the job for a scheduler: 0 on success, 2 if a quality gate fails, and 1, logged, on any error."""
     try:
-        output = OutputFolder(spark, output_dir)
-        verdict = WarehouseLoad(LoadInput(spark, input_dir, form), output, options).run()
-        if logger.isEnabledFor(logging.INFO):
-            logger.info("Stored rows: %s", {row.dataset: row.row_count for row in stored_row_counts(output).collect()})
-        return verdict
+        return WarehouseLoad(LoadInput(spark, input_dir, form), OutputFolder(spark, output_dir), options).run()
     except Exception:
         logger.exception("The warehouse load failed")
         return ExitCode.ERROR
@@ -169,19 +236,9 @@ def run_warehouse(
 
 def stored_row_counts(output: OutputFolder) -> DataFrame:
     """Each standard dataset with its stored rows and the run that wrote it; null if the latest load did not."""
-    runs = {name: run for name, run in stored_datasets(output).items() if name in DATASETS}
-    listed = ", ".join(f"'{name}', int({runs.get(name, 'NULL')})" for name in DATASETS)
-    datasets = output.spark.sql(f"SELECT stack({len(DATASETS)}, {listed}) AS (dataset, written_in_run)")
-    without_columns = output.spark.read.schema(StructType()).option("recursiveFileLookup", True)
-    rows = [without_columns.parquet(output.path(name)).selectExpr(f"'{name}' AS dataset") for name in runs]
-    return (
-        union_all([datasets, *rows])
-        .groupBy("dataset")
-        .agg(
-            F.expr("IF(count(written_in_run) > 0, count(*) - 1, NULL) AS row_count"),
-            F.max("written_in_run").alias("written_in_run"),
-        )
-    )
+    rows, runs = stored_rows(output), stored_datasets(output)
+    cells = [f"'{name}', bigint({rows.get(name, 'NULL')}), int({runs.get(name, 'NULL')})" for name in DATASETS]
+    return output.spark.sql(f"SELECT stack({len(cells)}, {', '.join(cells)}) AS (dataset, row_count, written_in_run)")
 
 
 def export_to_warehouse(
@@ -191,3 +248,17 @@ def export_to_warehouse(
     output = OutputFolder(spark, output_dir)
     verdict = WarehouseLoad(LoadInput(spark, data_dir), output, options).run()
     return stored_row_counts(output).select("dataset", "row_count", F.lit(verdict.value).alias("exit_code"))
+
+
+def warehouse_run_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_load_before: date = date(2025, 5, 1)
+) -> DataFrame:
+    """Load the archived exports, and return the log of all runs: what each took in, could not use, and decided.
+
+    A folder without a log first gets a load of the exports received before `first_load_before`.
+    """
+    output = OutputFolder(spark, output_dir)
+    if RunLog(output).next_run() == 1:
+        WarehouseLoad(LoadInput(spark, data_dir, "archives", first_load_before), output).run()
+    WarehouseLoad(LoadInput(spark, data_dir, "archives"), output).run()
+    return RunLog(output).runs()

@@ -114,7 +114,11 @@ def parse_files(files: DataFrame, layout: RecordLayout) -> DataFrame:
 
 def unpack(files: DataFrame, layout: RecordLayout) -> DataFrame:
     """One row per record, shaped like the flat tables, with its file's columns and its `position` there."""
-    file_columns = [name for name in files.columns if name != "json_text"]
+    return _unpack_all(files, layout).where("position IS NOT NULL").drop("is_readable")
+
+
+def _unpack_all(files: DataFrame, layout: RecordLayout) -> DataFrame:
+    file_columns = [*(name for name in files.columns if name != "json_text"), "is_readable"]
     fields = [
         f"CAST(record.`{field}` AS {kind.replace(_LINK, 'STRUCT<uid: STRING, title: STRING>')}) AS {column}"
         for column, (field, kind) in layout.columns.items()
@@ -123,32 +127,42 @@ def unpack(files: DataFrame, layout: RecordLayout) -> DataFrame:
     return (
         parse_files(files, layout)
         .selectExpr(*file_columns, "posexplode_outer(records) AS (position, record)")
-        .where("position IS NOT NULL")
         .selectExpr(*file_columns, "position", *fields)
     )
 
 
-def unpack_entries(value_files: DataFrame) -> DataFrame:
-    """The entries of value exports. `followup` may be a JSON boolean or the same word in quotes."""
+def unpack_deliveries(value_files: DataFrame) -> DataFrame:
+    """The entries of value exports with `is_readable` and `position`, and a row without one for a file that has none.
+
+    `followup` may be a JSON boolean or the same word in quotes.
+    """
     followup = F.expr("CASE followup WHEN 'true' THEN true WHEN 'false' THEN false END")
-    return unpack(spread(value_files, "file_id"), ENTRIES).withColumn("followup", followup).drop("position")
+    return _unpack_all(spread(value_files, "file_id"), ENTRIES).withColumn("followup", followup)
 
 
-def latest_snapshot(records: DataFrame) -> DataFrame:
-    """The records of the latest snapshot that has any."""
-    return records.where(F.col("snapshot_date") == records.agg(F.max("snapshot_date")).scalar())
+def unpack_entries(value_files: DataFrame) -> DataFrame:
+    """The entries of value exports."""
+    return unpack_deliveries(value_files).where("position IS NOT NULL").drop("is_readable", "position")
 
 
-def archived_lookups(metadata_files: DataFrame, org_unit_files: DataFrame) -> Lookups:
-    """Each kind of metadata as its latest readable snapshot has it."""
-    return Lookups(
-        elements=latest_snapshot(unpack(metadata_files, ELEMENTS)),
-        combos=latest_snapshot(unpack(metadata_files, COMBOS)),
-        units=latest_snapshot(unpack(org_unit_files, UNITS)),
-        programs=latest_snapshot(unpack(metadata_files, PROGRAMS)),
-    )
+def latest_records(files: DataFrame, layout: RecordLayout) -> DataFrame:
+    """The records of the latest snapshot that has any. An older one is parsed only if the newer ones have none.
+
+    They come as a scratch table, so that joins neither parse them again nor misjudge their size.
+    """
+    for day in files.agg(F.sort_array(F.collect_set("snapshot_date"), asc=False)).first()[0] or [None]:
+        records = stage(unpack(files.where(F.col("snapshot_date") == day), layout))
+        if not records.isEmpty():
+            break
+    return records
+
 
+def archived_records(metadata_files: DataFrame, org_unit_files: DataFrame, *layouts: RecordLayout) -> list[DataFrame]:
+    """The `latest_records` of each of the given kinds of metadata."""
+    sources = [org_unit_files if layout is UNITS else metadata_files for layout in layouts]
+    return concurrently(metadata_files.sparkSession, [partial(latest_records, *kind) for kind in zip(sources, layouts)])
 
-def staged_lookups(lookups: Lookups) -> Lookups:
-    """The same lookups as scratch tables, so that joins neither parse them again nor misjudge their size."""
-    return Lookups(*concurrently(lookups.units.sparkSession, [partial(stage, table) for table in lookups]))
+
+def archived_lookups(metadata_files: DataFrame, org_unit_files: DataFrame) -> Lookups:
+    """Each kind of metadata as its latest readable snapshot has it."""
+    return Lookups(*archived_records(metadata_files, org_unit_files, ELEMENTS, COMBOS, UNITS, PROGRAMS))

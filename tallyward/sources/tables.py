@@ -1,4 +1,4 @@
-"""The Parquet input tables: five flat tables and three archives of JSON export files."""
+"""The Parquet input tables: five flat tables, three archives of JSON export files and the validation rules."""
 
 from functools import cached_property
 
@@ -25,6 +25,8 @@ PROGRAM_SCHEMA = f"""
     reporting_frequency STRING, element_uids ARRAY<STRING>, {_STAMPS}"""
 DELIVERY_SCHEMA = "file_id BIGINT, file_name STRING, received_on DATE, json_text STRING"
 SNAPSHOT_SCHEMA = "file_id BIGINT, file_name STRING, snapshot_date DATE, json_text STRING"
+RULE_SCHEMA = f"""
+    rule_id BIGINT, rule_name STRING, left_element_uid STRING, comparison STRING, right_element_uid STRING, {_STAMPS}"""
 
 TABLE_SCHEMAS = {
     "data_values": ENTRY_SCHEMA,
@@ -35,6 +37,7 @@ TABLE_SCHEMAS = {
     "value_files": DELIVERY_SCHEMA,
     "metadata_files": SNAPSHOT_SCHEMA,
     "org_unit_files": SNAPSHOT_SCHEMA,
+    "validation_rules": RULE_SCHEMA,
 }
 
 
@@ -53,6 +56,7 @@ class Tables:
     value_files = _table("value_files")
     metadata_files = _table("metadata_files")
     org_unit_files = _table("org_unit_files")
+    rules = _table("validation_rules")
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

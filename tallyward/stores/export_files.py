@@ -1,33 +1,57 @@
-"""Turn archived exports back into one file each."""
+"""Write exports as JSON files."""
 
-from collections.abc import Iterator
-from functools import partial
-from pathlib import Path
-from urllib.parse import unquote, urlparse
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from tallyward.runtime import files
-from tallyward.runtime.workers import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-
-def write_export_files(value_files: DataFrame, folder: str) -> None:
-    """Have the executors write each `json_text` to a file of its own in a shared folder. Safe to repeat."""
-    location = urlparse(files.make_folder(value_files.sparkSession, folder))
-    if location.scheme != "file":
-        value_files.select("json_text").write.option("maxRecordsPerFile", 1).mode("overwrite").text(folder)
-        return
-    # On a mounted folder, Hadoop without its native library starts a `chmod` process for every file.
-    write = partial(_write_mounted, Path(unquote(location.path)))
-    written = value_files.select("file_id", "json_text").mapInArrow(write, "file_id BIGINT")
-    written.write.format("noop").mode("append").save()
-
-
-def _write_mounted(folder: Path, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file_id, text in zip(batch["file_id"], batch["json_text"]):
-            (folder / f"data_values_{file_id}.json").write_bytes(text.as_buffer() or b"")
-        yield batch.select(["file_id"])
+from pyspark.sql import functions as F
+
+from tallyward.functions import stamps
+from tallyward.model import OBSERVATION_KEY
+from tallyward.operators.skew import lookup
+from tallyward.runtime.scratch import stage
+from tallyward.sources.export_folder import describe_files
+from tallyward.sources.exports import ENTRIES, unpack_entries
+from tallyward.stores.folder import OutputFolder
+
+_GROUP = ["country_name", "year_month"]
+
+
+def write_export_files(value_files: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the dataset `folder` by one file for each `json_text`."""
+    writer = value_files.select(*partition_by, "json_text").write.partitionBy(*partition_by).mode("overwrite")
+    writer.options(maxRecordsPerFile=1, partitionOverwriteMode="static").text(folder)
+
+
+class ValueExports:
+    """The dataset `value_exports`: nested JSON files, in a folder per country and month.
+
+    Each file also names its `country` and `month`, because a folder name cannot hold every country name.
+    """
+
+    def __init__(self, output: OutputFolder):
+        self.spark = output.spark
+        self.path = output.path("value_exports")
+
+    def write(self, values: DataFrame, entries_per_file: int = 10_000) -> None:
+        """Replace all files. `values` has one row per observation; a large country and month gets many files."""
+        fields = [F.col(name).alias(ENTRIES.columns[name][0]) for name in (*OBSERVATION_KEY, "raw_value")]
+        edited = stamps.utc_stamp("updated_at").alias(ENTRIES.columns["last_updated"][0])
+        rows = stage(values.select(F.struct(*_GROUP).alias("group"), F.struct(*fields, edited).alias("entry")))
+        sizes = stage(rows.groupBy("group").agg(F.ceil(F.count("*") / entries_per_file).alias("files")))
+        documents = (
+            lookup(rows, sizes, ["group"])
+            .groupBy("group", F.pmod(F.xxhash64("entry"), "files"))
+            .agg(F.sort_array(F.collect_list("entry")).alias(ENTRIES.array))
+            .selectExpr("group.country_name AS country", "group.year_month AS month", ENTRIES.array)
+        )
+        readable = F.regexp_replace(F.substring("country", 1, 40), "[^A-Za-z0-9]", "_")
+        folders = {"country_key": F.concat(readable, F.lit("-"), F.md5("country")), "year_month": F.col("month")}
+        writer = documents.withColumns(folders).write.partitionBy(*folders).mode("overwrite")
+        writer.options(maxRecordsPerFile=1, partitionOverwriteMode="static").json(self.path)
+
+    def read(self) -> DataFrame:
+        """The entries of all files, as any export is read, with their file's country and month."""
+        texts = describe_files(self.spark.read.text(self.path, wholetext=True, recursiveFileLookup=True))
+        header = F.from_json("json_text", "country STRING, month STRING")
+        entries = unpack_entries(texts.withColumn("header", header))
+        return entries.withColumns(dict(zip(_GROUP, (F.col("header.country"), F.col("header.month"))))).drop("header")

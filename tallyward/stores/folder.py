@@ -3,7 +3,8 @@
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.runtime import files
 from tallyward.runtime.scratch import scratch_path
@@ -12,6 +13,13 @@ from tallyward.runtime.threads import concurrently
 Builders = Mapping[str, Callable[[], DataFrame]]
 
 
+def count_while(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
+    """Pass rows to a function that writes them, and return their number without a pass of its own."""
+    observation = Observation()
+    write(rows.observe(observation, F.count("*").alias("rows")))
+    return observation.get["rows"]
+
+
 class OutputFolder:
     """Datasets under `root`, one subfolder each. Without a root they go to fresh scratch space."""
 
@@ -45,14 +53,15 @@ class OutputFolder:
                 self.write(part, rows.drop(column).limit(0))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def writers(self, builders: Builders) -> Builders:
-        """Turn functions that build datasets into functions that also write them."""
+    def empty(self, name: str) -> None:
+        """If a dataset holds files, replace it by one with the same columns and no rows."""
+        if any(file.endswith(".parquet") for file in files.list_names(self.spark, self.path(name))):
+            self.write(name, self.spark.read.schema(self.read(name).schema).parquet())
+
+    def write_all(self, builders: Builders) -> dict[str, DataFrame]:
+        """Build and write independent datasets side by side, and return them as stored."""
 
         def build_and_write(name: str) -> DataFrame:
             return self.write(name, builders[name]())
 
-        return {name: partial(build_and_write, name) for name in builders}
-
-    def write_all(self, builders: Builders) -> dict[str, DataFrame]:
-        """Build and write independent datasets side by side, and return them as stored."""
-        return dict(zip(builders, concurrently(self.spark, self.writers(builders).values())))
+        return dict(zip(builders, concurrently(self.spark, [partial(build_and_write, name) for name in builders])))

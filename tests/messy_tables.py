@@ -6,6 +6,7 @@ All names, accounts and broken files here are made up for the tests.
 import json
 import random
 from datetime import date, datetime, timedelta
+from itertools import product
 
 from tests.support import element, program, tree, unit
 
@@ -57,6 +58,15 @@ PROGRAMS = [
     program("p8", "Eye Care", None, ["visits"]),
     program("p9", "Eye Care", "Nowhere", None),
 ]
+RULES = [
+    {"rule_id": number, "left_element_uid": left, "comparison": comparison, "right_element_uid": right}
+    for number, (left, comparison, right) in enumerate(
+        product(
+            ["visits", "share", "visits ", None], ["<", "<=", "=", "!=", ">=", ">", "≤", None], ["visits", "litres"]
+        )
+    )
+]
+GROUP_LISTS = [[{"uid": "clinic"}, {"uid": "clinic"}, {"uid": "rural"}], [{"uid": "clinic"}, {}, None], None]
 
 ODD_VALUES = [None, "", " ", "\t", "n/a", "007", "1.0", ".5", "5.", "+5", "1e3", "TRUE", "True", "false", "-0", "0.0"]
 ODD_VALUES += ["-1.255", "0.285", "150", "2147483648", "0" * 15 + "7", "7\n", " 7", "４２", "١٢", "NaN", "0", "0", "0"]
@@ -228,14 +238,15 @@ def _archives() -> dict[str, list[dict]]:
 
 
 def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """All eight input tables, with a few thousand entries."""
+    """All input tables, with a few thousand entries."""
     chance = random.Random(seed)
     entries = _entries(chance, range(24))
     return {
         "data_values": entries,
         "data_elements": ELEMENTS,
         "option_combos": COMBOS,
-        "org_units": UNITS,
+        "org_units": [row | {"unit_groups": GROUP_LISTS[sum(row["unit_uid"].encode()) % 4 % 3]} for row in UNITS],
+        "validation_rules": RULES,
         "health_programs": PROGRAMS,
         "value_files": _value_files(chance, entries),
         **_archives(),

@@ -2,15 +2,17 @@
 
 import json
 import random
+from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tallyward.model import ENTRY_COLUMNS
 from tallyward.plans import ingest
 from tallyward.sources import exports
-from tallyward.sources.export_folder import ExportFolder
+from tallyward.sources.export_folder import AmbiguousDeliveries, ExportFolder
 from tallyward.sources.tables import Tables
-from tallyward.stores.export_files import write_export_files
+from tallyward.stores.export_files import ValueExports, write_export_files
 from tests.messy_tables import messy_tables, value_export
 from tests.support import assert_rows, entry, frame, physical_plan, rows_of
 
@@ -83,4 +85,57 @@ def test_ingest_stores_both_sides_the_counts_and_the_unreadable_files(spark, mak
 def test_archived_exports_can_be_written_back_as_files(spark, tmp_path):
     texts = [value_export([entry("é")], indent=2, ensure_ascii=False), value_export([entry("2")]), None]
     write_export_files(frame(spark, FILES, enumerate(texts)), str(tmp_path / "week 1"))
-    assert [path.read_text("utf-8") for path in sorted((tmp_path / "week 1").iterdir())] == [*texts[:2], ""]
+    written = sorted(path.read_text("utf-8") for path in (tmp_path / "week 1").glob("part-*"))
+    assert written == sorted(f"{text or ''}\n" for text in texts)
+
+
+def test_value_exports_are_split_by_size_and_leave_no_stale_file(spark, output):
+    def values(count: int, country: str):
+        names = ["element_uid", "period_code", "unit_uid", "combo_uid", "attribute_uid", "raw_value"]
+        others = ["timestamp(NULL) AS updated_at", f"'{country}' AS country_name", "'2024-01' AS year_month"]
+        return spark.range(count).selectExpr(*(f"string(id) AS {name}" for name in names), *others)
+
+    stored = ValueExports(output)
+    stored.write(values(5, "Gone"))
+    stored.write(values(90, "é" * 300).union(values(1, "")), entries_per_file=30)
+    documents = [json.loads(path.read_text("utf-8")) for path in Path(stored.path).rglob("*.json")]
+    assert sorted(document["country"] for document in documents) == ["", *["é" * 300] * 3]
+    assert_rows(stored.read().groupBy("country_name").count(), [("", 1), ("é" * 300, 90)])
+
+
+def test_an_older_snapshot_is_parsed_only_if_the_newer_ones_have_no_records(spark, monkeypatch):
+    texts = {2021: '{"programs": [{"id": "old"}]}', 2022: '{"programs": [{"id": "new"}]}', 2023: '{"programs": [{"id"'}
+    files = frame(spark, "snapshot_date DATE, json_text STRING", [(date(year, 1, 1), t) for year, t in texts.items()])
+    parsed, parse = [], exports.parse_files
+
+    def parse_and_note(some_files, layout):
+        parsed.extend(row.snapshot_date.year for row in some_files.collect())
+        return parse(some_files, layout)
+
+    monkeypatch.setattr(exports, "parse_files", parse_and_note)
+    assert_rows(exports.latest_records(files, exports.PROGRAMS).select("program_uid"), [("new",)])
+    assert parsed == [2023, 2022]
+
+
+@pytest.mark.parametrize(
+    "deliveries, latest",
+    [
+        ([("week 9", None, "Old"), ("week 10", None, "New")], "New"),
+        ([("jan", "2024-01-31", "Old"), ("feb", "2024-02-29", "New")], "New"),
+        ([("jan", None, "Same"), ("feb", None, "Same")], "Same"),
+        ([("jan", None, "Old"), ("feb", None, "New")], None),
+        ([("12-2023", None, "Old"), ("01-2024", None, "New")], None),
+    ],
+)
+def test_the_latest_delivery_folder_counts_or_the_doubt_is_raised(spark, tmp_path, deliveries, latest):
+    for name, day, unit_name in deliveries:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "org_units.json").write_text(
+            json.dumps({"date": day, "organisationUnits": [{"name": unit_name}]})
+        )
+    folder = ExportFolder(spark, tmp_path)
+    if latest is None:
+        with pytest.raises(AmbiguousDeliveries):
+            folder.org_unit_files.count()
+    else:
+        assert_rows(exports.latest_records(folder.org_unit_files, exports.UNITS).select("unit_name"), [(latest,)])

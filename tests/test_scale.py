@@ -9,10 +9,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyward.definitions import sql_definition
-from tallyward.operators import skew
+from tallyward.operators import sequences, skew
+from tallyward.operators.bitmap import KeyBitmap
 from tallyward.operators.sequences import with_predecessors
 from tallyward.plans import data_quality, ingest, metadata, reports, star_schema, trends
+from tallyward.runtime.scratch import stage
 from tallyward.runtime.threads import concurrently
+from tallyward.sources.tables import Tables
 from tallyward.streaming import anomaly_alerts, corrected_volumes
 from tests.messy_tables import messy_tables
 from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, rows_of, write_tables
@@ -99,6 +102,8 @@ def test_results_are_the_same_without_broadcasts_and_with_a_flood_of_copies(spar
         reports.rolling_average,
         reports.top_underreporting,
         trends.detect_anomalies,
+        trends.facility_peer_benchmark,
+        ingest.write_value_exports,
         data_quality.correction_history,
         data_quality.duplicate_impact,
         data_quality.volumes_as_reported,
@@ -115,6 +120,31 @@ def test_one_shuffle_serves_deduplication_monthly_totals_and_windows(spark, mess
     assert sum("unit_uid" in keys and "element_uid" in keys for keys in shuffles) == 1
 
 
+@pytest.mark.parametrize(
+    "job", [ingest.dedupe_latest, trends.monthly_series, reports.mom_change, reports.rolling_average]
+)
+def test_entries_with_a_heavy_key_are_scanned_once_besides_a_sample(spark, settings, monkeypatch, flooded_dir, job):
+    entries, plans = Tables(spark, flooded_dir).entries, []
+    settings({"spark.sql.autoBroadcastJoinThreshold": str(skew.source_bytes(entries) - 1)})
+    settings({"spark.sql.maxMetadataStringLength": "500"})
+    assert skew.heavy_keys(entries, ["unit_uid", "element_uid"])
+
+    def stage_and_note(rows, *partition_by):
+        plans.append(physical_plan(rows))
+        return stage(rows, *partition_by)
+
+    monkeypatch.setattr(sequences, "stage", stage_and_note)
+    plans.append(physical_plan(job(spark, flooded_dir)))
+    assert "".join(plans).count("data_values.parquet") == 1
+
+
+def test_a_bitmap_keeps_every_wanted_row_and_rules_out_most_others(spark):
+    rows = spark.range(20_000).selectExpr("string(id) AS word", "IF(id % 3 = 0, NULL, id) AS bits", "id")
+    bitmap = KeyBitmap(rows.where("id < 1000").select("word", "bits"), 1000)
+    assert bitmap.ruled_out(rows).where("id < 1000").isEmpty()
+    assert bitmap.likely(rows).count() == 20_000 - bitmap.ruled_out(rows).count() < 3000
+
+
 def test_volumes_read_only_their_columns_and_shuffle_only_totals(spark, messy_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "500"})
     plan = physical_plan(reports.service_volumes(spark, messy_dir))

@@ -5,7 +5,7 @@ from pathlib import Path
 
 from tallyward.definitions import sql_definition
 from tallyward.operators import star
-from tallyward.plans import ingest, metadata
+from tallyward.plans import ingest, metadata, trends
 from tallyward.stores.batches import AppendTable, UpsertTable
 from tallyward.stores.current_values import CurrentValues
 from tallyward.stores.fact import FactTable
@@ -51,6 +51,44 @@ def test_a_sync_rewrites_only_changed_partitions_and_clears_vanished_ones(settin
     assert fact.sync(after.entries, after.lookups).where("is_changed").isEmpty()
 
 
+def test_an_unchanged_sync_reads_no_stored_rows(make_tables, output):
+    tables, fact = make_tables([entry("1"), entry("2", "202402")]), FactTable(output)
+    fact.sync(tables.entries.where("raw_value = '1'"), tables.lookups)
+    fact.sync(tables.entries, tables.lookups)
+    for name in data_files(fact.path):
+        (Path(fact.path) / name).write_text("made unreadable for the test")
+    assert_rows(fact.sync(tables.entries, tables.lookups).select("is_changed", "rows_before"), [(False, 1)] * 2)
+
+
+def test_a_stop_between_data_and_digests_heals(make_tables, output):
+    first, second, fact = make_tables([entry("1")]), make_tables([entry("2")]), FactTable(output)
+    fact.sync(first.entries, first.lookups)
+    with stopping_before("fact_digests"):
+        fact.sync(second.entries, second.lookups)
+    assert fact.sync(first.entries, first.lookups).first().is_changed
+    assert_rows(fact.read().select("raw_value"), [("1",)])
+
+
+def test_delivered_months_are_replaced_in_all_areas_and_others_stay_untouched(make_tables, output):
+    stored = make_tables([entry("1"), entry("2", "202402"), entry("3", "202402", element="share"), entry("4", "junk")])
+    delivery, fact = make_tables([entry("5", "202402"), entry("6", "202403")]), FactTable(output)
+    fact.write(stored.entries, stored.lookups)
+    old_files = {path: time for path, time in data_files(fact.path).items() if "2024-02" not in path}
+    for entries in (delivery.entries, delivery.entries.limit(0)):
+        fact.sync(entries, delivery.lookups, keep_other_months=True)
+        assert_rows(fact.read().select("raw_value"), [(raw,) for raw in "1456"])
+    assert old_files.items() < data_files(fact.path).items()
+
+
+def test_unusable_rules_are_set_aside_with_their_problems(spark, make_tables, output):
+    sides = [("visits", "<", "tests"), ("Visits", "< ", "tests"), ("visits", None, None)]
+    columns = ["rule_id", "left_element_uid", "comparison", "right_element_uid"]
+    rules = [dict(zip(columns, (number, *rule))) for number, rule in enumerate(sides)]
+    trends.validation_rule_violations(spark, make_tables(validation_rules=rules).folder, output.root)
+    expected = [(1, ["comparison", "left_element_uid"]), (2, ["comparison", "right_element_uid"])]
+    assert_rows(output.read("unusable_rules").select("rule_id", "problems"), expected)
+
+
 def test_a_full_write_leaves_no_stale_partition(settings, make_tables, output):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     fact = FactTable(output)
@@ -118,3 +156,18 @@ def test_the_unit_history_takes_in_each_new_snapshot_once(spark, make_tables, ou
         folder = make_tables(org_unit_files=known).folder
         history = metadata.org_unit_history(spark, folder, output.root)
         assert_matches_sql(history, sql_definition("org_unit_history"), folder)
+
+
+def test_late_pages_and_back_dated_snapshots_give_the_history_of_a_fresh_run(spark, make_tables, output):
+    pages = [(2022, ["/c", "/c/a"]), (2024, ["/c"]), (2024, ["/c/a"]), (2023, ["/c", "/c/b"]), (2021, ["/c"])]
+    files = [
+        {"file_id": n, "snapshot_date": date(year, 1, 1), "json_text": unit_export(tree(*paths))}
+        for n, (year, paths) in enumerate(pages)
+    ]
+    for count in range(2, len(files) + 1):
+        folder = make_tables(org_unit_files=files[:count]).folder
+        if count == len(files):
+            with stopping_before("merged_snapshots"):
+                metadata.org_unit_history(spark, folder, output.root)
+        history = metadata.org_unit_history(spark, folder, output.root)
+        assert_matches_sql(history, sql_definition("org_unit_history"), folder)

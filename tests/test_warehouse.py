@@ -6,12 +6,24 @@ import pytest
 
 from tallyward.__main__ import main
 from tallyward.plans.recovery import InterruptedLoad, LoadStopped
-from tallyward.plans.warehouse import DATASETS, MODEL, REJECTS, run_warehouse, stored_row_counts
+from tallyward.plans.warehouse import (
+    DATASETS,
+    MODEL,
+    OPTIONAL_REPORTS,
+    REJECTS,
+    LoadOptions,
+    WarehouseLoad,
+    run_warehouse,
+    stored_row_counts,
+)
 from tallyward.sources.inputs import LoadInput
 from tallyward.stores.progress import stored_datasets
+from tallyward.stores.run_log import RunLog
 from tests.messy_tables import metadata_export, program_export, unit_export, value_export
+from tests.stops import stopping_before
 from tests.support import SMALL_METADATA, assert_rows, data_files, entry, rows_of, tree
 
+RECORDS = ["_progress", "run_log", "run_unreadable_files"]
 STEADY = [entry(value, f"2024{month:02d}") for month, value in enumerate(["9", "11"] * 5, 1)]
 
 
@@ -19,16 +31,16 @@ STEADY = [entry(value, f"2024{month:02d}") for month, value in enumerate(["9", "
 def deliver(tmp_path):
     """Writes the four exports into the input folder and returns it."""
 
-    def write(entries: list[dict], units: list[dict] = SMALL_METADATA["org_units"]) -> str:
+    def write(entries: list[dict], units: list[dict] = SMALL_METADATA["org_units"], subfolder: str = "") -> str:
         texts = {
             "data_values": value_export(entries, indent=2),
             "metadata": metadata_export(SMALL_METADATA["data_elements"], SMALL_METADATA["option_combos"]),
             "org_units": unit_export(units),
             "programs": program_export(SMALL_METADATA["health_programs"]),
         }
-        (tmp_path / "input").mkdir(exist_ok=True)
+        (tmp_path / "input" / subfolder).mkdir(parents=True, exist_ok=True)
         for name, text in texts.items():
-            (tmp_path / "input" / f"{name}.json").write_text(text)
+            (tmp_path / "input" / subfolder / f"{name}.json").write_text(text)
         return str(tmp_path / "input")
 
     return write
@@ -36,7 +48,7 @@ def deliver(tmp_path):
 
 def test_each_load_replaces_the_last_unless_a_gate_fails(spark, deliver, output):
     assert run_warehouse(spark, deliver([*STEADY, entry(unit=None), entry(unit="gone")]), output.root) == 0
-    assert {path.name for path in Path(output.root).iterdir()} == {*DATASETS, "_progress"}
+    assert {path.name for path in Path(output.root).iterdir()} == {*DATASETS, *RECORDS}
     assert [output.read(name).count() for name in ("quarantine_values", "unresolved_units", "fact")] == [1, 1, 11]
 
     assert run_warehouse(spark, deliver([entry("7")]), output.root) == 0
@@ -53,6 +65,33 @@ def test_each_load_replaces_the_last_unless_a_gate_fails(spark, deliver, output)
 def test_a_missing_export_is_an_error(spark, tmp_path, output):
     (tmp_path / "data_values.json").write_text(value_export(STEADY))
     assert run_warehouse(spark, str(tmp_path), output.root) == 1
+    assert_rows(RunLog(output).runs().select("run_no", "entry_count", "exit_code"), [(1, 0, 1)])
+
+
+def test_several_deliveries_share_the_latest_metadata_and_a_cut_off_file_is_reported(spark, deliver, output):
+    renamed = [
+        row | {"unit_name": "Renamed"} if row["unit_uid"] == "f1" else row for row in SMALL_METADATA["org_units"]
+    ]
+    deliver([entry("10")], subfolder="2024-01")
+    folder = deliver([entry("10", "202402")], renamed, "2024-02")
+    (Path(folder) / "2024-02/data_values_cut.json").write_text(value_export([entry()])[:-1])
+    assert run_warehouse(spark, folder, output.root) == 0
+    assert_rows(output.read("fact").select("facility_name"), [("Renamed",)] * 2)
+    assert_rows(output.read("service_volumes"), [("Eye Care", "2024-Q1", 20.0)])
+    assert_rows(RunLog(output).runs(), [(1, 3, 1, 2, 0, 2, 0, 0, 0, 2, 0)])
+    assert RunLog(output).unreadable_files().first().file_name.endswith("2024-02/data_values_cut.json")
+
+
+def test_a_delivery_of_some_months_extends_the_whole_warehouse_even_after_a_stop(spark, deliver, output):
+    assert run_warehouse(spark, deliver([entry("1", unit="f2"), entry("2", "202402")]), output.root) == 0
+    folder = deliver([entry("4", "202402"), entry("8", "202403")])
+    with stopping_before("facility_completeness.run"):
+        WarehouseLoad(LoadInput(spark, folder), output, LoadOptions(delivered_months=True)).run()
+    assert main(["load", "--input-dir", folder, "--output-dir", output.root, "--delivered-months"]) == 0
+    assert_rows(output.read("service_volumes"), [("Eye Care", "2024-Q1", 13.0)])
+    sizes = dict(rows_of(stored_row_counts(output), "dataset", "row_count"))
+    assert sizes == {name: output.read(name).count() for name in DATASETS}
+    assert [sizes[name] for name in ("fact", "facility_completeness", "dim_period", "dim_org_unit")] == [3, 3, 3, 2]
 
 
 def test_the_switches_add_their_steps(spark, deliver, output):
@@ -69,6 +108,9 @@ def test_the_switches_add_their_steps(spark, deliver, output):
     assert_rows(output.read("metadata_drift").select("uid", "change_type"), [("f3", "added")])
     assert output.read("contract_report").where("passed").count() == 23
 
+    assert run_warehouse(spark, deliver(STEADY), output.root) == 0
+    assert all(output.read(name).isEmpty() for name in OPTIONAL_REPORTS)
+
 
 def test_a_strict_contract_stops_the_load_before_the_reports(spark, deliver, output):
     folders = ["--input-dir", deliver([entry(element="unknown")]), "--output-dir", output.root]
