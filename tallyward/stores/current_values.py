@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyward.functions import periods
 from tallyward.model import OBSERVATION_KEY
 from tallyward.operators import quality, versions
+from tallyward.operators.bitmap import KeyBitmap
 from tallyward.operators.ingest import valid_entries
-from tallyward.operators.skew import is_small
 from tallyward.stores.batches import UpsertTable
 from tallyward.stores.folder import OutputFolder
 
@@ -39,9 +39,6 @@ class CurrentValues(UpsertTable):
         if not self.batches(before=batch):
             return stored
         month = periods.year_month("period_start")
-        months = quality.with_period(arrivals).agg(F.collect_set(month)).first()[0]
+        months, count = quality.with_period(arrivals).agg(F.collect_set(month), F.count("*")).first()
         stored = stored.where(month.isin(months) | month.isNull())
-        if not is_small(arrivals):
-            return stored
-        arriving = arrivals.select(F.xxhash64(*OBSERVATION_KEY).alias("arriving")).distinct()
-        return stored.join(F.broadcast(arriving), F.xxhash64(*OBSERVATION_KEY) == F.col("arriving"), "left_semi")
+        return KeyBitmap(arrivals.select(OBSERVATION_KEY), count).likely(stored)

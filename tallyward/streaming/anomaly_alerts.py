@@ -1,12 +1,14 @@
 """A live list of three-sigma anomalies that follows late entries and corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions import periods
 from tallyward.model import OBSERVATION_KEY, SERIES_KEY
 from tallyward.operators import anomalies, series
 from tallyward.operators.anomalies import BASELINE_MONTHS
-from tallyward.operators.skew import broadcast_if_small, is_small, per_key
+from tallyward.operators.bitmap import KeyBitmap
+from tallyward.operators.skew import broadcast_if_small, per_key
 from tallyward.sources.tables import Tables
 from tallyward.stores.batches import UpsertTable
 from tallyward.stores.current_values import CurrentValues
@@ -21,6 +23,10 @@ _SCHEMA = """
     month_value DOUBLE, baseline_mean DOUBLE, baseline_stddev DOUBLE, is_open BOOLEAN"""
 
 
+def _month() -> Column:
+    return periods.month_index("period_start")
+
+
 class AnomalyAlerts(StreamJob):
     """Revises the alerts of the series that a batch changed, from the changed months to a year after them."""
 
@@ -34,28 +40,36 @@ class AnomalyAlerts(StreamJob):
 
     def update(self, rows: DataFrame, batch: int) -> None:
         self.values.merge(rows, batch)
-        changes = self.values.read_batches([batch])
-        earliest = changes.agg(F.min("period_start")).first()[0]
-        if earliest is None:
+        changes = self.values.read_batches([batch]).select(*SERIES_KEY, _month().alias("month")).dropna()
+        months, count = changes.agg(F.collect_set("month"), F.approx_count_distinct(F.xxhash64(*SERIES_KEY))).first()
+        if not months:
             return
-        spans = changes.groupBy(*SERIES_KEY).agg(
-            F.min("period_start").alias("since"), F.add_months(F.max("period_start"), BASELINE_MONTHS).alias("until")
-        )
-        evidence = self.values.candidates().where(f"period_start >= add_months(DATE '{earliest}', -{BASELINE_MONTHS})")
-        if is_small(spans):
-            # A large batch touches most series anyway, so narrowing the evidence would not repay a shuffle.
-            in_reach = f"period_start BETWEEN add_months(since, -{BASELINE_MONTHS}) AND until"
-            evidence = evidence.join(F.broadcast(spans), SERIES_KEY).where(in_reach)
+        touched = changes.groupBy(*SERIES_KEY).agg(F.collect_set("month").alias("changed"))
+        evidence = self._evidence(changes, months, count)
         monthly = per_key(evidence, SERIES_KEY, lambda values: series.combine_months(values, self.elements))
         flagged = series.of_known_units(anomalies.detect_anomalies(monthly).where("is_anomaly"), self.units)
 
         def affected(alerts: DataFrame) -> DataFrame:
-            in_spans = alerts.join(broadcast_if_small(spans), SERIES_KEY).where("period_start BETWEEN since AND until")
-            return in_spans.selectExpr(*_KEY, *_FIGURES, "true AS is_open")
+            follows_a_change = F.exists("changed", lambda month: (_month() - month).between(0, BASELINE_MONTHS))
+            revised = alerts.join(broadcast_if_small(touched), SERIES_KEY).where(follows_a_change)
+            return revised.selectExpr(*_KEY, *_FIGURES, "true AS is_open")
 
         standing = self.alerts.read(before=batch).where("is_open")
         self.alerts.commit(self.alerts.superseding(affected(standing), affected(flagged), "is_open"), batch)
 
+    def _evidence(self, changes: DataFrame, months: list[int], series_count: int) -> DataFrame:
+        """The stored values within a year of a change to their series, and few others.
+
+        Only months that near to some change are read, and only the changed series' years of those are shuffled.
+        """
+        in_reach = {month + step for month in months for step in range(-BASELINE_MONTHS, BASELINE_MONTHS + 1)}
+        year = F.floor(F.col("month") / BASELINE_MONTHS)
+        wanted = KeyBitmap(
+            changes.select(*SERIES_KEY, F.explode(F.sequence(year - 1, year + 1)).alias("year")), 4 * series_count
+        )
+        stored = self.values.candidates().withColumn("month", _month()).where(F.col("month").isin(in_reach))
+        return wanted.likely(stored.withColumn("year", year)).drop("month", "year")
+
     def result(self) -> DataFrame:
         direction = "IF(month_value > baseline_mean, 'high', 'low') AS direction"
         return self.alerts.read().where("is_open").selectExpr(*_KEY, *_FIGURES, direction)

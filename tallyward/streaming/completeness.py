@@ -6,23 +6,25 @@ from pyspark.sql import functions as F
 from tallyward.functions.arithmetic import percent
 from tallyward.model import COMPLETENESS_TARGET, REQUIRED_FIELDS
 from tallyward.operators import hierarchy, quality, resolve
+from tallyward.operators.bitmap import KeyBitmap
 from tallyward.operators.completeness import expected_indicators
 from tallyward.operators.ingest import valid_entries
 from tallyward.operators.skew import broadcast_if_small, lookup
+from tallyward.runtime.scratch import cached
 from tallyward.sources.tables import Tables
 from tallyward.stores.batches import UpsertTable
 from tallyward.stores.folder import OutputFolder
-from tallyward.streaming.job import AggregationJob
+from tallyward.streaming.job import StreamJob
 from tallyward.streaming.replay import replay_entries
 
 _KEY = ["unit_uid", "period_start"]
 _SCHEMA = """
     unit_uid STRING, period_start DATE, reported_elements BIGINT, expected_indicators BIGINT,
-    completeness_percent DOUBLE, reached_80_on DATE"""
+    completeness_percent DOUBLE, reached_80_on DATE, first_arrivals ARRAY<STRUCT<day: DATE, element_uid: STRING>>"""
 
 
-class LiveCompleteness(AggregationJob):
-    """The state of a report is its set of delivery days and known elements, bounded by calendar and catalogue."""
+class LiveCompleteness(StreamJob):
+    """Each stored report carries the first delivery day of each expected element, which the catalogue bounds."""
 
     columns = [*REQUIRED_FIELDS, "raw_value", "received_on"]
 
@@ -33,28 +35,40 @@ class LiveCompleteness(AggregationJob):
         self.expected = expected_indicators(programs)
         self.table = UpsertTable(output, "live_completeness", _SCHEMA, _KEY)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            resolve.with_element(quality.in_months(valid_entries(stream)), self.elements)
-            .transform(quality.with_typed_value)
-            .where("typed_value IS NOT NULL")
-            .groupBy(*_KEY)
-            .agg(F.collect_set(F.struct("received_on", "element_uid")).alias("arrivals"))
+    def update(self, rows: DataFrame, batch: int) -> None:
+        usable = quality.with_typed_value(resolve.with_element(quality.in_months(valid_entries(rows)), self.elements))
+        days = usable.where("typed_value IS NOT NULL").groupBy(*_KEY, "element_uid").agg(
+            F.min("received_on").alias("day")
         )
+        with cached(days) as arrivals:
+            # Replaced rows of a report do no harm, because its first arrivals only ever get earlier.
+            stored = KeyBitmap(arrivals.select(_KEY), arrivals.count()).likely(self.table.candidates(before=batch))
+            earliest = (
+                arrivals.unionByName(stored.select(*_KEY, F.inline("first_arrivals")))
+                .repartition(*_KEY)
+                .groupBy(*_KEY, "element_uid")
+                .agg(F.min("day").alias("day"))
+            )
+            reports = earliest.groupBy(*_KEY).agg(
+                F.expr("sort_array(collect_list(struct(day, element_uid))) AS arrivals")
+            )
+            self.table.commit(self._measure(reports), batch)
 
-    def present(self, groups: DataFrame) -> DataFrame:
-        first_arrivals = """filter(arrivals, (arrival, index) -> array_contains(expected_set, arrival.element_uid)
-            AND array_position(arrivals.element_uid, arrival.element_uid) = index + 1)"""
+    def _measure(self, reports: DataFrame) -> DataFrame:
+        expected = "filter(arrivals, arrival -> array_contains(expected_set, arrival.element_uid)) AS first_arrivals"
         needed = f"int(ceil(expected_indicators * {COMPLETENESS_TARGET} / 100))"
         return (
-            lookup(groups.join(self.countries, "unit_uid"), self.expected, ["country_name"], "inner")
-            .withColumn("arrivals", F.sort_array("arrivals"))
-            .withColumn("days", F.expr(f"{first_arrivals}.received_on"))
-            .selectExpr("*", "bigint(size(days)) AS reported_elements", f"get(days, {needed} - 1) AS reached_80_on")
+            lookup(reports.join(self.countries, "unit_uid"), self.expected, ["country_name"], "inner")
+            .selectExpr("*", expected)
+            .withColumn("reported_elements", F.expr("bigint(size(first_arrivals))"))
             .where("reported_elements > 0")
+            .withColumn("reached_80_on", F.expr(f"get(first_arrivals.day, {needed} - 1)"))
             .withColumn("completeness_percent", percent("reported_elements", "expected_indicators"))
         )
 
+    def result(self) -> DataFrame:
+        return self.table.read().drop("first_arrivals", "batch")
+
 
 def stream_completeness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the entries as a stream into the completeness of each facility and month."""

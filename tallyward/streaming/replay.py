@@ -1,64 +1,106 @@
 """Backfill a streaming job from stored tables, delivery by delivery in order of `received_on`.
 
-The job is stopped after each delivery and resumed for the next, as under a scheduler. A later replay
-into the same output folder delivers only the days that are new.
+The job is stopped after each delivery and resumed for the next, as under a scheduler. A later replay into the
+same output folder delivers every row that has not been delivered yet, whatever its day.
+
+The inbox has a folder `replay=<n>/delivery=<k>` for each delivery, all written in one pass over the input.
 """
 
 from collections.abc import Callable
-from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.operators.skew import source_bytes, spread
 from tallyward.runtime import files
-from tallyward.runtime.threads import concurrently
+from tallyward.stores.batches import AppendTable
 from tallyward.stores.export_files import write_export_files
 from tallyward.streaming.job import StreamJob, watch_entries, watch_exports
 
-DELIVERIES = 3
+MIN_DELIVERIES = 3
+MAX_DELIVERY_BYTES = 1 << 30
 _MIN_FILE_ROWS = 40_000
 
 
-def replay_entries(job: StreamJob, entries: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed a job with entries as Parquet files, and return its result."""
-    # Entries tend to be stored in order of arrival, so a delivery could be too few files to occupy all cores.
-    cores = entries.sparkSession.sparkContext.defaultParallelism
-    file_rows = max(_MIN_FILE_ROWS, entries.count() // (deliveries * cores))
-
-    def deliver(rows: DataFrame, folder: str) -> None:
-        rows.selectExpr(*job.columns).write.option("maxRecordsPerFile", file_rows).mode("overwrite").parquet(folder)
-
-    return _replay(job, entries, deliveries, deliver, watch_entries)
-
-
-def replay_exports(job: StreamJob, value_files: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed a job with archived exports as JSON files, and return its result."""
-    return _replay(job, value_files, deliveries, write_export_files, watch_exports)
-
-
-def _replay(job: StreamJob, rows: DataFrame, deliveries: int, deliver: Callable, watch: Callable) -> DataFrame:
-    """Each delivery gets a folder named after its last day. The job reads the complete ones while the next arrives."""
-    spark, inbox = job.output.spark, job.output.path("inbox")
-    delivered = files.list_names(spark, f"{inbox}/_delivered")
-
-    def catch_up() -> None:
-        if delivered:
-            job.catch_up(watch(spark, inbox + "/{" + ",".join(delivered) + "}"))
-
-    def undelivered() -> DataFrame:
-        return rows.where(f"received_on > DATE '{delivered[-1]}'") if delivered else rows
-
-    for last_day in _last_days(undelivered(), deliveries):
-        delivery = undelivered().where(F.col("received_on") <= last_day)
-        concurrently(spark, [catch_up, partial(deliver, delivery, f"{inbox}/{last_day}")])
-        files.touch(spark, f"{inbox}/_delivered/{last_day}")
-        delivered.append(str(last_day))
-    catch_up()
+def replay_entries(job: StreamJob, entries: DataFrame, max_bytes: int = MAX_DELIVERY_BYTES) -> DataFrame:
+    """Feed a job with entries as Parquet files, about `max_bytes` of input at a time, and return its result.
+
+    Entries have no id, so a row counts as new as often as it occurs more often than in earlier deliveries.
+    """
+    rows = entries.select(*dict.fromkeys([*job.columns, "received_on"]))
+    ledger = AppendTable(job.output, "delivered_days", "received_on DATE, rows BIGINT, checksum DECIMAL(38, 0)")
+    row_bytes = source_bytes(rows) / max(1, rows.count())
+    if replays := ledger.batches():
+        days = _day_totals(rows).exceptAll(ledger.read().groupBy("received_on").sum("rows", "checksum"))
+        on_changed_days = F.col("received_on").isin(days.agg(F.collect_list("received_on")).first()[0])
+        inbox = job.output.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+        delivered = inbox.parquet(*(_folder(job, replay) for replay in replays))
+        rows = rows.where(on_changed_days).exceptAll(delivered.where(on_changed_days))
+
+    numbered, delivery_rows = _with_delivery(rows, max_bytes / max(1, row_bytes))
+    if delivery_rows:
+        # Entries tend to be stored in order of arrival, so a delivery could be too few files to occupy all cores.
+        file_rows = max(_MIN_FILE_ROWS, delivery_rows // job.output.spark.sparkContext.defaultParallelism)
+        writer = numbered.write.options(maxRecordsPerFile=file_rows, partitionOverwriteMode="static")
+        writer.parquet(_folder(job, len(replays)), "overwrite", "delivery")
+        ledger.commit(_day_totals(rows), len(replays))
+    return _work_off(job, ledger.batches(), watch_entries)
+
+
+def replay_exports(job: StreamJob, value_files: DataFrame, max_bytes: int = MAX_DELIVERY_BYTES) -> DataFrame:
+    """Feed a job with archived exports as JSON files, each `file_id` once, and return its result."""
+    ledger = AppendTable(job.output, "delivered_files", "file_id BIGINT")
+    replay, row_bytes = len(ledger.batches()), source_bytes(value_files) / max(1, value_files.count())
+    new_files = value_files.join(ledger.read(), "file_id", "anti")
+    numbered, delivery_rows = _with_delivery(new_files, max_bytes / max(1, row_bytes))
+    if delivery_rows:
+        write_export_files(spread(numbered, "file_id"), _folder(job, replay), ["delivery"])
+        ledger.commit(new_files, replay)
+    return _work_off(job, ledger.batches(), watch_exports)
+
+
+def _folder(job: StreamJob, replay: int) -> str:
+    return job.output.path(f"inbox/replay={replay}")
+
+
+def _day_totals(rows: DataFrame) -> DataFrame:
+    """The number of each day's rows and the sum of their hashes."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    high, low = (F.sum(half).cast("decimal(19, 0)") for half in (F.shiftright(row_hash, 40), row_hash % (1 << 24)))
+    checksum = (high * (1 << 40) + low).cast("decimal(38, 0)")
+    return rows.groupBy("received_on").agg(F.count("*").alias("rows"), checksum.alias("checksum"))
+
+
+def _with_delivery(rows: DataFrame, max_rows: float) -> tuple[DataFrame, int]:
+    """Add `delivery`, and tell how many rows one holds. Small days share a delivery; a large day gets several."""
+    days = sorted(rows.groupBy(F.unix_date("received_on")).count().collect())
+    total = sum(count for _, count in days)
+    limit, plan, delivery, filled = max(1, int(max_rows)), [], 0, 0
+    for day, count in days:
+        if filled and (filled + count > limit or filled >= total / MIN_DELIVERIES):
+            delivery, filled = delivery + 1, 0
+        parts = (count - 1) // limit + 1
+        plan.append({"_day": day, "_first": delivery, "_parts": parts})
+        delivery, filled = delivery + parts - 1, filled + count
+    if not plan:
+        return rows, 0
+    # One row per day, so the calendar bounds this broadcast.
+    by_day = F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(plan)))
+    part = F.when(F.col("_parts") > 1, F.pmod(F.xxhash64(*rows.columns), "_parts")).otherwise(0)
+    planned = rows.join(by_day, F.unix_date("received_on") == F.col("_day"))
+    return planned.select(*rows.columns, (F.col("_first") + part).alias("delivery")), total // (delivery + 1)
+
+
+def _work_off(job: StreamJob, replays: list[int], watch: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """Run the job once for each delivery that it has not finished yet."""
+    spark, finished = job.output.spark, job.output.path("inbox/_finished")
+    done = set(files.list_names(spark, finished))
+    for replay in replays:
+        names = files.list_names(spark, _folder(job, replay))
+        for delivery in sorted(int(name.removeprefix("delivery=")) for name in names if name.startswith("delivery=")):
+            if f"{replay}-{delivery}" not in done:
+                # Given as a pattern, the folder need not hold the files of the job's earlier batches.
+                job.catch_up(watch(spark, f"{_folder(job, replay)}/{{delivery={delivery}}}"))
+                files.touch(spark, f"{finished}/{replay}-{delivery}")
     return job.result()
-
-
-def _last_days(rows: DataFrame, deliveries: int) -> list[date]:
-    """Split the days on which rows were received evenly, and return the last day of each part."""
-    days = rows.agg(F.sort_array(F.collect_set("received_on"))).first()[0]
-    return sorted({days[(len(days) * part - 1) // deliveries] for part in range(1, deliveries + 1)}) if days else []

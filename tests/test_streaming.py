@@ -6,6 +6,7 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
+from tallyward.operators.skew import source_bytes
 from tallyward.sources.tables import ENTRY_SCHEMA
 from tallyward.streaming.anomaly_alerts import AnomalyAlerts
 from tallyward.streaming.completeness import LiveCompleteness
@@ -17,9 +18,10 @@ from tallyward.streaming.job import watch_entries, watch_exports
 from tallyward.streaming.latest_values import LatestValues
 from tallyward.streaming.overdue_reports import OverdueReports
 from tallyward.streaming.period_close import PeriodClose
+from tallyward.streaming.replay import replay_entries
 from tests.messy_tables import value_export
 from tests.stops import stopping_before
-from tests.support import arrow_table, assert_rows, entry
+from tests.support import arrow_table, assert_rows, element, entry
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -98,11 +100,40 @@ def test_a_day_split_over_batches_is_judged_as_a_whole(feed, tables, output):
     assert job.quarantine.read().count() == 1
 
 
-def test_a_second_replay_delivers_only_the_new_days(spark, make_tables, output):
-    entries = [entry(received_on=JANUARY), entry(received_on=MARCH)]
-    stream_delivery_gate(spark, make_tables(entries[:1]).folder, output.root)
-    result = stream_delivery_gate(spark, make_tables(entries).folder, output.root)
-    assert_rows(result.select("received_on", "entry_count"), [(JANUARY, 1), (MARCH, 1)])
+@pytest.mark.parametrize("digits", [20, 45, 400])
+def test_a_corrected_typo_of_any_size_leaves_no_trace(feed, make_tables, output, digits):
+    tables = make_tables(data_elements=[element("visits", "NUMBER")])
+    job = CorrectedVolumes(output, tables.elements, tables.units)
+    assert feed(job, entry("7"), entry("9" * digits, unit="f2")).first().volume == float("9" * digits)
+    assert feed(job, entry("5", unit="f2", last_updated="2024-03-01")).first().volume == 12.0
+
+
+def test_a_second_replay_delivers_every_new_row_once_whatever_its_day(spark, make_tables, output):
+    first = [entry(received_on=FEBRUARY), entry(received_on=MARCH)]
+    folder = make_tables([*first, first[1], entry("2", received_on=MARCH), entry(received_on=JANUARY)]).folder
+    stream_delivery_gate(spark, make_tables(first).folder, output.root)
+    for marker in ("/delivered_days/", "/_finished/"):
+        with stopping_before(marker):
+            stream_delivery_gate(spark, folder, output.root)
+    for _ in range(2):
+        result = stream_delivery_gate(spark, folder, output.root)
+        assert_rows(result.select("received_on", "entry_count"), [(JANUARY, 1), (FEBRUARY, 1), (MARCH, 3)])
+
+
+def test_a_second_replay_delivers_every_new_export_once_whatever_its_day(spark, make_tables, output):
+    days = enumerate([MARCH, MARCH, JANUARY])
+    exports = [{"file_id": n, "received_on": day, "json_text": value_export([entry("4")])} for n, day in days]
+    for known in (exports[:1], exports, exports):
+        result = stream_files_to_fact(spark, make_tables(value_files=known).folder, output.root)
+        assert_rows(result.select("row_count"), [(len(known),)])
+
+
+def test_a_replay_takes_as_many_batches_as_its_size_needs(make_tables, output):
+    tables = make_tables([entry(received_on=JANUARY), *(entry(str(n), received_on=MARCH) for n in range(199))])
+    job = DeliveryGate(output, tables.elements, tables.combos, tables.units)
+    result = replay_entries(job, tables.entries, max_bytes=source_bytes(tables.entries) // 4 + 1)
+    assert_rows(result.select("received_on", "entry_count"), [(JANUARY, 1), (MARCH, 199)])
+    assert len(job.verdicts.batches()) == 5
 
 
 def test_a_month_is_published_once_and_stays_frozen(feed, tables, output):
