@@ -1,6 +1,7 @@
 """Shingle sets of texts, and the MinHash half-keys of tensored banding."""
 
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -9,11 +10,30 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyward.llm.batches import chunks, mix, offsets_of, run_starts, text_function, word_hashes
+from tallyward.llm.batches import chunks, mix, run_starts, text_function, word_hashes
+
+PARITY_WORDS = 16
 
 _SHINGLES_PER_STEP = 2048
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Two texts are linked if the Jaccard similarity of their sets of `words`-word shingles reaches `threshold`."""
+
+    threshold: float = 0.8
+    words: int = 5
+
+    def reached(self, shared: Column, union: Column) -> Column:
+        """Whether `shared / union` reaches the threshold, in whole numbers so that an exact tie does."""
+        ratio = Fraction(self.threshold).limit_denominator(1_000_000)
+        return shared.cast("long") * ratio.denominator >= union * ratio.numerator
+
+    def links(self, shared: Column, size: Column, other_size: Column) -> Column:
+        """Whether sets of these sizes are linked if they have `shared` shingles in common."""
+        return self.reached(shared, size + other_size - shared)
+
+
 @dataclass(frozen=True)
 class TensoredBanding:
     """Two collections of `half_keys` keys, each key made of `rows` minhashes.
@@ -79,14 +99,21 @@ def sketch(text: Column, width: int, banding: TensoredBanding) -> Column:
 
 
 def shingles(text: Column, width: int) -> Column:
-    """A text's shingle set as an array."""
+    """A text's `shingles`, and a `parity` mask in which each of them flips one bit.
+
+    Two sets differ in at least as many shingles as their masks do in bits.
+    """
+
+    def parity(hashes: np.ndarray) -> np.ndarray:
+        bits = 64 * PARITY_WORDS
+        return np.packbits(np.bincount(hashes % bits, minlength=bits) % 2).view(np.int64)
 
     def shingle_arrays(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts, width)
-        offsets = offsets_of([len(one) for one in sets]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+        sets = [one.view(np.int64) for one in shingle_sets(texts, width)]
+        columns = [pa.array(values, pa.list_(pa.int64())) for values in (sets, map(parity, sets))]
+        return pa.StructArray.from_arrays(columns, ["shingles", "parity"])
 
-    return text_function(shingle_arrays, "array<long>")(text)
+    return text_function(shingle_arrays, "shingles array<long>, parity array<long>")(text)
 
 
 def shared_shingles(text: Column, other_text: Column, width: int) -> Column:

@@ -6,38 +6,25 @@ costs work in proportion to its size:
 1. Documents with equal shingle sets are represented by the one with the least id.
 2. In every hash table, each member of a bucket is compared with the bucket's least member, on full sets.
 3. If that leaves a bucket in several components, its members go through an exact prefix filter, which finds
-   every remaining link between components.
+   every remaining link between components. A crowd there is first gathered around its most typical members.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
+import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyward.llm import prefix_filter
 from tallyward.llm.columns import unused_name
 from tallyward.llm.components import components_of, with_component
 from tallyward.llm.membership import KeySet
-from tallyward.llm.minhash import TensoredBanding, shared_shingles, shingles, sketch
+from tallyward.llm.minhash import Similarity, TensoredBanding, shared_shingles, shingles, sketch
 from tallyward.operators.skew import broadcast_if_small, lookup
 from tallyward.runtime.scratch import stage
 
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts are linked if the Jaccard similarity of their sets of `words`-word shingles reaches `threshold`."""
-
-    threshold: float = 0.8
-    words: int = 5
-
-    def reached(self, shared: Column, union: Column) -> Column:
-        """Whether `shared / union` reaches the threshold, in whole numbers so that an exact tie does."""
-        ratio = Fraction(self.threshold).limit_denominator(1_000_000)
-        return shared.cast("long") * ratio.denominator >= union * ratio.numerator
-
-    def links(self, shared: Column, size: Column, other_size: Column) -> Column:
-        """Whether sets of these sizes are linked if they have `shared` shingles in common."""
-        return self.reached(shared, size + other_size - shared)
+# With more comparisons than this per entry of the prefix filter, it is cheaper to gather around hubs first,
+# for as long as that halves them.
+_CROWD = 16
 
 
 def near_duplicate_groups(
@@ -122,9 +109,16 @@ def _linked_sets(stars: DataFrame, texts: DataFrame, similarity: Similarity) ->
     components = components_of(_confirmed(stars, texts, similarity))
 
     unsettled = texts.join(broadcast_if_small(_unsettled_members(stars, components)), "id")
-    unsettled = unsettled.select("id", "component", "size", shingles(F.col("text"), similarity.words).alias("shingles"))
-    pairs = stage(_pairs_across_components(stage(unsettled), similarity))
-    if pairs.isEmpty():
+    unsettled = unsettled.withColumn("set", shingles(F.col("text"), similarity.words))
+    entries = prefix_filter.prefix_entries(stage(unsettled.select("id", "component", "size", "set.*")), similarity)
+    entries = prefix_filter.viable_entries(entries, similarity)
+    earlier = math.inf
+    while _CROWD < (partners := prefix_filter.partners_per_entry(entries)) < earlier / 2:
+        pairs, earlier = stage(prefix_filter.hub_candidates(entries, similarity)), partners
+        components = components_of(_confirmed(pairs, texts, similarity).union(components))
+        entries = stage(with_component(entries.drop("component"), components, "id", "component"))
+        entries = prefix_filter.viable_entries(entries, similarity)
+    if not partners or (pairs := stage(prefix_filter.all_candidates(entries, similarity))).isEmpty():
         return components
     return components_of(_confirmed(pairs, texts, similarity).union(components))
 
@@ -145,47 +139,3 @@ def _unsettled_members(stars: DataFrame, components: DataFrame) -> DataFrame:
     crowded = stage(with_component(crowded, components, "b", "component"))
     divided = crowded.where("component != component_a").select("a").distinct()
     return lookup(crowded, divided, ["a"], "semi").selectExpr("b AS id", "component", "size_b AS size").distinct()
-
-
-def _pairs_across_components(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of members of different components, among them all that are linked.
-
-    The rarest shingle that two linked sets share is in the prefix of both. Under each shingle, the members
-    of its largest component are never paired with each other.
-    """
-    prefixes = stage(_prefixes(members, similarity))
-    holders = prefixes.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.min("size").alias("size"))
-    contested = holders.groupBy("shingle").agg(
-        F.max(F.struct("n", "component"))["component"].alias("largest"),
-        F.min("size").alias("least_size"),
-        F.count("*").alias("components"),
-    )
-    viable = lookup(prefixes, contested.where("components > 1"), ["shingle"], "inner")
-    viable = stage(viable.where(similarity.links(F.col("remaining"), F.col("size"), F.col("least_size"))))
-
-    strays = viable.where("component != largest").selectExpr(
-        "shingle", "id AS b", "component AS component_b", "size AS size_b", "remaining AS remaining_b"
-    )
-    return (
-        lookup(viable, strays, ["shingle"], "inner")
-        .where("component = largest OR component < component_b")
-        .where(similarity.links(F.least("remaining", "remaining_b"), F.col("size"), F.col("size_b")))
-        .selectExpr("id AS a", "b", "size AS size_a", "size_b")
-        .distinct()
-    )
-
-
-def _prefixes(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member's rarest shingles among those that another component has too.
-
-    `remaining` counts such a shingle and the member's commoner ones. It bounds the overlap with any set whose
-    rarest shared shingle this is (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
-    """
-    held = members.select("id", "component", "size", F.explode("shingles").alias("shingle"))
-    spread = held.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.expr("min(component) < max(component) AS far")
-    )
-    shared = lookup(held, stage(spread.where("far").drop("far")), ["shingle"], "inner")
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "shingle")
-    ranked = shared.withColumn("remaining", F.row_number().over(commonest_first)).drop("holders")
-    return ranked.where(similarity.reached(F.col("remaining"), F.col("size")))

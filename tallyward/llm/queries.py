@@ -10,9 +10,10 @@ from tallyward.llm.columns import word_count
 from tallyward.llm.identifiers import DIRECT_IDENTIFIERS
 from tallyward.llm.language_id import identify_languages, train_language_classifier
 from tallyward.llm.language_model import score_texts, train_language_model
+from tallyward.llm.minhash import Similarity
 from tallyward.llm.mixing import rake, sample_mixture, tempered_weights
 from tallyward.llm.multi_index import build_multi_index, nearest_neighbours
-from tallyward.llm.near_duplicates import Similarity, near_duplicate_groups
+from tallyward.llm.near_duplicates import near_duplicate_groups
 from tallyward.llm.packing import bucket_pieces, decompose
 from tallyward.llm.sanitization import sanitize
 from tallyward.llm.topics import keyword_topic

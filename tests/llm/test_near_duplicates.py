@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyward.llm import queries
+from tallyward.llm import near_duplicates, queries
 from tallyward.llm.components import components_of
 from tallyward.llm.membership import KeySet
-from tallyward.llm.minhash import TensoredBanding, shingle_sets
-from tallyward.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from tallyward.llm.minhash import Similarity, TensoredBanding, shingle_sets
+from tallyward.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tallyward.runtime.workers import ship_with_tasks
 from tests.llm.corpus import TEXTS, ascii_words, numbered, prose, with_clashing_columns
 from tests.support import assert_rows, frame, rows_of
@@ -91,6 +91,24 @@ def test_no_link_is_lost_when_all_sets_share_one_bucket(spark, nothing_is_small)
     assert_rows(result.drop("n_rows"), plain_groups(dict(enumerate(texts)), "0.85"))
 
 
+@pytest.mark.parametrize("has_original", [True, False])
+def test_a_crowd_of_variants_that_are_just_too_different_is_not_paired_up(spark, monkeypatch, has_original):
+    chance, compared, confirm = random.Random(6), [], near_duplicates._confirmed
+    words = [f"w{n}" for n in range(600)]
+    edits = [set(chance.sample(range(5, 595, 5), 8)) for _ in range(400)]
+    texts = [" ".join(f"edit{n}" if at in edits[n] else word for at, word in enumerate(words)) for n in range(400)]
+    texts += [" ".join(words)] * has_original
+
+    def count_and_confirm(pairs, *others):
+        compared.append(pairs.count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", count_and_confirm)
+    result = near_duplicate_groups(numbered(spark, texts), Similarity(0.85))
+    assert_rows(result.drop("n_rows"), plain_groups(dict(enumerate(texts)), "0.85"))
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_odd_rows_and_an_exact_tie(spark):
     words, long_text = [f"w{n}" for n in range(25)], prose(random.Random(1), 200_000)
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Two words"), (6, "two\tWORDS"), (7, "words two")]
