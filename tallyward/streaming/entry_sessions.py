@@ -1,6 +1,6 @@
 """Keep each account's data entry sessions up to date, although a late entry may join two of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.model import REQUIRED_FIELDS
@@ -14,50 +14,62 @@ from tallyward.streaming.job import StreamJob
 from tallyward.streaming.replay import replay_entries
 
 _ACTIVITY_SCHEMA = """
-    account STRING, slot BIGINT, unit_uid STRING, first_edit TIMESTAMP, last_edit TIMESTAMP, edits BIGINT"""
+    account STRING, slot BIGINT, unit_uid STRING, first_edit TIMESTAMP, last_edit TIMESTAMP, edits BIGINT,
+    stretch BIGINT"""
 _SESSION_SCHEMA = """
     account STRING, session_start TIMESTAMP, session_end TIMESTAMP,
     row_count BIGINT, unit_count BIGINT, is_current BOOLEAN"""
+# Activity is stored by stretches of this many time slots: 90 days at the usual pause.
+_SLOTS_PER_STRETCH = 4320
 
 
 class EntrySessions(StreamJob):
-    """Logs condensed activity, and rebuilds an account's sessions from the first one that a batch can reach."""
+    """Logs condensed activity, and rebuilds only the sessions that a batch touches, from their own activity."""
 
     columns = [*REQUIRED_FIELDS, "stored_by", "last_updated"]
 
     def __init__(self, output: OutputFolder, pause_minutes: int = sessions.MAX_PAUSE_MINUTES):
         super().__init__(output)
         self.pause_minutes = pause_minutes
-        self.activity = AppendTable(output, "edit_activity", _ACTIVITY_SCHEMA)
+        self.activity = AppendTable(output, "edit_activity", _ACTIVITY_SCHEMA, ["stretch"])
         self.sessions = UpsertTable(output, "entry_sessions", _SESSION_SCHEMA, ["account", "session_start"])
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        self.activity.commit(sessions.edit_activity(rows, self.pause_minutes), batch)
-        reach = F.expr(f"min(first_edit) - INTERVAL {self.pause_minutes} MINUTES AS since")
-        touched = self.activity.read_batches([batch]).groupBy("account").agg(reach)
-        reachable = (
-            self.sessions.read(before=batch, where=f"unix_seconds(session_end) >= {_earliest_second(touched)}")
-            .join(broadcast_if_small(touched), "account")
-            .where("is_current AND session_end >= since")
-        )
-        with cached(reachable) as outdated:
-            starts = touched.union(outdated.select("account", "session_start"))
-            horizons = starts.groupBy("account").agg(F.min("since").alias("since"))
-            recent = (
-                self.activity.read()
-                .where(F.col("slot") >= _earliest_second(starts) // (60 * self.pause_minutes))
-                .transform(lookup, horizons, ["account"], "inner")
-                .where("first_edit >= since")
-            )
-            rebuilt = sessions.entry_sessions(recent, self.pause_minutes).withColumn("is_current", F.lit(True))
-            self.sessions.commit(self.sessions.superseding(outdated, rebuilt, "is_current"), batch)
+        edits = sessions.edit_activity(rows, self.pause_minutes)
+        self.activity.commit(edits.withColumn("stretch", _stretch(F.col("slot"))), batch)
+        new_slots = self.activity.read_batches([batch]).select("account", "slot")
+        in_reach = new_slots.withColumn("slot", F.expr("explode(sequence(slot - 1, slot + 1))")).distinct()
+        with cached(self._sessions_in(in_reach, batch)) as outdated:
+            slots = new_slots.union(outdated.select("account", F.explode(F.sequence(*self._end_slots())))).distinct()
+            nearby = self.activity.read().where(F.col("stretch").isin(_stretches_of(slots)))
+            rebuilt = sessions.entry_sessions(lookup(nearby, slots, ["account", "slot"], "semi"), self.pause_minutes)
+            changes = self.sessions.superseding(outdated, rebuilt.withColumn("is_current", F.lit(True)), "is_current")
+            self.sessions.commit(changes, batch)
+
+    def _end_slots(self) -> list[Column]:
+        """A session's first and last slot. It has edits in each slot between them, and no other session has."""
+        return [F.floor(F.unix_seconds(end) / (60 * self.pause_minutes)) for end in ("session_start", "session_end")]
+
+    def _sessions_in(self, slots: DataFrame, batch: int) -> DataFrame:
+        """The sessions that held any of these slots of their account before the batch."""
+        first, last = self._end_slots()
+        stretches = F.lit(_stretches_of(slots)).cast("array<long>")
+        is_near = F.exists(stretches, lambda stretch: stretch.between(_stretch(first), _stretch(last)))
+        nearby = self.sessions.read(before=batch, where=is_near).where("is_current")
+        by_slot = nearby.withColumn("slot", F.explode(F.sequence(first, last)))
+        return by_slot.join(broadcast_if_small(slots), ["account", "slot"], "semi").drop("slot").distinct()
 
     def result(self) -> DataFrame:
         return self.sessions.read().where("is_current").drop("is_current", "batch")
 
 
-def _earliest_second(rows: DataFrame) -> int:
-    return rows.selectExpr("coalesce(unix_seconds(min(since)), 0)").first()[0]
+def _stretch(slot: Column) -> Column:
+    return F.floor(slot / _SLOTS_PER_STRETCH)
+
+
+def _stretches_of(slots: DataFrame) -> list[int]:
+    """The calendar bounds their number."""
+    return slots.agg(F.collect_set(_stretch(F.col("slot")))).first()[0]
 
 
 def stream_entry_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
