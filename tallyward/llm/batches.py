@@ -63,6 +63,10 @@ def chunks(texts: pa.Array, size: int = MEGABYTE) -> Iterator[pa.Array]:
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     for first, end in pairwise([*run_starts(starts // size), len(texts)]):
         yield texts.slice(first, end - first)
+    if starts.max(initial=0) >= size:
+        # Workers outlive their tasks, and would otherwise keep their peak memory while they idle.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[..., Column]:

@@ -23,7 +23,7 @@ from tallyward.runtime.workers import broadcast_object
 
 MAX_SHARDS_PER_BUCKET = 100_000
 
-_TEXT_BYTES_PER_STEP = 32 * MEGABYTE
+_TEXT_BYTES_PER_STEP = 4 * MEGABYTE
 _STORED_BYTES_PER_SHARD = 64 * MEGABYTE
 _MIN_SHARDS_PER_BUCKET = 1024
 
