@@ -43,8 +43,11 @@ def scan_licenses(
 
     def notices(texts: pa.Array) -> pa.Array:
         known_passages = {}
-        with_cues = pc.if_else(pc.match_substring_regex(texts, CUE), texts, None).to_pylist()
-        found = [index.value.notices(text, min_similarity, known_passages) if text else [] for text in with_cues]
+        has_cue = pc.match_substring_regex(texts, CUE).to_pylist()
+        found = [
+            index.value.notices(text.as_py(), min_similarity, known_passages) if is_worth_reading else []
+            for text, is_worth_reading in zip(texts, has_cue)
+        ]
         return pa.array(found, pa.list_(pa.struct({"license": pa.string(), "similarity": pa.float64()})))
 
     scanned = files.select(

@@ -76,8 +76,8 @@ def test_the_nearest_licence_file_hands_down(spark, nothing_is_small):
 def test_odd_rows_and_tied_licence_files(spark):
     rows = [(1, "r", "LICENSE-MIT", MIT), (2, "r", "LICENSE-GPL", GPL), (2, "r", "LICENSE-GPL", GPL)]
     rows += [(None, "r", "a", None), (4, "r", "", ""), (5, None, "a", "x"), (6, "r", None, "x"), (7, None, None, MIT)]
-    rows += [(8, "r", "long", "zug wur dof.\n" * 100_000 + MIT)]
-    result = scan_licenses(with_clashing_columns(frame(spark, FILES, rows))).select("doc_id", "license")
-    licenses = ["MIT", "GPL-3.0", "GPL-3.0", "GPL-3.0", "GPL-3.0", None, None, "MIT", "MIT"]
+    rows += [(8, "r", "long", "zug wur dof.\n" * 100_000 + MIT), (9, "r", "after the long one", MIT)]
+    result = scan_licenses(with_clashing_columns(frame(spark, FILES, rows).coalesce(1))).select("doc_id", "license")
+    licenses = ["MIT", "GPL-3.0", "GPL-3.0", "GPL-3.0", "GPL-3.0", None, None, "MIT", "MIT", "MIT"]
     assert_rows(result, [(row[0], name) for row, name in zip(rows, licenses)])
     assert scan_licenses(frame(spark, FILES, [])).isEmpty()
