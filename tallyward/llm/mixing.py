@@ -40,10 +40,16 @@ class Mixture:
 
 
 def tempered_weights(
-    docs: DataFrame, dimension: str, exponent: float, tokens_column: str = "n_tokens", max_values: int = 1000
+    docs: DataFrame,
+    dimension: str,
+    exponent: float,
+    max_boost: float = math.inf,
+    max_values: int = 1000,
+    tokens_column: str = "n_tokens",
 ) -> Weights:
     """Weights in proportion to a power of each value's tokens: 1 keeps the shares, and 0 makes them equal.
 
+    No value gets more than `max_boost` times its share of the tokens, since small ones have little to give.
     The `max_values` largest values get a weight of their own. All others share that of `None` with null.
     """
     value = F.col(dimension).cast("string").alias("value")
@@ -52,7 +58,12 @@ def tempered_weights(
     named = totals.where("value IS NOT NULL OR is_total = 1").orderBy(F.desc("tokens"), "value")
     tokens = dict(named.select("value", "tokens").limit(max_values + 1).collect())
     tokens[None] = tokens.pop(None, 0) - sum(tokens.values())
-    return {name: float(count) ** exponent for name, count in tokens.items() if count > 0}
+    weights = {name: float(count) ** exponent for name, count in tokens.items() if count > 0}
+    left = claimed = whole = sum(weights.values())
+    for name, claim in sorted(weights.items(), key=lambda item: tokens[item[0]] / item[1]):
+        weights[name] = min(claim * (left / claimed), whole * max_boost * tokens[name] / sum(tokens.values()))
+        left, claimed = left - weights[name], claimed - claim
+    return weights
 
 
 def rake(

@@ -24,6 +24,8 @@ from tallyward.runtime.scratch import stage
 # The target share of a value is proportional to its tokens to this power: sources are evened out most.
 MIXING_EXPONENTS = {"source": 0.5, "lang": 0.7, "topic": 0.9}
 MIXING_BUDGET = 0.6
+# With that budget, no value is asked for more than nine tenths of its tokens.
+MIXING_MAX_BOOST = 1.5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,7 +71,9 @@ def draw_balanced(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     described = docs.withColumns({"topic": keyword_topic(F.col("text")), "n_tokens": word_count(F.col("text"))})
     described = stage(described if keep_text else described.drop("text"))
     totals = stage(described.groupBy(*MIXING_EXPONENTS).agg(F.sum("n_tokens").alias("n_tokens")))
-    targets = {name: tempered_weights(totals, name, exponent) for name, exponent in MIXING_EXPONENTS.items()}
+    targets = {
+        name: tempered_weights(totals, name, exponent, MIXING_MAX_BOOST) for name, exponent in MIXING_EXPONENTS.items()
+    }
     drawn = sample_mixture(described, rake(totals, targets, MIXING_BUDGET))
     return drawn.withColumn("kept", F.col("copies") > 0).drop("copies")
 

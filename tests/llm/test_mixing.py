@@ -73,6 +73,11 @@ def test_small_values_share_one_tempered_weight(spark):
     assert tempered_weights(frame(spark, SIZED, []), "source", 0.5) == {}
 
 
+def test_what_small_values_cannot_give_goes_to_the_others(spark):
+    docs = frame(spark, SIZED, [(1, "web", None, 70), (2, "books", None, 29), (3, "rare", None, 1)])
+    assert tempered_weights(docs, "source", 0, max_boost=2) == pytest.approx({"web": 1.47, "books": 1.47, "rare": 0.06})
+
+
 def test_odd_rows_get_a_rate(spark):
     rows = [(1, "web", "en", 30), (1, "web", "en", 30), (None, None, "en", 40), (3, "web", "en", None)]
     rows += [(4, "web", "en", 0), (5, "web", None, 100)]
@@ -96,5 +101,8 @@ def test_the_query_evens_out_the_sample(spark, sample_dir):
     rows = queries.balanced_mixture(spark, sample_dir).toPandas()
     assert len(rows) == queries.read_table(spark, sample_dir, "documents").count()
     for dimension, exponent in queries.MIXING_EXPONENTS.items():
-        weights = rows.groupby(dimension).n_tokens.sum() ** exponent
-        assert shares(rows, dimension, "rate") == pytest.approx((weights / weights.sum()).to_dict(), abs=1e-3)
+        natural = rows.groupby(dimension).n_tokens.sum() / rows.n_tokens.sum()
+        weights, limits = natural**exponent, queries.MIXING_MAX_BOOST * natural
+        for _ in range(100):
+            weights /= weights.clip(upper=limits).sum()
+        assert shares(rows, dimension, "rate") == pytest.approx(weights.clip(upper=limits).to_dict(), abs=1e-3)
