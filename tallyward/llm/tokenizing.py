@@ -1,4 +1,4 @@
-"""Byte-level BPE for whole batches of texts, which encodes each distinct word of a batch only once."""
+"""Byte-level BPE for whole batches of texts, which spares the tokenizer the words that it has seen before."""
 
 import json
 import os
@@ -6,13 +6,16 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyward.llm.batches import byte_view, offsets_of, run_starts, to_binary
+from tallyward.llm.batches import MEGABYTE, byte_view, offsets_of, run_starts, to_binary
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _BYTES_PER_CALL = 2048
+# A worker remembers the first words it meets, which include all common ones, up to this size.
+_REMEMBERED_BYTES = 6 * MEGABYTE
 
 
 class BatchEncoder:
@@ -30,15 +33,26 @@ class BatchEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and their offsets. A null text has no ids."""
         content, offsets = byte_view(texts)
         cuts = _safe_cuts(content, offsets)
         words = to_binary(content, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        encoded = self._ids_of(words.dictionary).take(words.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy()
+        new_words = words.filter(places < 0)
+        ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+        places = np.where(places < 0, len(self._words) + np.cumsum(places < 0) - 1, places)
+        if self._words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Words that cannot merge with their neighbours share a call to the tokenizer."""
         content, offsets = byte_view(words)

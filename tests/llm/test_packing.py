@@ -27,8 +27,8 @@ def plain_ids(encoder: BatchEncoder, text: str | None) -> list[int]:
 def test_encoding_distinct_words_equals_encoding_whole_texts(encoder):
     chance = random.Random(1)
     splinters = [*"     \n\t\r\x00\x1c\x7f\x85\xa0\u2029\u3000aZ7'.éÿж中😀", "'s", "'ll", "the", "<|endoftext|>", "\n\n"]
-    for _ in range(3):
-        texts = [None, "", *("".join(chance.choices(splinters, k=chance.randint(0, 30))) for _ in range(4000))]
+    for count in (0, 4000, 4000, 4000):
+        texts = [None, "", *("".join(chance.choices(splinters, k=chance.randint(0, 30))) for _ in range(count))]
         ids, offsets = encoder.encode(pa.array(texts))
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [plain_ids(encoder, text) for text in texts]
 
