@@ -82,19 +82,15 @@ class AggregationJob(StreamJob):
     output_mode = "update"
     table: UpsertTable
 
-    def present(self, groups: DataFrame) -> DataFrame:
-        """The rows to store for the groups that a batch changed."""
-        return groups
-
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         with preferring(stream.sparkSession, _STATE_ON_DISK):
             return super().start(stream, **trigger)
 
     def update(self, rows: DataFrame, batch: int) -> None:
         with cached(rows) as groups:
-            # The state only advances when all of it is read, which a repeated batch or a join may not do.
+            # The state only advances when all of it is read, which a repeated batch would not do.
             groups.count()
-            self.table.commit(self.present(groups), batch)
+            self.table.commit(groups, batch)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("batch")

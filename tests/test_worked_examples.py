@@ -187,6 +187,23 @@ def unresolved_uid_worklist():
     return {"data_values": entries, "org_unit_files": pages}, expected
 
 
+@example
+def org_unit_history():
+    snapshots = [
+        (JANUARY, [unit("a", name="Draft"), unit("b"), unit(None)]),
+        (JANUARY, [unit("a", name="A")]),
+        (FEBRUARY, [unit("a", name="A", code="new")]),
+        (APRIL, [unit("a", name="Renamed"), unit("b")]),
+    ]
+    pages = archive(*((day, unit_export(units)) for day, units in snapshots), (MARCH, "{"))
+    return {"org_unit_files": pages}, [
+        ("a", JANUARY, APRIL, False, "A", None, None, None),
+        ("a", APRIL, None, True, "Renamed", None, None, None),
+        ("b", JANUARY, FEBRUARY, False, None, None, None, None),
+        ("b", APRIL, None, True, None, None, None, None),
+    ]
+
+
 @example
 def org_ancestor_closure():
     units = [unit("a", parent="b"), unit("b", parent="a"), unit("c", parent="a"), *[unit("d", parent="gone")] * 2]
