@@ -63,13 +63,17 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 60% of the tokens so that sources, languages and topics are more even, and give each document's fate."""
-    return draw_balanced(read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
+    return draw_balanced(stage(with_topic_and_tokens(docs).drop("text")))
 
 
-def draw_balanced(docs: DataFrame, keep_text: bool = False) -> DataFrame:
-    """Add `topic`, `n_tokens` (words), the calibrated `rate` and whether the document is `kept` in the mixture."""
-    described = docs.withColumns({"topic": keyword_topic(F.col("text")), "n_tokens": word_count(F.col("text"))})
-    described = stage(described if keep_text else described.drop("text"))
+def with_topic_and_tokens(docs: DataFrame) -> DataFrame:
+    """Add the `topic` by keywords, and the number of words as `n_tokens`."""
+    return docs.withColumns({"topic": keyword_topic(F.col("text")), "n_tokens": word_count(F.col("text"))})
+
+
+def draw_balanced(described: DataFrame) -> DataFrame:
+    """To rows `with_topic_and_tokens`, add the calibrated `rate` and whether they are `kept` in the mixture."""
     totals = stage(described.groupBy(*MIXING_EXPONENTS).agg(F.sum("n_tokens").alias("n_tokens")))
     targets = {
         name: tempered_weights(totals, name, exponent, MIXING_MAX_BOOST) for name, exponent in MIXING_EXPONENTS.items()
