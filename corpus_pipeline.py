@@ -12,7 +12,7 @@ from tallyward.llm.identifiers import DIRECT_IDENTIFIERS, NUMBERS_IN_A_ROW
 from tallyward.llm.language_id import UNDETERMINED, identify_languages, train_language_classifier
 from tallyward.llm.near_duplicates import drop_near_duplicates
 from tallyward.llm.packing import bucket_pieces, decompose
-from tallyward.llm.queries import draw_balanced, read_table
+from tallyward.llm.queries import draw_balanced, read_table, with_topic_and_tokens
 from tallyward.llm.sanitization import DisclosurePolicy, sanitize
 from tallyward.runtime.scratch import stage
 
@@ -43,7 +43,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample towards more even sources, languages and topics. Null counts as one more value; wordless texts go."""
-    return draw_balanced(docs.select(DOCUMENT_COLUMNS), keep_text=True).where("kept").select(DOCUMENT_COLUMNS)
+    drawn = draw_balanced(with_topic_and_tokens(docs.select(DOCUMENT_COLUMNS)))
+    return drawn.where("kept").select(DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
