@@ -13,9 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.batches import GOLDEN, byte_view, from_binary, mix, to_binary
+from tallyward.llm.batches import GOLDEN, byte_view, from_binary, mix, run_starts, to_binary
 from tallyward.runtime.scratch import stage
 
+REQUESTS = "block long, shard long, keys binary"
+
 _WORDS_PER_SHARD = 1 << 16
 _MIN_WORDS_PER_SHARD = 16
 _KEYS_PER_TASK = 1 << 21
@@ -65,6 +67,23 @@ class FilterLayout:
         least = np.ceil(self.base ** (np.arange(self.top_level + 1) - _ROUNDING))
         return np.append(0.0, np.sqrt(least[:-1] * np.maximum(least[1:] - 1, least[:-1])))[levels]
 
+    def request(self, block: int, keys: np.ndarray) -> pa.RecordBatch:
+        """The rows with which a block asks `LogFrequencyFilter.answer` about its keys."""
+        keys = keys[self._by_shard(keys)]
+        shards = self.shard_of(keys)
+        firsts = run_starts(shards)
+        columns = [np.full(len(firsts), block), shards[firsts], to_binary(keys, np.append(firsts, len(keys)))]
+        return pa.record_batch(columns, ["block", "shard", "keys"])
+
+    def answered_levels(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+        """The level of each key, from the answers to its `request`."""
+        levels = np.empty(len(keys), np.uint8)
+        levels[self._by_shard(keys)] = from_binary(answers.sort_by("shard")["levels"], np.uint8)
+        return levels
+
+    def _by_shard(self, keys: np.ndarray) -> np.ndarray:
+        return np.argsort(self.shard_of(keys).astype(np.min_scalar_type(self.shards)), kind="stable")
+
     def _bits(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
         hashes = mix(keys + np.uint64(level * int(GOLDEN) % 2**64)).view(np.int64)
         mask = _TWO_BITS.take(hashes & 4095) | _TWO_BITS.take(hashes >> 12 & 4095) | _TWO_BITS.take(hashes >> 24 & 4095)
@@ -119,7 +138,7 @@ class LogFrequencyFilter:
             levels = to_binary(layout.levels(words, content.view(np.uint64)), offsets // 8)
             return pa.table({"block": asked["block"], "shard": asked["shard"], "levels": levels})
 
-        asked = requests.withColumn("group", F.col("block") % groups).groupBy("shard", "group")
+        asked = requests.withColumn("group", F.pmod(F.xxhash64("block"), F.lit(groups))).groupBy("shard", "group")
         copies = self.table.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1))))
         answers = asked.cogroup(copies.groupBy("shard", "group"))
         return answers.applyInArrow(probe, "block long, shard long, levels binary")

@@ -7,7 +7,7 @@ The model interpolates after Witten and Bell, down to unigrams with additive smo
 Every figure in it is read from the filter by repeated membership probes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,16 +17,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.batches import MEGABYTE, chunks, from_binary, offsets_of, run_starts, to_binary
+from tallyward.llm.batches import MEGABYTE, chunks, offsets_of
 from tallyward.llm.bloom import FilterLayout, LogFrequencyFilter
-from tallyward.llm.ngrams import Vocabulary, contexts_of, count_ngrams, count_words, ngram_keys, tokens_of
+from tallyward.llm.ngrams import Vocabulary, count_ngrams, count_words, figure_keys, tokens_of
+from tallyward.llm.sharded_probes import Scoring, score_by_shards
 from tallyward.operators.skew import lookup
 from tallyward.runtime.scratch import stage
 
 PSEUDO_COUNT = 0.1
 
-_TEXT_BYTES_PER_BLOCK = 4 * MEGABYTE
-_BYTES_PER_TOKEN = 5
 _SCORES = "n_tokens long, score double, n_frequent long, frequent_gain double, other_tokens array<long>"
 
 
@@ -89,9 +88,12 @@ def score_texts(
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     vocabulary, layout = model.vocabulary, model.counts.layout
     total = vocabulary.tokens + PSEUDO_COUNT * (vocabulary.size + 1)
-    scorer = _Scorer(model.order, model.min_count, layout, total, vocabulary.frequent)
-    probed = _with_broadcast_filter if layout.size_in_bytes <= max_broadcast_bytes else _with_sharded_filter
-    scored = probed(rows, model.counts, scorer, f"id {rows.dtypes[0][1]}, {_SCORES}")
+    score = _Scorer(model.min_count, layout, total, vocabulary.frequent).score
+    schema = f"id {rows.dtypes[0][1]}, {_SCORES}"
+    if layout.size_in_bytes <= max_broadcast_bytes:
+        scored = _score_by_broadcast(rows, model, score, schema)
+    else:
+        scored = score_by_shards(rows, model.counts, vocabulary.frequent, model.order, score, schema)
     scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
 
     rare = lookup(scored.select("row", F.explode("other_tokens").alias("key")), vocabulary.counts, ["key"], "inner")
@@ -111,24 +113,13 @@ def score_texts(
 class _Scorer:
     """What a task needs besides the filter's bits."""
 
-    order: int
     min_count: int
     layout: FilterLayout
     unigram_total: float
     frequent: Broadcast
 
-    def keys(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct keys to probe, and for each figure of each token the place of its key among them."""
-        keys = [tokens]
-        for contexts in contexts_of(tokens, offsets, self.order):
-            keys += [ngram_keys(contexts, tokens), contexts, ~contexts]
-        places, distinct = pd.factorize(np.concatenate(keys))
-        return distinct, places.reshape(len(keys), -1)
-
-    def score(self, ids: pa.Array, texts: pa.Array, levels_of: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
-        tokens, offsets = tokens_of(texts)
-        keys, places = self.keys(tokens, offsets)
-        count, *figures = self.layout.counts(levels_of(keys))[places]
+    def score(self, ids: pa.Array, tokens: np.ndarray, offsets: np.ndarray, levels: np.ndarray) -> pa.RecordBatch:
+        count, *figures = self.layout.counts(levels)
         probability = np.minimum((count + PSEUDO_COUNT) / self.unigram_total, 1)
         for stored, mass, escape in zip(figures[::3], figures[1::3], figures[2::3]):
             # No n-gram is commoner than its parts, which rules out most false hits.
@@ -147,48 +138,20 @@ class _Scorer:
         return pa.record_batch([ids, np.diff(offsets), score, frequent, gain, other_tokens], names)
 
 
-def _with_broadcast_filter(rows: DataFrame, counts: LogFrequencyFilter, scorer: _Scorer, schema: str) -> DataFrame:
-    words = rows.sparkSession.sparkContext.broadcast(counts.words())
+def _score_by_broadcast(rows: DataFrame, model: BloomLanguageModel, score: Scoring, schema: str) -> DataFrame:
+    words = rows.sparkSession.sparkContext.broadcast(model.counts.words())
+    layout, order = model.counts.layout, model.order
+
+    def levels(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        places, distinct = pd.factorize(figure_keys(tokens, offsets, order).ravel())
+        return layout.levels(words.value, distinct)[places].reshape(-1, len(tokens))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for texts in chunks(batch["text"]):
                 ids, done = batch["id"].slice(done, len(texts)), done + len(texts)
-                yield scorer.score(ids, texts, lambda keys: scorer.layout.levels(words.value, keys))
+                tokens, offsets = tokens_of(texts)
+                yield score(ids, tokens, offsets, levels(tokens, offsets))
 
     return rows.mapInArrow(scores, schema)
-
-
-def _with_sharded_filter(rows: DataFrame, counts: LogFrequencyFilter, scorer: _Scorer, schema: str) -> DataFrame:
-    """Each block of texts asks every shard once about its distinct keys, and is scored with the answers."""
-    rows = stage(rows.withColumn("row", F.monotonically_increasing_id()).withColumn("bytes", F.octet_length("text")))
-    total_bytes = rows.agg(F.zeroifnull(F.sum("bytes")) + _BYTES_PER_TOKEN * F.count("*")).first()[0]
-    block = F.pmod(F.xxhash64("row"), F.lit(total_bytes // _TEXT_BYTES_PER_BLOCK + 1))
-
-    def in_shard_order(keys: np.ndarray) -> np.ndarray:
-        return np.lexsort([keys, scorer.layout.shard_of(keys)])
-
-    def ask(texts: pa.Table) -> pa.Table:
-        keys, _ = scorer.keys(*tokens_of(texts["text"].combine_chunks()))
-        keys = keys[in_shard_order(keys)]
-        shards = scorer.layout.shard_of(keys)
-        firsts = run_starts(shards)
-        blocks = pa.repeat(texts["block"][0], len(firsts))
-        return pa.table(
-            {"block": blocks, "shard": shards[firsts], "keys": to_binary(keys, np.append(firsts, len(keys)))}
-        )
-
-    def scores(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        def levels_of(keys: np.ndarray) -> np.ndarray:
-            levels = np.empty(len(keys), np.uint8)
-            levels[in_shard_order(keys)] = from_binary(answers.sort_by("shard")["levels"], np.uint8)
-            return levels
-
-        return pa.table(scorer.score(texts["id"].combine_chunks(), texts["text"].combine_chunks(), levels_of))
-
-    requests = rows.select(block.alias("block"), "text").groupBy("block")
-    requests = requests.applyInArrow(ask, "block long, shard long, keys binary")
-    answers = counts.answer(requests, expected_keys=total_bytes // _BYTES_PER_TOKEN * scorer.order)
-    blocks = rows.select(block.alias("block"), "id", "text").groupBy("block")
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(scores, schema)

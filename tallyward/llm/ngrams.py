@@ -57,17 +57,33 @@ def ngram_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(mix(~contexts) + tokens.astype(np.uint32))
 
 
+def figure_keys(tokens: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
+    """A column per token: its own key, then by context length those of the n-gram, the context's mass and escape."""
+    keys = [tokens]
+    for contexts in contexts_of(tokens, offsets, order):
+        keys += [ngram_keys(contexts, tokens), contexts, ~contexts]
+    return np.stack(keys)
+
+
 @dataclass(frozen=True)
 class FrequentWords:
-    """The exact counts of the commonest tokens, in memory."""
+    """The exact counts of the commonest tokens, in memory, from the highest count down."""
 
     index: pd.Index
     counts: np.ndarray
     is_complete: bool
 
+    @property
+    def tokens(self) -> np.ndarray:
+        return self.index.to_numpy().view(np.uint64)
+
+    def rank(self, tokens: np.ndarray) -> np.ndarray:
+        """The place of each token; -1 if it is not among these."""
+        return self.index.get_indexer(tokens.view(np.int64))
+
     def count(self, tokens: np.ndarray) -> np.ndarray:
         """The count of each token; 0 if it is not among these."""
-        places = self.index.get_indexer(tokens.view(np.int64))
+        places = self.rank(tokens)
         return np.where(places < 0, 0, self.counts[places]) if len(self.counts) else np.zeros(len(tokens), np.int64)
 
 
@@ -98,7 +114,7 @@ def count_words(texts: DataFrame, max_frequent: int) -> Vocabulary:
     for _, least, words, occurrences in sorted(magnitudes.collect(), reverse=True):
         tokens, size = tokens + occurrences, size + words
         least_frequent = least if size <= max_frequent else least_frequent
-    head = counts.where(F.col("count") >= least_frequent).toArrow()
+    head = counts.where(F.col("count") >= least_frequent).toArrow().sort_by([("count", "descending")])
     frequent = FrequentWords(pd.Index(head["key"].to_numpy()), head["count"].to_numpy(), size <= max_frequent)
     return Vocabulary(counts, tokens, size, broadcast_object(texts.sparkSession, frequent))
 
