@@ -10,6 +10,7 @@ import numpy as np
 
 # Every template holds one of these, so a passage without any is no notice.
 CUE = r"(?i)licen[sc]|copyright|public domain|creative commons|\bcc[ -]?(by|0)\b"
+UNRECOGNISED = "NOASSERTION"
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _SENTENCE_END = re.compile(r"\n|(?<=[.;])\s")
@@ -25,6 +26,14 @@ def _terms(words: list[str]) -> Counter:
     return Counter([*words, *pairwise(words)])
 
 
+def _is_other_version(words: list[str], template: list[str]) -> bool:
+    """Whether the words give a version in the way that the template does, but never the template's own."""
+    own = [(lead, word) for lead, word in pairwise(template) if word[0].isdigit()]
+    leads = {"version", "v", *(lead for lead, _ in own)}
+    gives_version = any(lead in leads and word[0].isdigit() for lead, word in pairwise(words))
+    return bool(own) and gives_version and not any(version in words for _, version in own)
+
+
 class TemplateIndex:
     """The unit TF-IDF vectors of `(licence, text)` templates, as posting lists by word and word pair.
 
@@ -35,7 +44,7 @@ class TemplateIndex:
     def __init__(self, templates: Sequence[tuple[str, str]]):
         templates = sorted(templates)
         self.licenses = [name for name, _ in templates]
-        texts = [_words(text) for _, text in templates]
+        self.texts = texts = [_words(text) for _, text in templates]
         self.longest = max(map(len, texts), default=0)
         users = Counter(
             term for term, _ in {(t, name) for name, words in zip(self.licenses, texts) for t in _terms(words)}
@@ -50,14 +59,14 @@ class TemplateIndex:
         self.postings = {term: tuple(map(np.array, zip(*entries))) for term, entries in postings.items()}
 
     def best_match(self, words: list[str]) -> tuple[float, str]:
-        """The highest cosine to a template and its licence, the first in alphabetical order on a tie."""
-        cosines = np.zeros(len(self.licenses))
-        for term, weight in self._unit_vector(words).items():
-            if term in self.postings:
-                templates, weights = self.postings[term]
-                cosines[templates] += weight * weights
-        cosines = cosines.round(9)
-        return float(cosines.max()), self.licenses[cosines.argmax()]
+        """The highest cosine to a template and its licence, the first in alphabetical order on a tie.
+
+        Another version of a licence has other terms. It is `UNRECOGNISED`, and its number is not held against it.
+        """
+        cosine, nearest = self._nearest(words)
+        if not _is_other_version(words, self.texts[nearest]):
+            return cosine, self.licenses[nearest]
+        return max(cosine, self._nearest([word for word in words if not word[0].isdigit()])[0]), UNRECOGNISED
 
     def notices(self, text: str, min_similarity: float, known_passages: dict) -> list[dict]:
         """Each `license` that some passage of the text matches, with its best `similarity`, best first.
@@ -72,6 +81,15 @@ class TemplateIndex:
                 found[name] = max(similarity, found.get(name, 0))
         return [{"license": name, "similarity": found[name]} for name in sorted(found, key=lambda n: (-found[n], n))]
 
+    def _nearest(self, words: list[str]) -> tuple[float, int]:
+        cosines = np.zeros(len(self.licenses))
+        for term, weight in self._unit_vector(words).items():
+            if term in self.postings:
+                templates, weights = self.postings[term]
+                cosines[templates] += weight * weights
+        cosines = cosines.round(9)
+        return float(cosines.max()), int(cosines.argmax())
+
     def _unit_vector(self, words: list[str]) -> dict:
         weights = {t: (1 + math.log(n)) * self.idf.get(t, self.unseen_idf) for t, n in _terms(words).items()}
         norm = math.hypot(*weights.values())

@@ -12,6 +12,7 @@ _NAMES = {
     "Apache-2.0": ("the Apache License, Version 2.0",),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
+    "BSL-1.0": ("the Boost Software License, Version 1.0",),
     "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
     "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
     "CC-BY-NC-ND-4.0": (
@@ -25,12 +26,19 @@ _NAMES = {
     "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC0-1.0": ("the CC0 1.0 Universal public domain dedication",),
+    "EPL-1.0": ("the Eclipse Public License, version 1.0",),
+    "EPL-2.0": ("the Eclipse Public License, version 2.0",),
+    "GFDL-1.2": ("the GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("the GNU Free Documentation License, Version 1.3",),
+    "GPL-1.0": ("the GNU General Public License, version 1",),
     "GPL-2.0": ("the GNU General Public License, version 2", "the GNU GPLv2 license"),
     "GPL-3.0": ("the GNU General Public License, version 3", "the GNU GPLv3 license"),
     "ISC": ("the ISC License",),
+    "LGPL-2.0": ("the GNU Library General Public License, version 2",),
     "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the GNU LGPLv3 license"),
     "MIT": ("the MIT License",),
+    "MPL-1.1": ("the Mozilla Public License, version 1.1",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
     "Unlicense": ("the Unlicense",),
 }
@@ -40,6 +48,10 @@ _GNU = (
     "License as published by the Free Software Foundation, either version {} of the License, or (at your option) "
     "any later version."
 )
+_GNU_DOCUMENTATION = (
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+    "Documentation License, Version {} or any later version published by the Free Software Foundation."
+)
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
@@ -62,12 +74,16 @@ _HEADERS = {
         f"{_BSD} Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
         "or promote products derived from this software without specific prior written permission."
     ),
+    "GFDL-1.2": _GNU_DOCUMENTATION.format("1.2"),
+    "GFDL-1.3": _GNU_DOCUMENTATION.format("1.3"),
+    "GPL-1.0": _GNU.format("General", "1"),
     "GPL-2.0": _GNU.format("General", "2"),
     "GPL-3.0": _GNU.format("General", "3"),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
+    "LGPL-2.0": _GNU.format("Library General", "2"),
     "LGPL-2.1": _GNU.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU.format("Lesser General", "3"),
     "MIT": (

@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm.batches import text_function
-from tallyward.llm.license_matching import CUE, TemplateIndex
+from tallyward.llm.license_matching import CUE, UNRECOGNISED, TemplateIndex
 from tallyward.llm.license_templates import TEMPLATES
 from tallyward.operators.skew import lookup
 from tallyward.runtime.scratch import stage
 from tallyward.runtime.workers import broadcast_object
 
-UNRECOGNISED = "NOASSERTION"
-
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*(\.[0-9]+)*)?(\.(txt|md|rst|html|lesser))?$"
 _NOTICES = "array<struct<license: string, similarity: double>>"
 
@@ -32,8 +30,9 @@ def scan_licenses(
     licences that a file names, best match first, and that one is its `license`, with its `similarity` and the
     `origin` `own`. A file that names none has `inherited` the licence of the best-matching licence file
     (`LICENSE`, `COPYING` and the like) in the nearest directory above it that has one; `license_path` says
-    which. A licence file that matches nothing gives `NOASSERTION`, and still hides those further up.
-    Other files have the origin `none` and nulls. Ties go to the first licence, then path, in alphabetical order.
+    which. A licence file that matches nothing, like a notice of a version that has no template, gives
+    `NOASSERTION` and still hides the licences further up. Other files have the origin `none` and nulls. Ties go
+    to the first licence, then path, in alphabetical order.
 
     Every row is returned, repeated or not. Texts of any length are read whole, and a null or empty one names
     no licence. A file without a repo or path neither inherits nor hands down. Other columns are ignored, and

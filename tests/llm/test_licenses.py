@@ -36,6 +36,9 @@ def test_every_template_is_found_as_a_wrapped_comment_above_code(spark):
         ("Distributed under the GNU General Public License version 2.", ["GPL-2.0"]),
         ("Photos are licensed under CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
         (f"{MIT}\nzug wur dof gol\n{GPL}", ["GPL-3.0", "MIT"]),
+        ("Licensed under the Mozilla Public License Version 1.1", ["MPL-1.1"]),
+        ("Licensed under the Apache License, Version 1.1", ["NOASSERTION"]),
+        (GPL.replace("version 3", "version 4"), ["NOASSERTION"]),
         ("Bring your driving license to the front desk.", []),
         ("Licensed under the Frobnitz License.", []),
         ("Copyright 2020 Ann Vale. All rights reserved.", []),
@@ -56,6 +59,7 @@ def test_the_nearest_licence_file_hands_down(spark, nothing_is_small):
         (7, "one", "vendor/LICENSE.md", "Ask us first."),
         (8, "one", "vendor/blob.c", "code"),
         (9, "two", "lib/util.c", "code"),
+        (10, "one", "future.c", GPL.replace("version 3", "version 4")),
     ]
     assert_rows(
         scan_licenses(frame(spark, FILES, rows)).select("doc_id", "license", "origin", "license_path"),
@@ -69,6 +73,7 @@ def test_the_nearest_licence_file_hands_down(spark, nothing_is_small):
             (7, "NOASSERTION", "own", "vendor/LICENSE.md"),
             (8, "NOASSERTION", "inherited", "vendor/LICENSE.md"),
             (9, None, "none", None),
+            (10, "NOASSERTION", "own", "future.c"),
         ],
     )
 
