@@ -26,7 +26,10 @@ from tallyward.llm.vectors import (
 )
 from tallyward.runtime.scratch import stage
 
-_QUERIES_PER_SCAN = 256
+# Every block meets every group of queries, so the larger both are, the fewer copies of them are shuffled.
+_COMPONENTS_PER_TILE = 1 << 21
+_MIN_BLOCK_ROWS = 4096
+_BOUNDS_PER_SCAN = 1 << 20
 _ROWS_PER_READ = 16
 _LONG = np.iinfo(np.int64)
 
@@ -44,14 +47,15 @@ def build_approximation_file(
     rows: DataFrame,
     bits: int = 6,
     sample_rows: int = 10_000,
-    block_rows: int = 4096,
+    block_rows: int | None = None,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> ApproximationFile:
     """Quantise every vector to `bits` bits a component.
 
     Inner cell boundaries are quantiles of at most `sample_rows` vectors; the outer ones are the extremes of
-    all. The sample affects the speed of a search, never its result.
+    all. A block has about `block_rows` rows: by default 16 MB of vectors, or less if cores would be left without
+    one. The sample and the blocks affect the speed of a search, never its result.
 
     Rows without an id and vectors that are null, empty or hold a null or non-finite component take no part. Of
     rows that share an id, the least vector counts. Short vectors are padded with zeros, and other columns ignored.
@@ -70,7 +74,8 @@ def build_approximation_file(
         columns = [np.searchsorted(bounds[1:-1], values) for bounds, values in zip(marks, as_matrix(batch, width).T)]
         return to_binary(np.array(columns, np.uint8).T.ravel(), np.arange(len(batch) + 1) * width)
 
-    blocks = count // block_rows + 1
+    per_core = max(_MIN_BLOCK_ROWS, count // rows.sparkSession.sparkContext.defaultParallelism + 1)
+    blocks = count // (block_rows or min(per_core, _tile_rows(width))) + 1
     block = F.pmod(F.xxhash64("id"), F.lit(blocks))
     entries = vectors.select(
         block.alias("block"), "id", F.arrow_udf(cells, "binary")("vector").alias("cells"), "vector"
@@ -103,7 +108,7 @@ def exact_top_k(
             yield read_until_certain(point, candidates(floors, ceilings, ids != own_id, k), ceilings, vectors, ids, k)
 
     probes, score_type = every_block(queries, index.blocks), "long" if is_whole else "double"
-    found = search_blocks(probes, index.entries, search, k, queries.count(), score_type)
+    found = search_blocks(probes, index.entries, search, k, queries.count(), score_type, _tile_rows(len(marks)))
     return found.withColumnRenamed("id", id_column)
 
 
@@ -113,8 +118,9 @@ def score_bounds(points: np.ndarray, cells: np.ndarray, marks: np.ndarray) -> It
     low, high = marks[:, :-1][components, cells], marks[:, 1:][components, cells]
     # The cells are widened by more than the rounding errors of the products can add up to.
     centres, radii = (low + high) / 2, (high - low) / 2 + 1e-9 * (np.abs(low) + np.abs(high))
-    for start in range(0, len(points), _QUERIES_PER_SCAN):
-        some = points[start : start + _QUERIES_PER_SCAN].astype(np.float64)
+    per_scan = _BOUNDS_PER_SCAN // len(cells) + 1
+    for start in range(0, len(points), per_scan):
+        some = points[start : start + per_scan].astype(np.float64)
         middle, leeway = some @ centres.T, np.abs(some) @ radii.T
         floors, ceilings = middle - leeway, middle + leeway
         if points.dtype.kind == "i":
@@ -144,6 +150,10 @@ def read_until_certain(
     return rows, scores
 
 
+def _tile_rows(width: int) -> int:
+    return _COMPONENTS_PER_TILE // max(1, width) + 1
+
+
 def _inner_products(vectors: np.ndarray, point: np.ndarray) -> np.ndarray:
     """Row by row, so that equal vectors get equal scores wherever they stand."""
     products = (vectors * point).sum(axis=1)

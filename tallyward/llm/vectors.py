@@ -64,16 +64,23 @@ def every_block(queries: DataFrame, blocks: int) -> DataFrame:
 
 
 def search_blocks(
-    probes: DataFrame, entries: DataFrame, search: BlockSearch, k: int, queries: int, score_type: str = "double"
+    probes: DataFrame,
+    entries: DataFrame,
+    search: BlockSearch,
+    k: int,
+    queries: int,
+    score_type: str = "double",
+    group_size: int | None = None,
 ) -> DataFrame:
     """Each query's `k` best entries over all the blocks it probes: `query_id`, `rank`, `id` and `score`.
 
     Both tables have an `id` and a `block`; `queries` is the number of ids in `probes`. A task meets one block
-    with one group of queries, so it holds a bounded amount whatever the sizes of the two tables.
+    with about `group_size` queries (by default `QUERIES_PER_TASK`), so it holds a bounded amount whatever the
+    sizes of the two tables.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    groups = queries // QUERIES_PER_TASK + 1
+    groups = queries // (group_size or QUERIES_PER_TASK) + 1
     dtype = np.int64 if score_type == "long" else np.float64
 
     def best_in_block(asked: pa.Table, block: pa.Table) -> pa.Table:

@@ -40,7 +40,7 @@ def sample_matrix(spark, sample_dir: str) -> np.ndarray:
 
 @pytest.mark.parametrize("schema, bits", [(WHOLE, 2), (REAL, 6)])
 def test_exact_search_equals_brute_force_across_blocks_and_ties(spark, monkeypatch, schema, bits):
-    monkeypatch.setattr(vectors, "QUERIES_PER_TASK", 20)
+    monkeypatch.setattr(va_file, "_COMPONENTS_PER_TILE", 6 * 19)
     matrix = np.random.default_rng(bits).normal(0, 2, (900, 6))
     matrix = matrix.astype(int) if schema == WHOLE else matrix
     matrix[::3] = matrix[0]
@@ -49,6 +49,15 @@ def test_exact_search_equals_brute_force_across_blocks_and_ties(spark, monkeypat
     assert_rows(exact_top_k(index, rows.where("vec_id % 20 = 0")), brute_force(matrix, range(0, 900, 20), 10))
 
 
+def test_wider_vectors_get_blocks_of_fewer_rows(spark, monkeypatch):
+    monkeypatch.setattr(va_file, "_COMPONENTS_PER_TILE", 2000)
+    matrix = np.random.default_rng(5).integers(-9, 9, (300, 40))
+    narrow, wide = (frame(spark, WHOLE, enumerate(part.tolist())) for part in (matrix[:, :4], matrix))
+    index = build_approximation_file(wide)
+    assert (build_approximation_file(narrow).blocks, index.blocks) == (1, 6)
+    assert_rows(exact_top_k(index, wide.where("vec_id % 3 = 0")), brute_force(matrix, range(0, 300, 3), 10))
+
+
 def test_the_cells_bound_every_score_and_rule_out_most_rows():
     matrix = np.random.default_rng(1).normal(size=(4000, 32))
     marks = np.quantile(matrix, np.linspace(0, 1, 65), axis=0).T
