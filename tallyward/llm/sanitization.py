@@ -1,12 +1,12 @@
 """Information-theoretic sanitisation, with built-in functions only.
 
-Masking an identifier is not enough if the words beside it give it away. Following Sánchez and Batet,
+Masking an identifier is not enough if other words of the text give it away. Following Sánchez and Batet,
 "C-sanitized: a privacy model for document redaction and sanitization" (2016), the *disclosure* of entity e
 by term t is the share of e's information content that t carries:
 
     PMI(e; t) / IC(e) = log(p(e, t) / (p(e) p(t))) / -log p(e)
 
-The probabilities are shares of all documents: those that mention e, that hold t, and that hold t near e.
+The probabilities are shares of all documents: those that mention e, that hold t, and that do both.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,6 +25,8 @@ from tallyward.runtime.scratch import stage
 TERM = r"[\p{L}\p{M}\p{N}]+"
 REMOVED = "[REMOVED]"
 
+_ROUNDING = 1e-9
+
 
 def initial_letters(term: Column) -> Column:
     """The class of all terms that begin alike, as postcodes are coarsened: `90210` becomes `90*`."""
@@ -35,14 +37,13 @@ def initial_letters(term: Column) -> Column:
 class DisclosurePolicy:
     """What is protected, and how much a term may say about it.
 
-    A term is near a mention if it is among the `window` terms before or after it, with no other mention in
-    between. It is risky if that happens in `min_support` documents or more and its disclosure exceeds
-    `max_disclosure`. `generalise` maps a lower-case term to a broader one, or to null if there is none.
+    A term is risky for an entity if they share `min_support` documents or more, at any distance, and its
+    disclosure exceeds `max_disclosure`. `generalise` maps a lower-case term to a broader one, or to null if
+    there is none.
     """
 
     identifiers: Sequence[Identifier] = DIRECT_IDENTIFIERS
     max_disclosure: float = 0.9
-    window: int = 5
     min_support: int = 1
     generalise: Callable[[Column], Column] = initial_letters
 
@@ -50,7 +51,7 @@ class DisclosurePolicy:
 def sanitize(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), text_column: str = "text") -> DataFrame:
     """Add `sanitized_text` and the `spans` of the original text that it replaces.
 
-    Each identifier becomes a placeholder such as `[EMAIL]`. A term that is risky for an entity near it is
+    Each identifier becomes a placeholder such as `[EMAIL]`. A term that is risky for any entity of its document is
     generalised throughout that document, or removed if the broader term is risky too. Spans are
     `(kind, start, end)` in code points: the identifiers by kind, then the terms with the kind `term`.
 
@@ -65,11 +66,13 @@ def sanitize(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), tex
         .withColumn("mentions", merged(F.col("spans")))
     ).withColumn("text", F.col("row")[text_column])
 
-    contexts = stage(_contexts(exposed, policy.window))
-    scores = disclosures(contexts, docs.select(F.col(text_column).alias("text")), policy.generalise)
+    entities, terms = stage(_entities(exposed)), stage(_terms(exposed))
+    contents = entities.unionByName(terms, allowMissingColumns=True)
+    texts = docs.select(F.col(text_column).alias("text"))
+    scores = disclosures(contents, texts, policy.generalise, above=policy.max_disclosure)
     is_risky = (F.col("disclosure") > policy.max_disclosure) & (F.col("together") >= policy.min_support)
     risky = stage(scores.where(is_risky).select("entity", "term"))
-    edits = _term_edits(exposed, stage(_replacements(contexts, risky, policy.generalise)))
+    edits = _term_edits(exposed, stage(_replacements(entities, terms, risky, policy.generalise)))
 
     result = unused_name(docs, "result")
     changed = exposed.join(edits, "key", "left").select("row.*", _rewritten().alias(result))
@@ -78,57 +81,73 @@ def sanitize(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), tex
     return docs.where(F.size(spans) == 0).withColumns(unchanged).union(changed)
 
 
-def disclosures(contexts: DataFrame, texts: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
-    """The `disclosure` of each `entity` by each `term` near it, and by the broader form of that term.
+def disclosures(
+    contents: DataFrame, texts: DataFrame, generalise: Callable[[Column], Column], above: float | None = None
+) -> DataFrame:
+    """The `disclosure` of each `entity` by each `term` of its documents, and by the broader form of that term.
 
-    `contexts` has a row for each document `key`, `entity` and `term` near it; `texts` is the whole corpus.
-    An entity that every document mentions has no information to disclose, and gets nulls.
+    Each row of `contents` says that the document `key` holds an `entity`, a `term` or both; `texts` is the whole
+    corpus. Pairs whose term is too common for a disclosure over `above` are never formed. An entity that every
+    document mentions has no information to disclose, and gets nulls.
     """
-    both_forms = F.explode(F.array_compact(F.array("term", generalise(F.col("term")))))
-    pairs = contexts.select("key", "entity", both_forms.alias("term"))
-    pairs = stage(pairs.groupBy("entity", "term").agg(F.count_distinct("key").alias("together")))
-    entities = contexts.groupBy("entity").agg(F.count_distinct("key").alias("with_entity"))
+    mentions = stage(contents.where("entity IS NOT NULL").select("key", "entity").distinct())
+    mentions = lookup(mentions, stage(mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))), ["entity"])
 
+    both_forms = F.explode(F.array_compact(F.array("term", generalise(F.col("term")))))
+    terms = stage(contents.where("term IS NOT NULL").select("key", both_forms.alias("term")).distinct())
     vocabulary = let(
-        F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0)),
-        lambda terms: F.array_union(terms, F.transform(terms, lambda term: generalise(term))),
+        _vocabulary(F.col("text")), lambda own: F.array_union(own, F.transform(own, lambda term: generalise(term)))
     )
-    wanted = KeySet(pairs.select("term").distinct()).bitmap.likely(texts.select(F.explode(vocabulary).alias("term")))
-    terms = stage(wanted.groupBy("term").agg(F.count("*").alias("with_term")))
+    wanted = KeySet(terms.select("term").distinct()).bitmap.likely(texts.select(F.explode(vocabulary).alias("term")))
+    terms = lookup(terms, stage(wanted.groupBy("term").agg(F.count("*").alias("with_term"))), ["term"])
+
+    information = F.log(F.lit(texts.count()) / F.col("with_entity"))
+    pairs = terms.join(mentions, "key")
+    if above is not None:
+        # A term discloses most if all of the entity's documents hold it. One that fails even then cannot pass.
+        commonest = F.col("with_entity") * F.exp((1 - above) * information)
+        pairs = pairs.where(F.zeroifnull("with_term") <= commonest * (1 + _ROUNDING))
+    counted = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("together"))
 
     # A term that is glued to an identifier is part of a longer word in the corpus count.
     certainty = F.col("together") / F.greatest("with_term", "together")
-    information = F.log(F.lit(texts.count()) / F.col("with_entity"))
-    counted = lookup(lookup(pairs, terms, ["term"]), entities, ["entity"])
     return counted.select(
         "entity", "term", "together", (1 + F.try_divide(F.log(certainty), information)).alias("disclosure")
     )
 
 
-def _contexts(exposed: DataFrame, window: int) -> DataFrame:
-    """The terms near each mention; a null term if there is none."""
-    text, mentions = F.col("text"), F.col("mentions")
+def _vocabulary(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))
 
-    def near(terms: Column, mention: Column) -> Column:
-        before, after = F.get(terms, mention), F.get(terms, mention + 1)
-        return F.array_union(F.slice(F.reverse(before), 1, window), F.slice(after, 1, window))
 
-    surroundings = let(
-        F.transform(gaps(text, mentions), lambda gap: F.regexp_extract_all(gap, F.lit(TERM), 0)),
-        lambda terms: F.transform(
-            substrings(text, mentions["start"], mentions["end"]),
-            lambda entity, at: F.struct(F.xxhash64(F.lower(entity)).alias("entity"), near(terms, at).alias("terms")),
-        ),
-    )
-    terms = exposed.select("key", F.inline(surroundings)).select(
-        "key", "entity", F.explode_outer("terms").alias("term")
-    )
-    return terms.withColumn("term", F.lower("term"))
+def _entities(exposed: DataFrame) -> DataFrame:
+    """The entities of each document.
+
+    Entities with the same documents have the same scores, so one stands for them all. A long list of
+    addresses then meets its terms once, and not once per address.
+    """
+    mentions = F.col("mentions")
+    named = exposed.select("key", F.explode(substrings(F.col("text"), mentions["start"], mentions["end"])))
+    entities = stage(named.select("key", F.xxhash64(F.lower("col")).alias("entity")).distinct())
+    digests = entities.groupBy("entity").agg(F.bit_xor(F.xxhash64("key")).alias("documents"))
+    representatives = stage(digests.groupBy("documents").agg(F.min("entity").alias("entity")).select("entity"))
+    return lookup(entities, representatives, ["entity"], "semi")
+
+
+def _terms(exposed: DataFrame) -> DataFrame:
+    """The distinct terms of each document: those that the corpus count sees, and those glued to a mention."""
+    outside = F.regexp_extract_all(F.array_join(gaps(F.col("text"), F.col("mentions")), " "), F.lit(TERM), 0)
+    terms = F.array_union(_vocabulary(F.col("text")), F.transform(outside, lambda term: F.lower(term)))
+    return exposed.select("key", F.explode(terms).alias("term"))
 
 
-def _replacements(contexts: DataFrame, risky: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
+def _replacements(
+    entities: DataFrame, terms: DataFrame, risky: DataFrame, generalise: Callable[[Column], Column]
+) -> DataFrame:
     """What each risky term of each document is replaced with."""
-    found = lookup(contexts, risky, ["entity", "term"], "semi").withColumn("broader", generalise(F.col("term")))
+    # By term first: joined by entity, each document of a common entity would meet the risky terms of all the others.
+    found = lookup(terms, risky, ["term"], "inner").join(broadcast_if_small(entities), ["key", "entity"], "semi")
+    found = stage(found).withColumn("broader", generalise(F.col("term")))
     broader = risky.select("entity", F.col("term").alias("broader"), F.lit(True).alias("still_risky"))
     safe_form = F.when(F.count("still_risky") == 0, F.col("broader"))
     judged = lookup(found, broader, ["entity", "broader"]).groupBy("key", "term", "broader")

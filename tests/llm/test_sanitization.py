@@ -4,7 +4,9 @@ import hashlib
 import math
 import random
 import re
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyward.llm import queries
@@ -69,17 +71,60 @@ def test_risky_terms_are_generalised_or_else_removed(spark, nothing_is_small):
     clean = [f"the clinic of number {n}" for n in range(30)]
     result = sanitize(numbered(spark, [exposed, *clean]))
     changed, *others = result.orderBy("doc_id").collect()
-    assert changed.sanitized_text == "😀 the th* clinic of [REMOVED]: [EMAIL]; the clinic of the clinic of th*, faraway"
+    assert changed.sanitized_text == "😀 the th* clinic of [REMOVED]: [EMAIL]; the clinic of the clinic of th*, [REMOVED]"
     assert [(kind, exposed[start:end]) for kind, start, end in changed.spans] == [
         ("email", "ann@example.org"),
         ("term", "Thistlewood"),
         ("term", "Qux"),
         ("term", "thistlewood"),
+        ("term", "faraway"),
     ]
     assert [(row.sanitized_text, row.spans) for row in others] == [(text, []) for text in clean]
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))
 
 
+def test_a_term_counts_at_any_distance_from_its_entity(spark):
+    filler = "the " * 5_000
+    texts = ["zorblax ann@example.org", f"zorblax {filler}ann@example.org", f"ann@example.org 10.0.0.1 {filler}zorblax"]
+    result = sanitize(numbered(spark, texts + ["the zoo"] * 20)).where("doc_id < 3").select("sanitized_text")
+    assert_rows(result, [("zo* [EMAIL]",), (f"zo* {filler}[EMAIL]",), (f"[EMAIL] [IP] {filler}zo*",)])
+
+
+@pytest.mark.parametrize("max_disclosure, min_support", [(0.9, 1), (0.6, 2)])
+def test_texts_equal_those_from_scoring_every_pair(spark, nothing_is_small, max_disclosure, min_support):
+    chance = random.Random(3)
+    words = ["".join(chance.choices("abcdefghijklmnop", k=4)) for _ in range(500)]
+    docs = [chance.choices(words, [1 / rank for rank in range(1, 501)], k=30) for _ in range(150)]
+    for doc in docs[:60]:
+        for name in chance.choices(words[-30:], range(1, 31), k=chance.randint(1, 3)):
+            doc += [f"{name}@example.org", f"{name}@example.net", *[name] * (chance.random() < 0.3)]
+        chance.shuffle(doc)
+    holders = defaultdict(set)
+    for at, doc in enumerate(docs):
+        terms = re.findall("[a-z]+", " ".join(doc))
+        for item in (*doc, *terms, *(f"{term[:2]}*" for term in terms)):
+            holders[item].add(at)
+
+    def is_risky(entity: str, term: str) -> bool:
+        together, share = len(holders[entity] & holders[term]), len(holders[entity]) / len(docs)
+        disclosure = math.log(together / len(holders[term]) / share) / -math.log(share)
+        return together >= min_support and disclosure > max_disclosure
+
+    def rewritten(word: str, doc: list[str]) -> str:
+        if "@" in word:
+            return "[EMAIL]"
+        disclosed, broader = [other for other in doc if "@" in other and is_risky(other, word)], f"{word[:2]}*"
+        if not disclosed:
+            return word
+        return "[REMOVED]" if any(is_risky(entity, broader) for entity in disclosed) else broader
+
+    policy = DisclosurePolicy(max_disclosure=max_disclosure, min_support=min_support)
+    result = sanitize(numbered(spark, [" ".join(doc) for doc in docs]), policy)
+    expected = [" ".join(rewritten(word, doc) for word in doc) for doc in docs]
+    assert dict(rows_of(result, "doc_id", "sanitized_text")) == dict(enumerate(expected))
+    assert any("*" in text for text in expected) and any("[REMOVED]" in text for text in expected)
+
+
 def test_a_policy_names_its_own_entities_and_asks_for_support(spark):
     texts = ["Ann Vale takes zorblax", "zorblax for Ann Vale", "Ann Vale likes quinces", *["takes for likes"] * 20]
     policy = DisclosurePolicy([Identifier("name", "Ann Vale")], max_disclosure=0.8, min_support=2)
