@@ -2,8 +2,8 @@
 
 Iterative proportional fitting (Deming and Stephan, 1940) finds one factor per source, language, topic or other
 value. A document's sampling rate is the product of its factors, cut off at the number of repeats allowed.
-Only built-in functions are used. The fit runs on token totals per combination of targeted values, so its size
-is bounded by the targets, whatever the corpus.
+Only built-in functions are used. The fit runs on token totals per combination of targeted values. These stay
+in tables, so a dimension may have any number of values.
 """
 
 import math
@@ -11,19 +11,21 @@ import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyward.llm.columns import unused_name
 from tallyward.operators.skew import lookup
 from tallyward.runtime.scratch import stage
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | DataFrame
 
 _SWEEPS_PER_JOB = 6
 _CELLS_PER_TASK = 100_000
 # The fit has stalled if a job's sweeps leave more than this share of the gap.
 _STALLED = 0.98
+_ROUNDING = 1e-12
 
 
 class UnreachableTargets(UserWarning):
@@ -32,7 +34,7 @@ class UnreachableTargets(UserWarning):
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted `rates` per `cell`, and the largest `gap` left between a target share and the expected one."""
+    """Fitted `rates` per `cell`, and the `gap`: the largest share that one dimension's values lack or exceed in all."""
 
     targets: Mapping[str, Weights]
     rates: DataFrame
@@ -40,30 +42,26 @@ class Mixture:
 
 
 def tempered_weights(
-    docs: DataFrame,
-    dimension: str,
-    exponent: float,
-    max_boost: float = math.inf,
-    max_values: int = 1000,
-    tokens_column: str = "n_tokens",
-) -> Weights:
-    """Weights in proportion to a power of each value's tokens: 1 keeps the shares, and 0 makes them equal.
+    docs: DataFrame, dimension: str, exponent: float, max_boost: float = math.inf, tokens_column: str = "n_tokens"
+) -> DataFrame:
+    """A `weight` per `value` in proportion to a power of its tokens: 1 keeps the shares, and 0 makes them equal.
 
-    No value gets more than `max_boost` times its share of the tokens, since small ones have little to give.
-    The `max_values` largest values get a weight of their own. All others share that of `None` with null.
+    Every value with tokens has a row, null included. None gets more than `max_boost` times its share of the
+    tokens, since small ones have little to give; what they cannot take is shared among the others.
     """
-    value = F.col(dimension).cast("string").alias("value")
-    totals = docs.where(F.col(tokens_column) > 0).select(value, F.col(tokens_column).alias("tokens"))
-    totals = totals.rollup("value").agg(F.sum("tokens").alias("tokens"), F.grouping("value").alias("is_total"))
-    named = totals.where("value IS NOT NULL OR is_total = 1").orderBy(F.desc("tokens"), "value")
-    tokens = dict(named.select("value", "tokens").limit(max_values + 1).collect())
-    tokens[None] = tokens.pop(None, 0) - sum(tokens.values())
-    weights = {name: float(count) ** exponent for name, count in tokens.items() if count > 0}
-    left = claimed = whole = sum(weights.values())
-    for name, claim in sorted(weights.items(), key=lambda item: tokens[item[0]] / item[1]):
-        weights[name] = min(claim * (left / claimed), whole * max_boost * tokens[name] / sum(tokens.values()))
-        left, claimed = left - weights[name], claimed - claim
-    return weights
+    values = docs.where(F.col(tokens_column) > 0).groupBy(F.col(dimension).cast("string").alias("value"))
+    totals = stage(values.agg(F.sum(tokens_column).cast("double").alias("tokens")))
+    claim = F.pow("tokens", float(exponent))
+    tokens, whole = totals.agg(F.sum("tokens"), F.sum(claim)).first()
+    limit = F.col("tokens") * (max_boost * whole / tokens if tokens else 0.0)
+
+    # Each pass scales up the values below their limit, which may bring more of them to it.
+    earlier, scale = 0.0, 1.0
+    while scale > earlier * (1 + _ROUNDING):
+        is_full = claim * scale > limit
+        given, claimed = totals.agg(F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, claim))).first()
+        earlier, scale = scale, (whole - given) / claimed if given and claimed else scale
+    return totals.select("value", F.least(claim * scale, limit).alias("weight"))
 
 
 def rake(
@@ -76,10 +74,11 @@ def rake(
 ) -> Mixture:
     """Fit the rates at which a sample holds `budget` times the tokens of `docs`, in the shares of `targets`.
 
-    `targets` maps each column to the weights of its values. The key `None` stands for null and all values that
-    are not named; without it they have the weight 0 and are never sampled. Weights are scaled to shares among
-    the values that have tokens to give. Sweeps go on until no share is further than `tolerance` from its
-    target. If they stall before that, the result is the last fit, with an `UnreachableTargets` warning.
+    `targets` maps each column to the weights of its values. In a mapping, the key `None` stands for null and all
+    values that are not named. A table has one row per `value` with its `weight`, and null stands only for itself.
+    Values without a weight are never sampled. Weights are scaled to shares among the values that have tokens
+    to give. Sweeps go on until, in each dimension, neither the missing nor the surplus shares add up to more
+    than `tolerance`. If they stall before that, the result is the last fit, with an `UnreachableTargets` warning.
     Repeated rows count each time, rows with null or no tokens not at all, and an empty table gives no rates.
     """
     if not targets or budget <= 0 or max_repeats <= 0:
@@ -89,18 +88,16 @@ def rake(
     count, tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
     tasks = math.ceil((count + 1) / _CELLS_PER_TASK)
     wanted = budget * (tokens or 1.0)
-    cells = _with_goals(cells.coalesce(tasks), targets, wanted).withColumn("factor", F.lit(float(budget)))
+    cells = _with_goals(cells, targets, wanted).coalesce(tasks).withColumn("factor", F.lit(float(budget)))
 
     rate = F.least("factor", F.lit(float(max_repeats)))
-    sampled = [F.sum(F.col("tokens") * rate).over(_same_value(axis)) for axis in range(len(targets))]
-    goals = [F.col("goals")[axis] for axis in range(len(targets))]
-    widest_gap = F.array_max(F.array(*(F.abs(got - goal) / wanted for got, goal in zip(sampled, goals))))
+    sampled = F.sum(F.col("tokens") * rate)
     gap = math.inf
     while True:
-        for got, goal in [*zip(sampled, goals)] * _SWEEPS_PER_JOB:
-            cells = cells.withColumn("factor", F.col("factor") * F.coalesce(F.try_divide(goal, got), F.lit(1)))
-        cells = stage(cells.withColumn("gap", widest_gap)).coalesce(tasks)
-        earlier, gap = gap, cells.agg(F.max("gap")).first()[0] or 0.0
+        for axis in [*range(len(targets))] * _SWEEPS_PER_JOB:
+            cells = _rescaled(cells, axis, sampled, fits_one_task=tasks == 1)
+        cells = stage(cells).coalesce(tasks)
+        earlier, gap = gap, _misplaced_tokens(cells, sampled) / wanted
         if gap <= tolerance or not gap < _STALLED * earlier:
             break
     if gap > tolerance:
@@ -125,30 +122,58 @@ def sample_mixture(
     return rated.withColumns({"rate": F.col(result), "copies": F.floor(F.col(result) + draw)}).drop(result)
 
 
-def _named(weights: Weights) -> list[str]:
-    return [name for name in weights if name is not None]
+def _cell(targets: Mapping[str, Weights]) -> Column:
+    """A row's value in each dimension; null for one that a mapping does not name."""
 
+    def targeted(value: Column, weights: Weights) -> Column:
+        if isinstance(weights, DataFrame):
+            return value
+        return F.when(value.isin([name for name in weights if name is not None]), value)
 
-def _cell(targets: Mapping[str, Weights]) -> Column:
-    """For each dimension, the place of a row's value among the named ones, from 1; 0 for any other value."""
-    places = [
-        F.array_position(F.lit(_named(weights)).cast("array<string>"), F.col(dimension).cast("string"))
-        for dimension, weights in targets.items()
-    ]
-    return F.array(*(F.coalesce(place, F.lit(0)).cast("int") for place in places))
+    return F.array(*(targeted(F.col(dimension).cast("string"), weights) for dimension, weights in targets.items()))
+
+
+def _with_value(cells: DataFrame, axis: int) -> DataFrame:
+    """Add the `value` of one dimension, wrapped in an array so that null joins like any other."""
+    return cells.withColumn("value", F.array(F.col("cell")[axis]))
 
 
-def _same_value(axis: int):
-    return Window.partitionBy(F.col("cell")[axis])
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The positive weights, by wrapped value."""
+    if not isinstance(weights, DataFrame):
+        values, numbers = pa.array(list(weights), pa.string()), pa.array(map(float, weights.values()), pa.float64())
+        weights = spark.createDataFrame(pa.table({"value": values, "weight": numbers}))
+    return weights.where("weight > 0").selectExpr("array(string(value)) AS value", "double(weight) AS weight")
 
 
 def _with_goals(cells: DataFrame, targets: Mapping[str, Weights], wanted: float) -> DataFrame:
     """Keep the cells that may be sampled, and add the tokens wanted of their value in each dimension."""
-    weights = [
-        F.lit([float(named.get(name, 0)) for name in (None, *_named(named))])[F.col("cell")[axis]]
-        for axis, named in enumerate(targets.values())
-    ]
-    cells = cells.where(F.array_min(F.array(*weights)) > 0)
-    values = cells.select("cell", F.posexplode(F.array(*weights))).selectExpr("pos", "cell[pos]", "col").distinct()
+    cells = cells.withColumn("weights", F.array().cast("array<double>"))
+    for axis, weights in enumerate(targets.values()):
+        weighted = lookup(_with_value(cells, axis), _weight_table(cells.sparkSession, weights), ["value"], "inner")
+        cells = weighted.select("cell", "tokens", F.array_append("weights", F.col("weight")).alias("weights"))
+    cells = stage(cells)
+    values = cells.select("cell", F.posexplode("weights")).selectExpr("pos", "cell[pos]", "col").distinct()
     totals = dict(values.groupBy("pos").sum("col").collect())
-    return cells.withColumn("goals", F.array(*(w * wanted / totals.get(axis, 1) for axis, w in enumerate(weights))))
+    goals = [F.col("weights")[axis] * wanted / totals.get(axis, 1) for axis in range(len(targets))]
+    return cells.select("cell", "tokens", F.array(*goals).alias("goals"))
+
+
+def _rescaled(cells: DataFrame, axis: int, sampled: Column, fits_one_task: bool) -> DataFrame:
+    """Scale the factors so that each value of one dimension meets its goal."""
+    if fits_one_task:
+        summed = cells.withColumn("got", sampled.over(Window.partitionBy(F.col("cell")[axis])))
+    else:
+        # A window would bring all cells of a common language or topic into one task.
+        keyed = stage(_with_value(cells, axis))
+        summed = lookup(keyed, stage(keyed.groupBy("value").agg(sampled.alias("got"))), ["value"])
+    correction = F.coalesce(F.try_divide(F.col("goals")[axis], F.col("got")), F.lit(1))
+    return summed.withColumn("factor", F.col("factor") * correction).select(cells.columns)
+
+
+def _misplaced_tokens(cells: DataFrame, sampled: Column) -> float:
+    """The largest total shortfall or surplus of a dimension. Value by value, a long tail would always seem to fit."""
+    values = cells.select("*", F.posexplode("cell").alias("axis", "value")).groupBy("axis", "value")
+    surpluses = values.agg((sampled - F.max(F.get("goals", "axis"))).alias("surplus"))
+    sides = surpluses.groupBy("axis", F.col("surplus") > 0).agg(F.abs(F.sum("surplus")).alias("tokens"))
+    return sides.agg(F.max("tokens")).first()[0] or 0.0

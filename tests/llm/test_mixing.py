@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyward.llm import queries
+from tallyward.llm import mixing, queries
 from tallyward.llm.columns import word_count
 from tallyward.llm.mixing import UnreachableTargets, rake, sample_mixture, tempered_weights
 from tallyward.llm.topics import keyword_topic
@@ -66,16 +66,39 @@ def test_unreachable_targets_are_reported(spark):
     assert_rows(sample_mixture(docs, mixture).select("doc_id", "rate"), [(1, 25 / 90), (2, 1.0)])
 
 
-def test_small_values_share_one_tempered_weight(spark):
+def test_every_value_has_its_own_tempered_weight(spark):
     rows = [(1, "web", None, 60), (2, "web", None, 40), (3, "b", None, 9), (4, "a", None, 9), (5, None, None, 7)]
-    assert tempered_weights(frame(spark, SIZED, rows), "source", 0.5, max_values=2) == {"web": 10, "a": 3, None: 4}
-    assert tempered_weights(frame(spark, SIZED, rows[:1]), "source", 1) == {"web": 60}
-    assert tempered_weights(frame(spark, SIZED, []), "source", 0.5) == {}
+    expected = [("web", 10.0), ("a", 3.0), ("b", 3.0), (None, 7**0.5)]
+    assert_rows(tempered_weights(frame(spark, SIZED, rows), "source", 0.5), expected)
+    assert dict(tempered_weights(frame(spark, SIZED, rows[:1]), "source", 1).collect()) == {"web": 60}
+    assert tempered_weights(frame(spark, SIZED, []), "source", 0.5).isEmpty()
+
+
+def test_a_long_tail_of_sources_is_evened_out(spark):
+    docs = spark.range(0, 10_000, 1, 2).selectExpr(
+        "id AS doc_id", "string(nullif(id, 1)) AS source", "'en' AS lang", "'general' AS topic"
+    )
+    docs = docs.withColumn("n_tokens", F.expr("IF(doc_id = 0, 49995, 10)"))
+    rates = dict(rows_of(queries.draw_balanced(docs), "doc_id", "rate"))
+    hot_share = 49_995**0.5 / (49_995**0.5 + 9_999 * 10**0.5)
+    assert rates.pop(0) == pytest.approx(0.6 * hot_share * 3)
+    assert list(rates.values()) == pytest.approx([0.6 * (1 - hot_share) * 1.5] * 9_999)
+
+
+def test_a_fit_over_several_tasks_gives_the_rates_of_one_task(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_SWEEPS_PER_JOB", 1)
+    docs = frame(spark, SIZED, [(1, "web", "en", 60), (2, "web", None, 30), (3, None, "en", 20), (4, None, None, 10)])
+    targets = {"source": {"web": 1, None: 1}, "lang": {"en": 1, None: 1}}
+    for cells_per_task in (100, 2):
+        monkeypatch.setattr(mixing, "_CELLS_PER_TASK", cells_per_task)
+        result = sample_mixture(docs, rake(docs, targets, budget=0.2))
+        assert_rows(result.select("doc_id", "rate"), [(1, 0.1), (2, 0.2), (3, 0.3), (4, 0.6)])
 
 
 def test_what_small_values_cannot_give_goes_to_the_others(spark):
     docs = frame(spark, SIZED, [(1, "web", None, 70), (2, "books", None, 29), (3, "rare", None, 1)])
-    assert tempered_weights(docs, "source", 0, max_boost=2) == pytest.approx({"web": 1.47, "books": 1.47, "rare": 0.06})
+    weights = dict(tempered_weights(docs, "source", 0, max_boost=2).collect())
+    assert weights == pytest.approx({"web": 1.47, "books": 1.47, "rare": 0.06})
 
 
 def test_odd_rows_get_a_rate(spark):
