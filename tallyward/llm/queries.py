@@ -83,9 +83,9 @@ def draw_balanced(described: DataFrame) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a Bloom filter n-gram model trained on nine tenths of them."""
+    """Score every document with a Bloom filter model of all words and bigrams in nine tenths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(10) == 0
-    model = train_language_model(docs.where(~held_out))
+    model = train_language_model(docs.where(~held_out), min_count=1)
     train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
     scores = score_texts(docs, model)
     return scores.select(
