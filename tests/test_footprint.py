@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tallyward.operators import row_trends, skew, star
 from tallyward.plans import reports
 from tallyward.runtime.scratch import stage
+from tallyward.stores.fact import FactTable
 from tests.support import assert_rows, entry, rows_of, tree
 
 
@@ -84,3 +85,11 @@ def test_a_sequence_too_long_for_a_task_keeps_all_fact_columns(large_registry, m
     averaged = reports.program_reports(fact)["rolling_average"]()
     assert "_slice" in plan_of(averaged)
     assert_rows(averaged, rows_of(row_trends.rolling_average(fact)))
+
+
+def test_entries_are_moved_once_on_their_way_into_the_fact(large_registry, output, writes):
+    tables, fact = large_registry(*(entry(attribute_uid=str(n)) for n in range(400))), FactTable(output)
+    fact.write(tables.entries, tables.lookups)
+    assert (shuffles_of(writes, "raw_value"), shuffles_of(writes, "raw_value", "unit_path")) == (1, 0)
+    assert_rows(fact.read(), rows_of(star.build_fact(tables.entries, tables.lookups), *fact.read().columns))
+    assert fact.write(tables.entries.where("raw_value = 'none such'"), tables.lookups) == 0
