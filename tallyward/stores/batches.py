@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward.runtime import files
-from tallyward.runtime.settings import batched_listing
+from tallyward.runtime.settings import COMPRESSION, batched_listing, unsorted_writes
 from tallyward.stores.folder import OutputFolder
 
 
@@ -33,14 +33,17 @@ class AppendTable:
 
     def commit(self, rows: DataFrame, batch: int) -> None:
         """Store `rows` as the given batch, unless that is committed already."""
+        rows = rows.selectExpr(*self.columns)
+        self.commit_as_laid_out(rows.hint("rebalance", *self.partition_by) if self.partition_by else rows, batch)
+
+    def commit_as_laid_out(self, rows: DataFrame, batch: int) -> None:
+        """As `commit`, without a shuffle: for rows of which each task holds only a few partitions."""
         marker = f"{self.path}/_committed/{batch}"
         if files.exists(self.spark, marker):
             return
-        rows = rows.selectExpr(*self.columns)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        writer = rows.selectExpr(*self.columns).write.option("partitionOverwriteMode", "static")
+        with unsorted_writes(self.spark):
+            writer.parquet(f"{self.path}/batch={batch}", "overwrite", self.partition_by, COMPRESSION)
         files.touch(self.spark, marker)
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:

@@ -9,6 +9,7 @@ from tallyward.functions import stamps
 from tallyward.model import OBSERVATION_KEY
 from tallyward.operators.skew import lookup
 from tallyward.runtime.scratch import stage
+from tallyward.runtime.settings import unsorted_writes
 from tallyward.sources.export_folder import describe_files
 from tallyward.sources.exports import ENTRIES, unpack_entries
 from tallyward.stores.folder import OutputFolder
@@ -22,6 +23,18 @@ def write_export_files(value_files: DataFrame, folder: str, partition_by: Sequen
     writer.options(maxRecordsPerFile=1, partitionOverwriteMode="static").text(folder)
 
 
+def write_export_lines(value_files: DataFrame, folder: str, per_file: int, partition_by: Sequence[str] = ()) -> None:
+    """Replace the dataset `folder` by compressed JSON Lines files, each with up to `per_file` exports.
+
+    Line breaks within an export become tabs. JSON takes both for white space between values and forbids both
+    within a string, so an export stays exactly as readable as it was.
+    """
+    line = F.expr(r"replace(replace(json_text, '\n', '\t'), '\r', '\t') AS json_text")
+    writer = value_files.select(*partition_by, line).write.partitionBy(*partition_by).mode("overwrite")
+    with unsorted_writes(value_files.sparkSession):
+        writer.options(maxRecordsPerFile=per_file, partitionOverwriteMode="static").text(folder, compression="snappy")
+
+
 class ValueExports:
     """The dataset `value_exports`: nested JSON files, in a folder per country and month.
 

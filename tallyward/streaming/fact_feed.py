@@ -30,7 +30,7 @@ class FactFeed(StreamJob):
     def update(self, rows: DataFrame, batch: int) -> None:
         with cached(unpack_entries(rows)) as entries:
             self.quarantine.commit(entries.where(is_quarantined()), batch)
-            self.fact.commit(to_stored(star.build_fact(entries, self.lookups)), batch)
+            self.fact.commit_as_laid_out(to_stored(star.build_fact_by_month(entries, self.lookups)), batch)
 
     def result(self) -> DataFrame:
         """The size, reach, lateness and volume of each partition of the stored fact."""

@@ -1,4 +1,4 @@
-"""The frame that all streaming jobs share, and the two folder sources."""
+"""The frame that all streaming jobs share, and the folder sources."""
 
 from abc import ABC, abstractmethod
 
@@ -34,6 +34,11 @@ def watch_exports(spark: SparkSession, folder: str, **options) -> DataFrame:
     return describe_files(spark.readStream.options(**_SOURCE_OPTIONS | options).text(folder, wholetext=True))
 
 
+def watch_export_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """As `watch_exports`, for JSON Lines files with one export per line: the form for very many exports."""
+    return describe_files(spark.readStream.options(**_SOURCE_OPTIONS | options).text(folder))
+
+
 class StreamJob(ABC):
     """A job that applies each micro-batch to tables in its output folder, exactly once.
 

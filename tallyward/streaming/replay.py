@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from tallyward.operators.skew import source_bytes, spread
 from tallyward.runtime import files
 from tallyward.stores.batches import AppendTable
-from tallyward.stores.export_files import write_export_files
-from tallyward.streaming.job import StreamJob, watch_entries, watch_exports
+from tallyward.stores.export_files import write_export_lines
+from tallyward.streaming.job import StreamJob, watch_entries, watch_export_lines
 
 MIN_DELIVERIES = 3
 MAX_DELIVERY_BYTES = 1 << 30
 _MIN_FILE_ROWS = 40_000
+# The archived bytes that go into one file of exports. A compressed file is read by a single task.
+_EXPORT_FILE_BYTES = 1 << 20
 
 
 def replay_entries(job: StreamJob, entries: DataFrame, max_bytes: int = MAX_DELIVERY_BYTES) -> DataFrame:
@@ -49,15 +51,19 @@ def replay_entries(job: StreamJob, entries: DataFrame, max_bytes: int = MAX_DELI
 
 
 def replay_exports(job: StreamJob, value_files: DataFrame, max_bytes: int = MAX_DELIVERY_BYTES) -> DataFrame:
-    """Feed a job with archived exports as JSON files, each `file_id` once, and return its result."""
+    """Feed a job with archived exports as JSON Lines files, each `file_id` once, and return its result.
+
+    Exports share files, because creating, listing and tracking a small file costs far more than parsing it.
+    """
     ledger = AppendTable(job.output, "delivered_files", "file_id BIGINT")
     replay, row_bytes = len(ledger.batches()), source_bytes(value_files) / max(1, value_files.count())
     new_files = value_files.join(ledger.read(), "file_id", "anti")
     numbered, delivery_rows = _with_delivery(new_files, max_bytes / max(1, row_bytes))
     if delivery_rows:
-        write_export_files(spread(numbered, "file_id"), _folder(job, replay), ["delivery"])
+        per_file = max(1, int(_EXPORT_FILE_BYTES / max(1, row_bytes)))
+        write_export_lines(spread(numbered, "file_id"), _folder(job, replay), per_file, ["delivery"])
         ledger.commit(new_files, replay)
-    return _work_off(job, ledger.batches(), watch_exports)
+    return _work_off(job, ledger.batches(), watch_export_lines)
 
 
 def _folder(job: StreamJob, replay: int) -> str:

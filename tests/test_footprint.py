@@ -11,6 +11,8 @@ from tallyward.operators import row_trends, skew, star
 from tallyward.plans import reports
 from tallyward.runtime.scratch import stage
 from tallyward.stores.fact import FactTable
+from tallyward.streaming import fact_feed
+from tests.messy_tables import value_export
 from tests.support import assert_rows, entry, rows_of, tree
 
 
@@ -93,3 +95,15 @@ def test_entries_are_moved_once_on_their_way_into_the_fact(large_registry, outpu
     assert (shuffles_of(writes, "raw_value"), shuffles_of(writes, "raw_value", "unit_path")) == (1, 0)
     assert_rows(fact.read(), rows_of(star.build_fact(tables.entries, tables.lookups), *fact.read().columns))
     assert fact.write(tables.entries.where("raw_value = 'none such'"), tables.lookups) == 0
+
+
+def test_replayed_exports_share_files_and_stay_as_readable_as_they_were(spark, make_tables, output):
+    export = value_export([entry("4")], indent=1)
+    # Made up for the test: exports that are cut off, doubled, empty, or have a bare line break within a string.
+    broken = [export[:-9], f"{export}\n{export}", "", None, export.replace("visits", "vis\nits")]
+    texts = enumerate([export, export.replace("\n", "\r\n")] * 100 + broken)
+    day = entry()["received_on"]
+    tables = make_tables(value_files=[{"file_id": n, "received_on": day, "json_text": text} for n, text in texts])
+    result = fact_feed.stream_files_to_fact(spark, tables.folder, output.root)
+    assert_rows(result, [("Eye Care", "2024-01", 200, 1, 0, 800.0)])
+    assert len(spark.read.text(output.path("inbox")).inputFiles()) <= spark.sparkContext.defaultParallelism
