@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions import stamps
@@ -45,15 +45,17 @@ class ValueExports:
         self.spark = output.spark
         self.path = output.path("value_exports")
 
-    def write(self, values: DataFrame, entries_per_file: int = 10_000) -> None:
-        """Replace all files. `values` has one row per observation; a large country and month gets many files."""
+    def write(self, values: DataFrame, entries_per_file: int = 10_000, within: Sequence[str] = ()) -> None:
+        """Replace all files. `values` has one row per observation; a large country and month gets many files.
+
+        `within` names columns by which `values` is partitioned already. Each part is then filed where it lies.
+        """
         fields = [F.col(name).alias(ENTRIES.columns[name][0]) for name in (*OBSERVATION_KEY, "raw_value")]
         edited = stamps.utc_stamp("updated_at").alias(ENTRIES.columns["last_updated"][0])
-        rows = stage(values.select(F.struct(*_GROUP).alias("group"), F.struct(*fields, edited).alias("entry")))
-        sizes = stage(rows.groupBy("group").agg(F.ceil(F.count("*") / entries_per_file).alias("files")))
+        rows = values.select(F.struct(*_GROUP).alias("group"), F.struct(*fields, edited).alias("entry"), *within)
         documents = (
-            lookup(rows, sizes, ["group"])
-            .groupBy("group", F.pmod(F.xxhash64("entry"), "files"))
+            _with_file(rows, entries_per_file, within)
+            .groupBy("group", "file", *within)
             .agg(F.sort_array(F.collect_list("entry")).alias(ENTRIES.array))
             .selectExpr("group.country_name AS country", "group.year_month AS month", ENTRIES.array)
         )
@@ -68,3 +70,13 @@ class ValueExports:
         header = F.from_json("json_text", "country STRING, month STRING")
         entries = unpack_entries(texts.withColumn("header", header))
         return entries.withColumns(dict(zip(_GROUP, (F.col("header.country"), F.col("header.month"))))).drop("header")
+
+
+def _with_file(rows: DataFrame, entries_per_file: int, within: Sequence[str]) -> DataFrame:
+    """Add `file`, a number that divides each group into files of about the given size."""
+    if within:
+        in_order = Window.partitionBy(F.xxhash64("group"), *within).orderBy(F.xxhash64("entry"))
+        return rows.withColumn("file", F.ceil(F.row_number().over(in_order) / entries_per_file))
+    rows = stage(rows)
+    sizes = stage(rows.groupBy("group").agg(F.ceil(F.count("*") / entries_per_file).alias("files")))
+    return lookup(rows, sizes, ["group"]).withColumn("file", F.pmod(F.xxhash64("entry"), "files"))

@@ -7,13 +7,14 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tallyward.definitions import sql_definition
 from tallyward.operators import row_trends, skew, star
-from tallyward.plans import reports
+from tallyward.plans import ingest, reports
 from tallyward.runtime.scratch import stage
 from tallyward.stores.fact import FactTable
 from tallyward.streaming import fact_feed
 from tests.messy_tables import value_export
-from tests.support import assert_rows, entry, rows_of, tree
+from tests.support import assert_matches_sql, assert_rows, entry, rows_of, tree
 
 
 class Write(NamedTuple):
@@ -127,3 +128,9 @@ def test_a_delivered_month_is_moved_once(large_registry, output, writes):
     fact.sync(tables.entries.where("period_code = '202402'"), tables.lookups, keep_other_months=True)
     assert shuffles_of(writes, "raw_value") == 1
     assert_rows(fact.read().groupBy("year_month").count(), [(None, 1), ("2024-02", 401)])
+
+
+def test_one_shuffle_deduplicates_places_and_files_the_exported_values(spark, large_registry, writes):
+    folder = large_registry(*(entry(str(n), attribute_uid=str(n // 2)) for n in range(400))).folder
+    assert_matches_sql(ingest.write_value_exports(spark, folder), sql_definition("write_value_exports"), folder)
+    assert (shuffles_of(writes, "element_uid", "period_code"), shuffles_of(writes, "group")) == (1, 0)
