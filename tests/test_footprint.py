@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallyward.definitions import sql_definition
 from tallyward.operators import row_trends, skew, star
-from tallyward.plans import ingest, reports
+from tallyward.plans import ingest, reports, warehouse
 from tallyward.runtime.scratch import stage
+from tallyward.sources.inputs import LoadInput
 from tallyward.stores.fact import FactTable
 from tallyward.streaming import fact_feed
 from tests.messy_tables import value_export
@@ -134,3 +135,11 @@ def test_one_shuffle_deduplicates_places_and_files_the_exported_values(spark, la
     folder = large_registry(*(entry(str(n), attribute_uid=str(n // 2)) for n in range(400))).folder
     assert_matches_sql(ingest.write_value_exports(spark, folder), sql_definition("write_value_exports"), folder)
     assert (shuffles_of(writes, "element_uid", "period_code"), shuffles_of(writes, "group")) == (1, 0)
+
+
+def test_a_run_counts_its_unresolved_entries_without_moving_the_others(spark, large_registry, output, writes):
+    tables = large_registry(*[entry(unit=None)] * 200)
+    load = warehouse.WarehouseLoad(LoadInput(spark, tables.folder, "tables"), output)
+    load.run()
+    assert_rows(load.log.runs().select("unresolved_elements", "unresolved_units", "exit_code"), [(1, 1, 2)])
+    assert shuffles_of(writes, "raw_value") == 0
