@@ -143,3 +143,12 @@ def test_a_run_counts_its_unresolved_entries_without_moving_the_others(spark, la
     load.run()
     assert_rows(load.log.runs().select("unresolved_elements", "unresolved_units", "exit_code"), [(1, 1, 2)])
     assert shuffles_of(writes, "raw_value") == 0
+
+
+def test_a_month_that_a_late_entry_changes_is_moved_once(large_registry, output, writes):
+    tables, fact = large_registry(entry("late", "202402")), FactTable(output)
+    fact.write(tables.entries.where("raw_value IS DISTINCT FROM 'late'"), tables.lookups)
+    writes.clear()
+    changed = fact.sync(tables.entries, tables.lookups).where("is_changed")
+    assert_rows(changed.select("year_month", "rows_before", "rows_after"), [("2024-02", 401, 402)])
+    assert shuffles_of(writes, "raw_value") == 1
