@@ -59,6 +59,11 @@ def task_count(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, preferred, math.ceil(size / _MAX_TASK_BYTES))
 
 
+def partition_by_size(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Shuffle by `keys`, into more tasks the larger the input is."""
+    return rows.repartition(*keys) if is_small(rows) else rows.repartition(task_count(rows), *keys)
+
+
 def heavy_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     """Find the keys that would each fill more than an average shuffle partition.
 
@@ -83,14 +88,17 @@ def oversized_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     return {key: parts for key, parts in heavy_keys(rows, keys).items() if parts * part_bytes > _MAX_TASK_BYTES}
 
 
-def per_key(rows: DataFrame, keys: list[str], condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_key(
+    rows: DataFrame, keys: list[str], condense: Callable[[DataFrame], DataFrame], keys_like: DataFrame | None = None
+) -> DataFrame:
     """Apply `condense`, a chain of aggregations that each group by `keys` and more.
 
     Usually the rows are shuffled once, after which no step needs a shuffle of its own. If a key is heavy,
     each step instead combines its rows first and spreads them by its finer grouping. Either way `rows` is
-    read once, besides the sample of its keys.
+    read once, besides the sample of its keys. `keys_like` is as in `lookup`.
     """
-    return condense(rows if heavy_keys(rows, keys) else rows.repartition(*keys))
+    heavy = heavy_keys(rows if keys_like is None else keys_like, keys)
+    return condense(rows if heavy else partition_by_size(rows, keys))
 
 
 def lookup(

@@ -9,11 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyward.model import OBSERVATION_KEY, SERIES_KEY
+from tallyward.model import OBSERVATION_KEY, REPORT_KEY, SERIES_KEY
 from tallyward.operators import hierarchy, quality, resolve
 from tallyward.operators.ingest import valid_entries
 from tallyward.operators.sequences import with_predecessors
-from tallyward.operators.skew import broadcast_if_small, heavy_keys, per_key
+from tallyward.operators.skew import broadcast_if_small, heavy_keys, partition_by_size, per_key
 
 
 def version(*payload: str) -> Column:
@@ -26,6 +26,20 @@ def by_observation(rows: DataFrame, within: Sequence[str] = ()) -> GroupedData:
     return rows.groupBy(F.xxhash64(*OBSERVATION_KEY).alias("observation_hash"), *OBSERVATION_KEY, *within)
 
 
+def _together(
+    rows: DataFrame, keys: list[str], condense: Callable[[DataFrame], DataFrame], keys_like: DataFrame | None = None
+) -> DataFrame:
+    """As `per_key`, for a part of the observation key. If such a key is heavy, the rows go by observation instead."""
+    if heavy_keys(rows if keys_like is None else keys_like, keys):
+        return per_key(rows, OBSERVATION_KEY, condense, keys_like)
+    return condense(partition_by_size(rows, keys))
+
+
+def per_observation(rows: DataFrame, *aggregates: Column, keys_like: DataFrame | None = None) -> DataFrame:
+    """Aggregate by observation with a single sort. A unit's report travels together, which compresses well."""
+    return _together(rows, REPORT_KEY, lambda reports: by_observation(reports).agg(*aggregates), keys_like)
+
+
 def _dated(entries: DataFrame) -> DataFrame:
     return quality.with_updated_at(valid_entries(entries))
 
@@ -75,9 +89,9 @@ def winning_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The arrivals that add an observation (`is_new`) or beat its stored row (`replaced_value`)."""
     columns = [*OBSERVATION_KEY, "updated_at", "raw_value"]
     rivals = stored.selectExpr(*columns, "true AS is_stored").union(arrivals.selectExpr(*columns, "false"))
+    contenders = F.max(version()).alias("best"), F.max(F.when(F.col("is_stored"), version())).alias("held")
     return (
-        by_observation(rivals)
-        .agg(F.max(version()).alias("best"), F.max(F.when(F.col("is_stored"), version())).alias("held"))
+        per_observation(rivals, *contenders, keys_like=arrivals)
         .where("best IS DISTINCT FROM held")
         .selectExpr(
             *OBSERVATION_KEY,

@@ -9,6 +9,7 @@ from tallyward.operators import anomalies, series
 from tallyward.operators.anomalies import BASELINE_MONTHS
 from tallyward.operators.bitmap import KeyBitmap
 from tallyward.operators.skew import broadcast_if_small, per_key
+from tallyward.runtime.scratch import stage
 from tallyward.sources.tables import Tables
 from tallyward.stores.batches import UpsertTable
 from tallyward.stores.current_values import CurrentValues
@@ -27,6 +28,10 @@ def _month() -> Column:
     return periods.month_index("period_start")
 
 
+def _year() -> Column:
+    return F.floor(F.col("month") / BASELINE_MONTHS)
+
+
 class AnomalyAlerts(StreamJob):
     """Revises the alerts of the series that a batch changed, from the changed months to a year after them."""
 
@@ -41,34 +46,34 @@ class AnomalyAlerts(StreamJob):
     def update(self, rows: DataFrame, batch: int) -> None:
         self.values.merge(rows, batch)
         changes = self.values.read_batches([batch]).select(*SERIES_KEY, _month().alias("month")).dropna()
-        months, count = changes.agg(F.collect_set("month"), F.approx_count_distinct(F.xxhash64(*SERIES_KEY))).first()
-        if not months:
+        # Changes within one year are less than a baseline apart, so their first and last month tell all they affect.
+        by_year = changes.groupBy(*SERIES_KEY, _year().alias("year"))
+        touched = stage(by_year.agg(F.min("month").alias("since"), F.max("month").alias("until")))
+        spans = touched.groupBy("since", "until").count().collect()
+        if not spans:
             return
-        touched = changes.groupBy(*SERIES_KEY).agg(F.collect_set("month").alias("changed"))
-        evidence = self._evidence(changes, months, count)
+        months = {month for since, until, _ in spans for month in (since, until)}
+        evidence = self._evidence(touched, months, sum(count for *_, count in spans))
         monthly = per_key(evidence, SERIES_KEY, lambda values: series.combine_months(values, self.elements))
         flagged = series.of_known_units(anomalies.detect_anomalies(monthly).where("is_anomaly"), self.units)
 
-        def affected(alerts: DataFrame) -> DataFrame:
-            follows_a_change = F.exists("changed", lambda month: (_month() - month).between(0, BASELINE_MONTHS))
-            revised = alerts.join(broadcast_if_small(touched), SERIES_KEY).where(follows_a_change)
-            return revised.selectExpr(*_KEY, *_FIGURES, "true AS is_open")
-
         standing = self.alerts.read(before=batch).where("is_open")
-        self.alerts.commit(self.alerts.superseding(affected(standing), affected(flagged), "is_open"), batch)
+        revised = self.alerts.superseding(standing, flagged.withColumn("is_open", F.lit(True)), "is_open")
+        reach = touched.selectExpr("unit_uid AS unit", "element_uid AS element", "since", "until")
+        follows_a_change = _month().between(F.col("since"), F.col("until") + BASELINE_MONTHS)
+        is_affected = F.expr("unit_uid = unit AND element_uid = element") & follows_a_change
+        self.alerts.commit(revised.join(broadcast_if_small(reach), is_affected, "semi"), batch)
 
-    def _evidence(self, changes: DataFrame, months: list[int], series_count: int) -> DataFrame:
+    def _evidence(self, touched: DataFrame, months: set[int], touched_count: int) -> DataFrame:
         """The stored values within a year of a change to their series, and few others.
 
         Only months that near to some change are read, and only the changed series' years of those are shuffled.
         """
         in_reach = {month + step for month in months for step in range(-BASELINE_MONTHS, BASELINE_MONTHS + 1)}
-        year = F.floor(F.col("month") / BASELINE_MONTHS)
-        wanted = KeyBitmap(
-            changes.select(*SERIES_KEY, F.explode(F.sequence(year - 1, year + 1)).alias("year")), 4 * series_count
-        )
+        years = touched.selectExpr(*SERIES_KEY, "explode(sequence(year - 1, year + 1)) AS year")
+        wanted = KeyBitmap(years, 3 * touched_count)
         stored = self.values.candidates().withColumn("month", _month()).where(F.col("month").isin(in_reach))
-        return wanted.likely(stored.withColumn("year", year)).drop("month", "year")
+        return wanted.likely(stored.withColumn("year", _year())).drop("month", "year")
 
     def result(self) -> DataFrame:
         direction = "IF(month_value > baseline_mean, 'high', 'low') AS direction"

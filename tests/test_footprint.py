@@ -13,7 +13,7 @@ from tallyward.plans import ingest, reports, warehouse
 from tallyward.runtime.scratch import stage
 from tallyward.sources.inputs import LoadInput
 from tallyward.stores.fact import FactTable
-from tallyward.streaming import fact_feed
+from tallyward.streaming import anomaly_alerts, fact_feed
 from tests.messy_tables import value_export
 from tests.support import assert_matches_sql, assert_rows, entry, rows_of, tree
 
@@ -152,3 +152,14 @@ def test_a_month_that_a_late_entry_changes_is_moved_once(large_registry, output,
     changed = fact.sync(tables.entries, tables.lookups).where("is_changed")
     assert_rows(changed.select("year_month", "rows_before", "rows_after"), [("2024-02", 401, 402)])
     assert shuffles_of(writes, "raw_value") == 1
+
+
+def test_alerts_follow_changes_at_both_ends_of_a_year_without_sets_of_months(make_tables, output, writes):
+    baseline = [entry(value, f"2023{month:02d}") for month, value in enumerate(["9", "11"] * 3, 7)]
+    first = make_tables([*baseline[:-1], entry("50", "202406")])
+    job = anomaly_alerts.AnomalyAlerts(output, first.elements, first.units)
+    job.update(first.entries, 0)
+    assert job.result().isEmpty()
+    job.update(make_tables([entry("10", "202301"), baseline[-1]]).entries, 1)
+    assert_rows(job.result().selectExpr("string(period_start)", "direction"), [("2024-06-01", "high")])
+    assert not any("collect_set" in write.plan for write in writes)
