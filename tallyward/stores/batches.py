@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyward.operators.bitmap import KeyBitmap
+from tallyward.operators.skew import is_small
 from tallyward.runtime import files
 from tallyward.runtime.settings import COMPRESSION, batched_listing, unsorted_writes
 from tallyward.stores.folder import OutputFolder
@@ -64,7 +66,8 @@ class UpsertTable(AppendTable):
     """One row per key: a batch stores only the rows that it changes, and the latest row of a key counts.
 
     Every `snapshot_every` batches the whole table is stored once more, so that reads can start from there.
-    Partition columns must be among the keys.
+    Partition columns must be among the keys. `new_flag` may name a column that is true only in the first row ever
+    stored for a key; reads then shuffle little more than the keys that were replaced.
     """
 
     def __init__(
@@ -75,10 +78,12 @@ class UpsertTable(AppendTable):
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
         snapshot_every: int = 32,
+        new_flag: str | None = None,
     ):
         super().__init__(output, name, schema, partition_by)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.new_flag = new_flag
         self._snapshots = AppendTable(output, f"{name}_snapshots", f"{schema}, changed_in BIGINT", partition_by)
 
     def commit(self, rows: DataFrame, batch: int) -> None:
@@ -92,6 +97,13 @@ class UpsertTable(AppendTable):
         rows = self.candidates(before).where(where)
         if sum(map(len, self._parts(before))) <= 1:
             return rows
+        if not self.new_flag or is_small(rows):
+            return self._latest(rows)
+        replaced = rows.where(f"{self.new_flag} IS NOT TRUE").select(self.keys)
+        contested = KeyBitmap(replaced, replaced.count())
+        return contested.ruled_out(rows).union(self._latest(contested.likely(rows)))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(F.xxhash64(*self.keys), *self.keys).orderBy("batch")
         return rows.withColumn("_next", F.lead("batch").over(in_order)).where("_next IS NULL").drop("_next")
 

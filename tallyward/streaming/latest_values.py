@@ -5,34 +5,50 @@ from pyspark.sql import functions as F
 
 from tallyward.model import OBSERVATION_KEY
 from tallyward.operators import quality, versions
+from tallyward.operators.bitmap import KeyBitmap
 from tallyward.operators.ingest import valid_entries
 from tallyward.sources.tables import Tables
 from tallyward.stores.batches import UpsertTable
 from tallyward.stores.folder import OutputFolder
-from tallyward.streaming.job import AggregationJob
+from tallyward.streaming.job import StreamJob
 from tallyward.streaming.replay import replay_entries
 
 _SCHEMA = """
     element_uid STRING, period_code STRING, unit_uid STRING, combo_uid STRING, attribute_uid STRING,
-    raw_value STRING, updated_at TIMESTAMP, first_received DATE, last_received DATE"""
+    raw_value STRING, updated_at TIMESTAMP, first_received DATE, last_received DATE, is_new BOOLEAN"""
 
 
-class LatestValues(AggregationJob):
-    """There is no watermark, because a correction may come at any time; the state holds one row per observation."""
+class LatestValues(StreamJob):
+    """A correction may come at any time, so the stored table is the state. A batch meets only its likely rivals."""
 
     columns = [*OBSERVATION_KEY, "raw_value", "last_updated", "received_on"]
 
     def __init__(self, output: OutputFolder):
         super().__init__(output)
-        self.table = UpsertTable(output, "latest_values", _SCHEMA, OBSERVATION_KEY)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        observations = versions.by_observation(quality.with_updated_at(valid_entries(stream))).agg(
+        self.table = UpsertTable(output, "latest_values", _SCHEMA, OBSERVATION_KEY, new_flag="is_new")
+
+    def update(self, rows: DataFrame, batch: int) -> None:
+        dated = quality.with_updated_at(valid_entries(rows))
+        arrivals = dated.withColumns(dict.fromkeys(["first_received", "last_received"], F.col("received_on")))
+        columns = [name for name in self.table.columns if name != "is_new"]
+        rivals = arrivals.selectExpr(*columns, "true AS has_arrived")
+        if self.table.batches(before=batch):
+            # Replaced rows do no harm here: they lose again, and their days lie within those of their successors.
+            stored = KeyBitmap(arrivals.select(OBSERVATION_KEY), rows.count()).likely(self.table.candidates(batch))
+            rivals = rivals.union(stored.selectExpr(*columns, "false"))
+        observations = versions.per_observation(
+            rivals,
             F.max(versions.version()).alias("current"),
-            F.min("received_on").alias("first_received"),
-            F.max("received_on").alias("last_received"),
+            F.min("first_received").alias("first_received"),
+            F.max("last_received").alias("last_received"),
+            F.bool_or("has_arrived").alias("has_arrived"),
+            F.bool_and("has_arrived").alias("is_new"),
+            keys_like=arrivals,
         )
-        return observations.select(*OBSERVATION_KEY, "current.*", "first_received", "last_received")
+        self.table.commit(observations.where("has_arrived").select("*", "current.*"), batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("batch", "is_new")
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

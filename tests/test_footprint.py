@@ -13,7 +13,7 @@ from tallyward.plans import ingest, reports, warehouse
 from tallyward.runtime.scratch import stage
 from tallyward.sources.inputs import LoadInput
 from tallyward.stores.fact import FactTable
-from tallyward.streaming import anomaly_alerts, fact_feed
+from tallyward.streaming import anomaly_alerts, fact_feed, latest_values
 from tests.messy_tables import value_export
 from tests.support import assert_matches_sql, assert_rows, entry, rows_of, tree
 
@@ -163,3 +163,12 @@ def test_alerts_follow_changes_at_both_ends_of_a_year_without_sets_of_months(mak
     job.update(make_tables([entry("10", "202301"), baseline[-1]]).entries, 1)
     assert_rows(job.result().selectExpr("string(period_start)", "direction"), [("2024-06-01", "high")])
     assert not any("collect_set" in write.plan for write in writes)
+
+
+def test_the_table_of_latest_values_is_their_only_state(spark, make_tables, output, nothing_is_small, tmp_path):
+    later = entry()["received_on"].replace(month=3)
+    first = [entry("1"), entry("2", combo_uid=None), entry("3", unit="f2")]
+    folder = make_tables([*first, entry("0", received_on=later), entry("4", combo_uid=None, received_on=later)]).folder
+    result = latest_values.stream_latest_values(spark, folder, output.root)
+    assert_matches_sql(result, sql_definition("stream_latest_values"), folder)
+    assert not list(tmp_path.glob("output/_checkpoint/state/*"))
