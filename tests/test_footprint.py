@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallyward.definitions import sql_definition
 from tallyward.operators import row_trends, skew, star
-from tallyward.plans import ingest, reports, warehouse
+from tallyward.plans import ingest, reports, star_schema, warehouse
 from tallyward.runtime.scratch import stage
 from tallyward.sources.inputs import LoadInput
 from tallyward.stores.fact import FactTable
@@ -172,3 +172,9 @@ def test_the_table_of_latest_values_is_their_only_state(spark, make_tables, outp
     result = latest_values.stream_latest_values(spark, folder, output.root)
     assert_matches_sql(result, sql_definition("stream_latest_values"), folder)
     assert not list(tmp_path.glob("output/_checkpoint/state/*"))
+
+
+def test_the_star_schema_is_built_without_shuffling_fact_rows(spark, large_registry, writes):
+    folder = large_registry().folder
+    assert_matches_sql(star_schema.build_star_schema(spark, folder), sql_definition("build_star_schema"), folder)
+    assert shuffles_of(writes, "raw_value", "unit_path") == 0
