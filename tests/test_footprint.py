@@ -178,3 +178,10 @@ def test_the_star_schema_is_built_without_shuffling_fact_rows(spark, large_regis
     folder = large_registry().folder
     assert_matches_sql(star_schema.build_star_schema(spark, folder), sql_definition("build_star_schema"), folder)
     assert shuffles_of(writes, "raw_value", "unit_path") == 0
+
+
+def test_a_load_moves_entries_only_for_the_fact_and_the_two_row_trends(spark, large_registry, output, writes):
+    assert warehouse.run_warehouse(spark, large_registry().folder, output.root, form="tables") == 0
+    sizes = warehouse.stored_row_counts(output)
+    assert_rows(sizes.where("row_count = 804").select("dataset"), [("fact",), ("mom_change",), ("rolling_average",)])
+    assert (shuffles_of(writes, "raw_value"), shuffles_of(writes, "raw_value", "unit_path")) == (3, 0)
