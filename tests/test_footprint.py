@@ -185,3 +185,8 @@ def test_a_load_moves_entries_only_for_the_fact_and_the_two_row_trends(spark, la
     sizes = warehouse.stored_row_counts(output)
     assert_rows(sizes.where("row_count = 804").select("dataset"), [("fact",), ("mom_change",), ("rolling_average",)])
     assert (shuffles_of(writes, "raw_value"), shuffles_of(writes, "raw_value", "unit_path")) == (3, 0)
+
+
+def test_the_fact_to_validate_is_stored_without_sorting_it(spark, make_tables, writes):
+    assert star_schema.validate_fact_contract(spark, make_tables([entry()]).folder).where("NOT passed").isEmpty()
+    assert [write.sorts_by_folder for write in writes if write.path.endswith("/fact")] == [False]
