@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward.operators.bitmap import KeyBitmap
-from tallyward.operators.skew import is_small
+from tallyward.operators.skew import is_small, partition_by_size
 from tallyward.runtime import files
 from tallyward.runtime.settings import COMPRESSION, batched_listing, unsorted_writes
 from tallyward.stores.folder import OutputFolder
@@ -105,7 +105,8 @@ class UpsertTable(AppendTable):
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(F.xxhash64(*self.keys), *self.keys).orderBy("batch")
-        return rows.withColumn("_next", F.lead("batch").over(in_order)).where("_next IS NULL").drop("_next")
+        followed = partition_by_size(rows, self.keys).withColumn("_next", F.lead("batch").over(in_order))
+        return followed.where("_next IS NULL").drop("_next")
 
     def candidates(self, before: int | None = None) -> DataFrame:
         """The rows that `read` chooses from, replaced ones among them. Needs no shuffle."""

@@ -20,7 +20,8 @@ class CurrentValues(UpsertTable):
     """One row per observation, partitioned by month. `is_new` and `replaced_value` tell what its last change did."""
 
     def __init__(self, output: OutputFolder):
-        super().__init__(output, "current_values", _SCHEMA, [*OBSERVATION_KEY, "period_start"], ["period_start"])
+        keys = [*OBSERVATION_KEY, "period_start"]
+        super().__init__(output, "current_values", _SCHEMA, keys, ["period_start"], new_flag="is_new")
 
     def merge(self, entries: DataFrame, batch: int | None = None) -> int:
         """Store the valid entries that add an observation or beat its stored row, and return the batch number.

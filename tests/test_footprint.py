@@ -12,6 +12,7 @@ from tallyward.operators import row_trends, skew, star
 from tallyward.plans import ingest, reports, star_schema, warehouse
 from tallyward.runtime.scratch import stage
 from tallyward.sources.inputs import LoadInput
+from tallyward.stores.current_values import CurrentValues
 from tallyward.stores.fact import FactTable
 from tallyward.streaming import anomaly_alerts, fact_feed, latest_values
 from tests.messy_tables import value_export
@@ -190,3 +191,24 @@ def test_a_load_moves_entries_only_for_the_fact_and_the_two_row_trends(spark, la
 def test_the_fact_to_validate_is_stored_without_sorting_it(spark, make_tables, writes):
     assert star_schema.validate_fact_contract(spark, make_tables([entry()]).folder).where("NOT passed").isEmpty()
     assert [write.sorts_by_folder for write in writes if write.path.endswith("/fact")] == [False]
+
+
+@pytest.fixture
+def tiny_tasks(monkeypatch):
+    """Lets a few kilobytes stand for an input that needs more than 200 tasks."""
+    monkeypatch.setattr(skew, "_MAX_TASK_BYTES", 10)
+
+
+def most_tasks(rows: DataFrame) -> int:
+    """The largest number of tasks among the shuffles that Spark will not coalesce."""
+    return max(map(int, re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan_of(rows))), default=0)
+
+
+def test_current_values_are_read_in_tasks_of_bounded_size(large_registry, make_tables, output, request):
+    current = CurrentValues(output)
+    current.merge(large_registry().entries)
+    current.merge(make_tables([entry("999", unit="f5"), entry("998", unit="new")]).entries)
+    stored = current.read().where("unit_uid IN ('f5', 'new') AND element_uid = 'visits'")
+    assert_rows(stored.select("raw_value", "batch"), [("999", 1), ("998", 1), ("10", 0)])
+    request.getfixturevalue("tiny_tasks")
+    assert most_tasks(current.read()) > 200
