@@ -10,7 +10,7 @@ from tallyward.functions import periods
 from tallyward.functions.arithmetic import percent_change
 from tallyward.model import SERIES_KEY
 from tallyward.operators import hierarchy, versions
-from tallyward.operators.skew import broadcast_if_small
+from tallyward.operators.skew import broadcast_if_small, is_small, task_count
 
 
 def combine_months(rows: DataFrame, elements: DataFrame) -> DataFrame:
@@ -38,7 +38,11 @@ def of_known_units(series: DataFrame, units: DataFrame) -> DataFrame:
 
 def monthly_series(entries: DataFrame, elements: DataFrame, units: DataFrame) -> DataFrame:
     """The monthly value per known unit and element, free of copies and superseded entries."""
-    return of_known_units(versions.per_series(entries, lambda rows: combine_months(rows, elements)), units)
+    monthly = versions.per_series(entries, lambda rows: combine_months(rows, elements))
+    if not is_small(units):
+        # Left to Spark, the join's shuffle would give the windows after it few, large tasks.
+        monthly, units = (side.repartition(task_count(entries), "unit_uid") for side in (monthly, units))
+    return of_known_units(monthly, units)
 
 
 def by_month(*keys: str) -> WindowSpec:

@@ -46,7 +46,7 @@ def _dated(entries: DataFrame) -> DataFrame:
 
 def per_series(entries: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply aggregations that stay within a series to the valid entries, which get `updated_at` for them."""
-    return per_key(valid_entries(entries), SERIES_KEY, lambda rows: condense(quality.with_updated_at(rows)))
+    return _together(valid_entries(entries), SERIES_KEY, lambda rows: condense(quality.with_updated_at(rows)))
 
 
 def keep_latest(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallyward.definitions import sql_definition
 from tallyward.operators import row_trends, skew, star
-from tallyward.plans import ingest, reports, star_schema, warehouse
+from tallyward.plans import ingest, reports, star_schema, trends, warehouse
 from tallyward.runtime.scratch import stage
 from tallyward.sources.inputs import LoadInput
 from tallyward.stores.current_values import CurrentValues
@@ -212,3 +212,9 @@ def test_current_values_are_read_in_tasks_of_bounded_size(large_registry, make_t
     assert_rows(stored.select("raw_value", "batch"), [("999", 1), ("998", 1), ("10", 0)])
     request.getfixturevalue("tiny_tasks")
     assert most_tasks(current.read()) > 200
+
+
+def test_series_are_sorted_in_tasks_of_bounded_size(spark, large_registry, tiny_tasks):
+    runs = trends.repeated_value_runs(spark, large_registry().folder)
+    assert most_tasks(runs) > 200
+    assert not re.search(r"hashpartitioning\(unit_uid.*ENSURE_REQUIREMENTS", plan_of(runs))
