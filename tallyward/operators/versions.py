@@ -64,7 +64,8 @@ def dedupe_latest(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     `within` names columns by which the entries are partitioned already, without dividing any observation.
     They are kept, and nothing is shuffled.
     """
-    return keep_latest(_dated(entries), within)
+    dated = _dated(entries)
+    return keep_latest(dated, within) if within else _together(dated, REPORT_KEY, keep_latest)
 
 
 def current_entries(entries: DataFrame) -> DataFrame:

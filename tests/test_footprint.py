@@ -218,3 +218,9 @@ def test_series_are_sorted_in_tasks_of_bounded_size(spark, large_registry, tiny_
     runs = trends.repeated_value_runs(spark, large_registry().folder)
     assert most_tasks(runs) > 200
     assert not re.search(r"hashpartitioning\(unit_uid.*ENSURE_REQUIREMENTS", plan_of(runs))
+
+
+def test_entries_are_deduplicated_by_one_sort_in_tasks_of_bounded_size(spark, large_registry, tiny_tasks):
+    latest = ingest.dedupe_latest(spark, large_registry(*(entry(attribute_uid=str(n)) for n in range(400))).folder)
+    assert most_tasks(latest) > 200
+    assert plan_of(latest).count(") Sort\n") == 1
