@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.skew import source_bytes, spread
 from tallyward.runtime import files
+from tallyward.runtime.settings import unsorted_writes
 from tallyward.stores.batches import AppendTable
 from tallyward.stores.export_files import write_export_lines
 from tallyward.streaming.job import StreamJob, watch_entries, watch_export_lines
@@ -45,7 +46,8 @@ def replay_entries(job: StreamJob, entries: DataFrame, max_bytes: int = MAX_DELI
         # Entries tend to be stored in order of arrival, so a delivery could be too few files to occupy all cores.
         file_rows = max(_MIN_FILE_ROWS, delivery_rows // job.output.spark.sparkContext.defaultParallelism)
         writer = numbered.write.options(maxRecordsPerFile=file_rows, partitionOverwriteMode="static")
-        writer.parquet(_folder(job, len(replays)), "overwrite", "delivery")
+        with unsorted_writes(job.output.spark):
+            writer.parquet(_folder(job, len(replays)), "overwrite", "delivery")
         ledger.commit(_day_totals(rows), len(replays))
     return _work_off(job, ledger.batches(), watch_entries)
 

@@ -14,7 +14,7 @@ from tallyward.runtime.scratch import stage
 from tallyward.sources.inputs import LoadInput
 from tallyward.stores.current_values import CurrentValues
 from tallyward.stores.fact import FactTable
-from tallyward.streaming import anomaly_alerts, fact_feed, latest_values
+from tallyward.streaming import anomaly_alerts, fact_feed, latest_values, overdue_reports
 from tests.messy_tables import value_export
 from tests.support import assert_matches_sql, assert_rows, entry, rows_of, tree
 
@@ -224,3 +224,8 @@ def test_entries_are_deduplicated_by_one_sort_in_tasks_of_bounded_size(spark, la
     latest = ingest.dedupe_latest(spark, large_registry(*(entry(attribute_uid=str(n)) for n in range(400))).folder)
     assert most_tasks(latest) > 200
     assert plan_of(latest).count(") Sort\n") == 1
+
+
+def test_entries_are_delivered_for_overdue_alerts_without_sorting_them(spark, make_tables, writes):
+    assert overdue_reports.stream_overdue_reports(spark, make_tables([entry()]).folder).isEmpty()
+    assert [write.sorts_by_folder for write in writes if "/inbox/" in write.path] == [False]
