@@ -64,8 +64,8 @@ def mark_unknown(rows: DataFrame, **tables: DataFrame) -> DataFrame:
     return rows
 
 
-def _mark_unknown_units(rows: DataFrame, units: DataFrame) -> DataFrame:
-    """The uids that a large registry lacks are mostly few enough to broadcast, so the rows need not be moved."""
+def mark_unknown_units(rows: DataFrame, units: DataFrame) -> DataFrame:
+    """Add `is_unknown_unit`. The uids that a large registry lacks are mostly few, so the rows need not be moved."""
     if is_small(units):
         return mark_unknown(rows, unit=units)
     strays = stage(rows.selectExpr("unit_uid", "true AS _is_stray").distinct().join(units, "unit_uid", "anti"))
@@ -77,7 +77,7 @@ def unresolved_entries(valid: DataFrame, elements: DataFrame, combos: DataFrame,
     """One row per entry and failed lookup, with the `kind` that failed. One pass serves all three kinds."""
     failures = ", ".join(f"IF(is_unknown_{kind}, '{kind}', NULL)" for kind in KINDS)
     return (
-        mark_unknown(_mark_unknown_units(valid, units), element=elements, combo=combos)
+        mark_unknown(mark_unknown_units(valid, units), element=elements, combo=combos)
         .where(" OR ".join(f"is_unknown_{kind}" for kind in KINDS))
         .selectExpr(f"explode(array_compact(array({failures}))) AS kind", *valid.columns)
     )

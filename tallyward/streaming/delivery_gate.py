@@ -33,7 +33,8 @@ class DeliveryGate(StreamJob):
         max_quarantine_rate: float = MAX_QUARANTINE_RATE,
     ):
         super().__init__(output)
-        self.known = {"unit": units, "element": elements, "combo": combos}
+        self.units = units
+        self.known = {"element": elements, "combo": combos}
         self.max_quarantine_rate = max_quarantine_rate
         self.quarantine = AppendTable(output, "quarantined_entries", ENTRY_SCHEMA)
         self.verdicts = UpsertTable(output, "delivery_verdicts", _SCHEMA, ["received_on"])
@@ -41,7 +42,7 @@ class DeliveryGate(StreamJob):
     def update(self, rows: DataFrame, batch: int) -> None:
         is_unresolved = F.expr("is_unknown_element OR is_unknown_combo OR is_unknown_unit")
         counts = (
-            resolve.mark_unknown(rows, **self.known)
+            resolve.mark_unknown(resolve.mark_unknown_units(rows, self.units), **self.known)
             .groupBy("received_on")
             .agg(
                 F.count("*").alias("entry_count"),

@@ -14,7 +14,7 @@ from tallyward.runtime.scratch import stage
 from tallyward.sources.inputs import LoadInput
 from tallyward.stores.current_values import CurrentValues
 from tallyward.stores.fact import FactTable
-from tallyward.streaming import anomaly_alerts, fact_feed, latest_values, overdue_reports
+from tallyward.streaming import anomaly_alerts, delivery_gate, fact_feed, latest_values, overdue_reports
 from tests.messy_tables import value_export
 from tests.support import assert_matches_sql, assert_rows, entry, rows_of, tree
 
@@ -229,3 +229,10 @@ def test_entries_are_deduplicated_by_one_sort_in_tasks_of_bounded_size(spark, la
 def test_entries_are_delivered_for_overdue_alerts_without_sorting_them(spark, make_tables, writes):
     assert overdue_reports.stream_overdue_reports(spark, make_tables([entry()]).folder).isEmpty()
     assert [write.sorts_by_folder for write in writes if "/inbox/" in write.path] == [False]
+
+
+def test_entries_are_delivered_to_the_gate_without_sorting_them(spark, large_registry, writes):
+    verdicts = delivery_gate.stream_delivery_gate(spark, large_registry().folder)
+    assert_rows(verdicts.select("entry_count", "quarantined_count", "unresolved_count"), [(805, 1, 2)])
+    assert shuffles_of(writes, "element_uid", "unit_uid") == 0
+    assert [write.sorts_by_folder for write in writes if "/inbox/" in write.path] == [False]
