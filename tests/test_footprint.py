@@ -236,3 +236,23 @@ def test_entries_are_delivered_to_the_gate_without_sorting_them(spark, large_reg
     assert_rows(verdicts.select("entry_count", "quarantined_count", "unresolved_count"), [(805, 1, 2)])
     assert shuffles_of(writes, "element_uid", "unit_uid") == 0
     assert [write.sorts_by_folder for write in writes if "/inbox/" in write.path] == [False]
+
+
+def test_row_trends_move_one_number_for_element_combo_and_program(large_registry):
+    tables = large_registry(entry(combo_uid=None), entry(combo_uid=""), entry(element="", combo_uid=None))
+    fact = stage(star.build_fact(tables.entries, tables.lookups))
+    builders = reports.program_reports(fact)
+    for trend in (row_trends.mom_change, row_trends.rolling_average):
+        rows = builders[trend.__name__]()
+        (carried,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*raw_value#.*)", plan_of(rows))
+        assert not re.search("element_uid|combo_uid|program_uid", carried)
+        assert_rows(rows, rows_of(trend(fact)))
+
+
+def test_row_trends_move_rows_once_when_unknown_combos_are_too_many_to_number(large_registry):
+    tables = large_registry(*(entry(unit=f"f{n % 200}", combo_uid=f"stray{n**5}") for n in range(1000)))
+    fact = stage(star.build_fact(tables.entries, tables.lookups))
+    changes = reports.program_reports(fact)["mom_change"]()
+    (carried,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*raw_value#.*)", plan_of(changes))
+    assert "combo_uid" in carried
+    assert_rows(changes, rows_of(row_trends.mom_change(fact)))
