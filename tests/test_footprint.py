@@ -12,6 +12,7 @@ from tallyward.operators import row_trends, skew, star
 from tallyward.plans import ingest, reports, star_schema, trends, warehouse
 from tallyward.runtime.scratch import stage
 from tallyward.sources.inputs import LoadInput
+from tallyward.stores import fact as fact_store
 from tallyward.stores.current_values import CurrentValues
 from tallyward.stores.fact import FactTable
 from tallyward.streaming import anomaly_alerts, delivery_gate, fact_feed, latest_values, overdue_reports
@@ -256,3 +257,25 @@ def test_row_trends_move_rows_once_when_unknown_combos_are_too_many_to_number(la
     (carried,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*raw_value#.*)", plan_of(changes))
     assert "combo_uid" in carried
     assert_rows(changes, rows_of(row_trends.mom_change(fact)))
+
+
+def test_a_sync_compares_only_the_months_whose_entries_or_lookups_changed(large_registry, output, monkeypatch):
+    tables, fact = large_registry(entry("late", "202402")), FactTable(output)
+    compared, digests = [], fact_store._incoming_digests
+
+    def note_and_digest(entries, lookups):
+        compared.append({row.period_code for row in entries.select("period_code").collect()})
+        return digests(entries, lookups)
+
+    def changed_months(entries, lookups, **options):
+        return {row.year_month for row in fact.sync(entries, lookups, **options).where("is_changed").collect()}
+
+    monkeypatch.setattr(fact_store, "_incoming_digests", note_and_digest)
+    on_time = tables.entries.where("raw_value IS DISTINCT FROM 'late'")
+    renamed = tables.lookups._replace(combos=tables.combos.replace("default", "total", "combo_name"))
+    fact.sync(on_time, tables.lookups)
+    assert changed_months(tables.entries, tables.lookups) == {"2024-02"}
+    assert changed_months(on_time.where("period_code = '2024Q1'"), renamed, keep_other_months=True) == {None}
+    assert changed_months(tables.entries, tables.lookups) == {None}
+    assert compared == [{"202402"}, {"2024Q1"}, {"2024Q1"}]
+    assert_rows(fact.read(), rows_of(star.build_fact(tables.entries, tables.lookups), *fact.read().columns))
