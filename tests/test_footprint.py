@@ -279,3 +279,15 @@ def test_a_sync_compares_only_the_months_whose_entries_or_lookups_changed(large_
     assert changed_months(tables.entries, tables.lookups) == {None}
     assert compared == [{"202402"}, {"2024Q1"}, {"2024Q1"}]
     assert_rows(fact.read(), rows_of(star.build_fact(tables.entries, tables.lookups), *fact.read().columns))
+
+
+@pytest.mark.parametrize("is_registry_large", [False, True])
+def test_a_repeated_stamp_is_moved_once_and_all_are_stored(is_registry_large, large_registry, settings, output, writes):
+    stamps = [None, "", " ", "2024-02-05T10:00:00.000", "2024-02-06 11:00:00"]
+    tables = large_registry(*(entry(created=first, last_updated=last) for first, last in product(stamps, stamps)))
+    if not is_registry_large:
+        settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    fact = FactTable(output)
+    fact.write(tables.entries, tables.lookups)
+    assert (shuffles_of(writes, "last_updated"), shuffles_of(writes, "last_updated", "created")) == (1, 0)
+    assert_rows(fact.read(), rows_of(star.build_fact(tables.entries, tables.lookups), *fact.read().columns))
