@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.runtime import files
-from tallyward.runtime.settings import COMPRESSION
+from tallyward.runtime.settings import COMPRESSION, PLAIN_STAMPS
 
 _own_folders: dict[str, str] = {}
 
@@ -39,7 +39,7 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     and a measured size to base broadcast decisions on.
     """
     path = scratch_path(rows.sparkSession, "stage")
-    rows.write.partitionBy(*partition_by).parquet(path, compression=COMPRESSION)
+    rows.write.partitionBy(*partition_by).options(**PLAIN_STAMPS).parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 # For the Parquet files that jobs write: edit stamps shrink much further with it than with Snappy.
 COMPRESSION = "zstd"
+# Edit stamps hardly repeat, so a dictionary of them only adds an index to every row.
+PLAIN_STAMPS = {f"parquet.enable.dictionary#{name}": "false" for name in ("created", "last_updated", "updated_at")}
 
 _lock = Lock()
 _open_blocks: Counter[tuple[str, str]] = Counter()

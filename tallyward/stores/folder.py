@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyward.runtime import files
 from tallyward.runtime.scratch import scratch_path
-from tallyward.runtime.settings import COMPRESSION
+from tallyward.runtime.settings import COMPRESSION, PLAIN_STAMPS
 from tallyward.runtime.threads import concurrently
 
 Builders = Mapping[str, Callable[[], DataFrame]]
@@ -39,7 +39,7 @@ class OutputFolder:
 
         `single_file` is for small reports that are handed on as one file.
         """
-        writer = (rows.repartition(1) if single_file else rows).write
+        writer = (rows.repartition(1) if single_file else rows).write.options(**PLAIN_STAMPS)
         writer.mode("overwrite").parquet(self.path(name), compression=COMPRESSION)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 

@@ -4,6 +4,7 @@ import re
 from itertools import product
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -291,3 +292,19 @@ def test_a_repeated_stamp_is_moved_once_and_all_are_stored(is_registry_large, la
     fact.write(tables.entries, tables.lookups)
     assert (shuffles_of(writes, "last_updated"), shuffles_of(writes, "last_updated", "created")) == (1, 0)
     assert_rows(fact.read(), rows_of(star.build_fact(tables.entries, tables.lookups), *fact.read().columns))
+
+
+def dictionary_columns(stored: DataFrame) -> set[str]:
+    """The columns for which any file of a stored table has a dictionary."""
+    footers = map(pq.read_metadata, stored.inputFiles())
+    groups = [footer.row_group(index) for footer in footers for index in range(footer.num_row_groups)]
+    chunks = [group.column(index) for group in groups for index in range(group.num_columns)]
+    return {chunk.path_in_schema for chunk in chunks if chunk.has_dictionary_page}
+
+
+def test_reports_and_scratch_tables_keep_no_dictionary_of_stamps(make_tables, output):
+    tables = make_tables([entry(created="2024-02-01T08:00:00.000")] * 50)
+    changes = row_trends.mom_change(star.build_fact(tables.entries, tables.lookups))
+    for stored in (stage(changes), output.write("mom_change", changes)):
+        assert dictionary_columns(stored) & {"unit_uid", "created", "last_updated", "updated_at"} == {"unit_uid"}
+        assert_rows(stored, rows_of(changes))
