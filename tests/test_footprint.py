@@ -308,3 +308,10 @@ def test_reports_and_scratch_tables_keep_no_dictionary_of_stamps(make_tables, ou
     for stored in (stage(changes), output.write("mom_change", changes)):
         assert dictionary_columns(stored) & {"unit_uid", "created", "last_updated", "updated_at"} == {"unit_uid"}
         assert_rows(stored, rows_of(changes))
+
+
+def test_the_fact_to_validate_keeps_no_dictionary_of_stamps(spark, make_tables, output):
+    folder = make_tables([entry(created="2024-02-01T08:00:00.000")] * 50).folder
+    assert star_schema.validate_fact_contract(spark, folder, output.root).where("NOT passed").isEmpty()
+    with_dictionary = dictionary_columns(FactTable(output).read())
+    assert with_dictionary & {"unit_uid", "created", "last_updated", "updated_at"} == {"unit_uid"}
